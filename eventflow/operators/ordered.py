@@ -50,17 +50,27 @@ def running_sum(
     df: DataFrame, keys: list[str], order: list[str], block: Column, value: Column, name: str, inclusive: bool = True
 ) -> DataFrame:
     """Sum of ``value`` over the key's rows up to this one (or strictly before it)."""
-    rows = df.withColumn(_BLK, block).withColumn("_v", value)
-    sums = rows.groupBy(*keys, _BLK).agg(F.sum("_v").alias("_s"))
+    return running_sums(df, keys, order, block, {name: value}, inclusive)
+
+
+def running_sums(
+    df: DataFrame, keys: list[str], order: list[str], block: Column, values: dict[str, Column], inclusive: bool = True
+) -> DataFrame:
+    """Several running sums along one order in a single pass; null where no row contributed."""
+    names = list(values)
+    rows = df.withColumn(_BLK, block).withColumns({f"_v{i}": values[n] for i, n in enumerate(names)})
+    sums = rows.groupBy(*keys, _BLK).agg(*[F.sum(f"_v{i}").alias(f"_s{i}") for i in range(len(names))])
     before = _blocks_window(keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(*keys, _BLK, F.sum("_s").over(before).alias("_off"))
+    offsets = sums.select(*keys, _BLK, *[F.sum(f"_s{i}").over(before).alias(f"_o{i}") for i in range(len(names))])
     end = 0 if inclusive else -1
     within = Window.partitionBy(*keys, _BLK).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    inner = F.sum("_v").over(within)
-    total = F.when(inner.isNull() & F.col("_off").isNull(), F.lit(None)).otherwise(
-        F.coalesce(inner, F.lit(0)) + F.coalesce(F.col("_off"), F.lit(0))
-    )
-    return _join_blocks(rows, offsets, keys).withColumn(name, total).drop(_BLK, "_v", "_off")
+    out = _join_blocks(rows, offsets, keys)
+    for i, n in enumerate(names):
+        inner, off = F.sum(f"_v{i}").over(within), F.col(f"_o{i}")
+        out = out.withColumn(
+            n, F.when(inner.isNull() & off.isNull(), F.lit(None)).otherwise(F.coalesce(inner, F.lit(0)) + F.coalesce(off, F.lit(0)))
+        )
+    return out.drop(_BLK, *[f"_v{i}" for i in range(len(names))], *[f"_o{i}" for i in range(len(names))])
 
 
 def running_max(

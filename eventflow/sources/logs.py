@@ -32,8 +32,16 @@ TICK_COLUMNS = ["code", "ts"]
 MAX_EPOCH_MILLIS = 9_223_372_036_854_775
 
 
-def _with_reason(df: DataFrame, typed: dict[str, Column], reason: Column) -> DataFrame:
-    return df.withColumns({**typed, "reason": reason})
+def _staged(lines: DataFrame, stages: list[dict[str, Column]], reason: Column, scratch: list[str]) -> DataFrame:
+    """Add columns stage by stage so later expressions refer to earlier results by name.
+
+    Splitting a line once into an array column, and validating typed columns
+    by name, keeps the generated code small and evaluates each regex once.
+    """
+    out = lines
+    for stage in stages:
+        out = out.withColumns(stage)
+    return out.withColumn("reason", reason).drop(*scratch)
 
 
 def parse_ride_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -42,16 +50,14 @@ def parse_ride_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     A START line gives start then end time, an END line end then start. Empty
     coordinates read as 0.0.
     """
-    f = P.fields(F.col(value), ",")
-    g = [P.field(f, i) for i in range(11)]
-    tag = g[1]
-    own, other = P.clock_field(g[2]), P.clock_field(g[3])
+    g = [P.field(F.col("_f"), i) for i in range(11)]
+    tag = F.col("_tag")
     is_start = tag == F.lit("START")
     typed = {
         "ride_id": P.int_field(g[0]),
         "is_start": F.when(tag.isin("START", "END"), is_start),
-        "start_time": F.when(is_start, own).otherwise(other),
-        "end_time": F.when(is_start, other).otherwise(own),
+        "start_time": F.when(is_start, F.col("_own")).otherwise(F.col("_other")),
+        "end_time": F.when(is_start, F.col("_other")).otherwise(F.col("_own")),
         "start_lon": P.float_field(g[4], 0.0),
         "start_lat": P.float_field(g[5], 0.0),
         "end_lon": P.float_field(g[6], 0.0),
@@ -60,21 +66,21 @@ def parse_ride_lines(lines: DataFrame, value: str = "value") -> DataFrame:
         "taxi_id": P.int_field(g[9]),
         "driver_id": P.int_field(g[10]),
     }
+    c = F.col
     reason = P.first_failure(
-        (F.size(f) == 11, "field_count"),
-        (typed["ride_id"].isNotNull(), "bad_ride_id"),
+        (F.size(c("_f")) == 11, "field_count"),
+        (c("ride_id").isNotNull(), "bad_ride_id"),
         (tag.isin("START", "END"), "bad_event_type"),
-        (own.isNotNull(), "bad_event_time"),
-        (other.isNotNull(), "bad_other_time"),
-        (typed["start_lon"].isNotNull(), "bad_start_lon"),
-        (typed["start_lat"].isNotNull(), "bad_start_lat"),
-        (typed["end_lon"].isNotNull(), "bad_end_lon"),
-        (typed["end_lat"].isNotNull(), "bad_end_lat"),
-        (typed["passenger_cnt"].isNotNull(), "bad_passenger_cnt"),
-        (typed["taxi_id"].isNotNull(), "bad_taxi_id"),
-        (typed["driver_id"].isNotNull(), "bad_driver_id"),
+        (c("_own").isNotNull(), "bad_event_time"),
+        (c("_other").isNotNull(), "bad_other_time"),
+        *[(c(n).isNotNull(), "bad_" + n) for n in ["start_lon", "start_lat", "end_lon", "end_lat", "passenger_cnt", "taxi_id", "driver_id"]],
     )
-    return _with_reason(lines, typed, reason)
+    stages = [
+        {"_f": P.fields(F.col(value), ",")},
+        {"_tag": g[1], "_own": P.clock_field(g[2]), "_other": P.clock_field(g[3])},
+        typed,
+    ]
+    return _staged(lines, stages, reason, ["_f", "_tag", "_own", "_other"])
 
 
 def parse_fare_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -83,8 +89,7 @@ def parse_fare_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     An empty tip or tolls reads as 0.0; a line whose total is empty has only 7
     fields once trailing empty fields are removed, and is rejected.
     """
-    f = P.fields(F.col(value), ",")
-    g = [P.field(f, i) for i in range(8)]
+    g = [P.field(F.col("_f"), i) for i in range(8)]
     typed = {
         "ride_id": P.int_field(g[0]),
         "taxi_id": P.int_field(g[1]),
@@ -95,17 +100,12 @@ def parse_fare_lines(lines: DataFrame, value: str = "value") -> DataFrame:
         "tolls": P.float_field(g[6], 0.0),
         "total_fare": P.float_field(g[7]),
     }
+    c = F.col
     reason = P.first_failure(
-        (F.size(f) == 8, "field_count"),
-        (typed["ride_id"].isNotNull(), "bad_ride_id"),
-        (typed["taxi_id"].isNotNull(), "bad_taxi_id"),
-        (typed["driver_id"].isNotNull(), "bad_driver_id"),
-        (typed["start_time"].isNotNull(), "bad_start_time"),
-        (typed["tip"].isNotNull(), "bad_tip"),
-        (typed["tolls"].isNotNull(), "bad_tolls"),
-        (typed["total_fare"].isNotNull(), "bad_total_fare"),
+        (F.size(c("_f")) == 8, "field_count"),
+        *[(c(n).isNotNull(), "bad_" + n) for n in ["ride_id", "taxi_id", "driver_id", "start_time", "tip", "tolls", "total_fare"]],
     )
-    return _with_reason(lines, typed, reason)
+    return _staged(lines, [{"_f": P.fields(F.col(value), ",")}, typed], reason, ["_f"])
 
 
 # Field positions in the 23-field car telemetry layout.
@@ -115,30 +115,28 @@ CAR_FIELD_POSITIONS = {
 }
 # Local time with a numeric offset, +HHMM or +HH:MM.
 CAR_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:?[0-9]{2}$"
+CAR_MEASURES = ["longitude", "latitude", "consumption", "speed", "throttle", "engine_load"]
 
 
 def parse_car_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Car telemetry: 23 fields split at ``,`` or ``;`` and the white space after it."""
-    f = P.fields(F.col(value), r"[,;]\s*")
     pos = CAR_FIELD_POSITIONS
-    raw_ts = P.field(f, pos["ts"])
+    f = F.col("_f")
+    raw_ts = F.col("_raw_ts")
     iso = F.regexp_replace(raw_ts, r"([+-][0-9]{2})([0-9]{2})$", "$1:$2")
-    ts = F.when(raw_ts.rlike(CAR_TIME), F.try_to_timestamp(iso, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
     typed = {
         "id": P.field(f, pos["id"]),
         "car_id": P.field(f, pos["car_id"]),
-        "ts": ts,
-        **{
-            name: P.float_field(P.field(f, pos[name]), 0.0)
-            for name in ["longitude", "latitude", "consumption", "speed", "throttle", "engine_load"]
-        },
+        "ts": F.when(raw_ts.rlike(CAR_TIME), F.try_to_timestamp(iso, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))),
+        **{name: P.float_field(P.field(f, pos[name]), 0.0) for name in CAR_MEASURES},
     }
     reason = P.first_failure(
         (F.size(f) == 23, "field_count"),
-        (ts.isNotNull(), "bad_time"),
-        *[(typed[n].isNotNull(), f"bad_{n}") for n in ["longitude", "latitude", "consumption", "speed", "throttle", "engine_load"]],
+        (F.col("ts").isNotNull(), "bad_time"),
+        *[(F.col(n).isNotNull(), f"bad_{n}") for n in CAR_MEASURES],
     )
-    return _with_reason(lines, typed, reason)
+    stages = [{"_f": P.fields(F.col(value), r"[,;]\s*")}, {"_raw_ts": P.field(f, pos["ts"])}, typed]
+    return _staged(lines, stages, reason, ["_f", "_raw_ts"])
 
 
 def parse_sensor_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -147,49 +145,68 @@ def parse_sensor_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     Blank lines and lines without exactly 3 fields are not readings at all;
     they get reason ``dropped`` and are excluded from both outputs.
     """
-    v = F.col(value)
-    f = P.fields(v, ",")
-    g = [P.trim_pad(P.field(f, i)) for i in range(3)]
+    g = [F.col(f"_g{i}") for i in range(3)]
     typed = {
         "id": P.int_field(g[0], "int"),
         "temperature": P.float_field(g[1], None, "double"),
         "ts": P.clock_field(g[2]),
     }
-    shaped = (P.trim_pad(v) != "") & (F.size(f) == 3)
+    shaped = (P.trim_pad(F.col(value)) != "") & (F.size(F.col("_f")) == 3)
     reason = F.when(~shaped, F.lit("dropped")).otherwise(
         P.first_failure(
-            (typed["id"].isNotNull(), "bad_id"),
-            (typed["temperature"].isNotNull(), "bad_temperature"),
-            (typed["ts"].isNotNull(), "bad_time"),
+            (F.col("id").isNotNull(), "bad_id"),
+            (F.col("temperature").isNotNull(), "bad_temperature"),
+            (F.col("ts").isNotNull(), "bad_time"),
         )
     )
-    return _with_reason(lines, typed, reason)
+    stages = [
+        {"_f": P.fields(F.col(value), ",")},
+        {f"_g{i}": P.trim_pad(P.field(F.col("_f"), i)) for i in range(3)},
+        typed,
+    ]
+    return _staged(lines, stages, reason, ["_f", "_g0", "_g1", "_g2"])
 
 
 def parse_tick_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Tick lines: a code and epoch milliseconds split at runs of non-word characters."""
-    f = P.fields(F.col(value), "[^A-Za-z0-9_]+")
-    code = P.field(f, 0)
-    millis = F.when(P.field(f, 1).rlike("^[0-9]+$"), P.field(f, 1).try_cast("bigint"))
+    f = F.col("_f")
+    millis = F.col("_millis")
     in_range = millis <= F.lit(MAX_EPOCH_MILLIS)
-    typed = {"code": code, "ts": F.when(in_range, F.timestamp_millis(F.when(in_range, millis)))}
+    typed = {"code": P.field(f, 0), "ts": F.when(in_range, F.timestamp_millis(F.when(in_range, millis)))}
     reason = P.first_failure(
         (F.size(f) >= 2, "field_count"),
-        (code != "", "empty_code"),
+        (F.col("code") != "", "empty_code"),
         (millis.isNotNull(), "bad_millis"),
         (in_range, "time_out_of_range"),
     )
-    return _with_reason(lines, typed, reason)
+    stages = [
+        {"_f": P.fields(F.col(value), "[^A-Za-z0-9_]+")},
+        {"_millis": F.when(P.field(f, 1).rlike("^[0-9]+$"), P.field(f, 1).try_cast("bigint"))},
+        typed,
+    ]
+    return _staged(lines, stages, reason, ["_f", "_millis"])
+
+
+def _rows_where(parsed: DataFrame, keep: Column, columns: list[str]) -> DataFrame:
+    """Rows of ``parsed`` where ``keep`` holds, as a 0-or-1 element array expanded by ``inline``.
+
+    A plain filter on ``reason`` would be pushed below the parsing projections
+    and inline every field expression into one huge condition; expanding an
+    array keeps the parse computed once per line and inside generated code.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    return parsed.select(F.inline(F.filter(F.array(row), lambda _: keep)))
 
 
 def accepted(parsed: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """Accepted rows: the line's key columns followed by the typed columns."""
-    return parsed.where(F.col("reason").isNull()).select(*keys, *columns)
+    return _rows_where(parsed, F.col("reason").isNull(), [*keys, *columns])
 
 
 def quarantined(parsed: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
     """Rejected lines with their key, raw text and reason (silently dropped shapes excluded)."""
-    return parsed.where(F.col("reason").isNotNull() & (F.col("reason") != "dropped")).select(*keys, value, "reason")
+    keep = F.col("reason").isNotNull() & (F.col("reason") != "dropped")
+    return _rows_where(parsed, keep, [*keys, value, "reason"])
 
 
 def ingest_rides(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit(0).cast("timestamp")
 
 
 def watermark_trace(
@@ -30,8 +29,7 @@ def watermark_trace(
         "_blk", F.max("_m").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)).alias("_before")
     )
     within = Window.partitionBy("_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    prev_max = F.greatest(F.max(ts).over(within), F.col("_before"), _EPOCH)
-    watermark = prev_max - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+    prev_max = F.greatest(F.max(ts).over(within), F.col("_before"), F.timestamp_seconds(F.lit(0)))
     window_end = F.window(ts, window_size).end
     return (
         rows.join(prefix, "_blk")

@@ -7,6 +7,7 @@ the box, as they do in the original feed tooling.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -112,7 +113,14 @@ def heading(lon1: str, lat1: str, lon2: str, lat2: str, corrected: bool = False)
     dlon = (F.col(lon2) - F.col(lon1)).cast("double")
     lat = _d(lat1)
     factor = -F.cos(F.radians(lat)) if corrected else F.cos(lat)
-    return F.degrees(F.atan2(dlat, dlon * factor)).cast("int") + F.lit(179)
+    east = dlon * factor
+    # Spark's atan2 turns -0.0 into +0.0. With no displacement both deltas
+    # are +0.0, and IEEE atan2 gives pi when the east term is -0.0, i.e.
+    # when the factor is negative.
+    angle = F.when(
+        (dlat == 0) & (east == 0), F.when(factor < 0, F.lit(math.pi)).otherwise(F.lit(0.0))
+    ).otherwise(F.atan2(dlat, east))
+    return F.degrees(angle).cast("int") + F.lit(179)
 
 
 def heading_bucket(direction: Column | str) -> Column:

@@ -328,11 +328,18 @@ WHERE NOT EXISTS (SELECT 1 FROM en WHERE en.ride_id = st.ride_id AND en.end_time
 """
 
 
-def approx_active_taxis(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct taxis per UTC hour of event time by HyperLogLog++, and the exact row count."""
+def approx_active_taxis(spark: SparkSession, data_dir: str, rsd: float | None = None) -> DataFrame:
+    """Distinct taxis per UTC hour of event time, and the exact row count.
+
+    By default the count is exact: distinct (hour, taxi) pairs number at most
+    taxis times hours, so the extra aggregation level is small. With ``rsd``
+    a HyperLogLog++ sketch of that relative error replaces it, for feeds with
+    very many distinct ids per hour.
+    """
     rides = R.with_event_time(_rides(spark, data_dir))
+    taxis = F.countDistinct("taxi_id") if rsd is None else F.approx_count_distinct("taxi_id", rsd)
     return rides.groupBy(F.date_trunc("hour", "ts").alias("hour_start")).agg(
-        F.approx_count_distinct("taxi_id", rsd).cast("bigint").alias("taxis"),
+        taxis.cast("bigint").alias("taxis"),
         F.count(F.lit(1)).alias("events"),
     )
 

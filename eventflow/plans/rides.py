@@ -22,6 +22,11 @@ def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ride_events")
 
 
+def cleansed_ride_cells_batch(rides_df: DataFrame) -> DataFrame:
+    """Cleansed, grid-tagged rows of a ride DataFrame (the batch form of the streaming sink)."""
+    return R.cleansed_ride_cells(rides_df)
+
+
 def select_ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """START events, withholding rides whose id is divisible by 1000 (the expiring join's feed)."""
     return R.select_ride_events(_rides(spark, data_dir), starts=True, skip_every=1000)

@@ -1,0 +1,63 @@
+"""Rows a watermarked streaming job discards as too late, for the ride and fare feeds.
+
+A streaming job reads each feed in arrival order in micro-batches of a fixed
+trigger interval (arrival time). Spark moves the watermark at the end of a
+micro-batch to the greatest event time seen so far minus the allowed delay,
+and the next batches use it: an hourly window whose end is at or behind the
+watermark has been finalised, so rows for it are dropped. This job replays
+that rule over the whole feed to list exactly those rows, so the loss can be
+measured before choosing a delay.
+
+The per-batch maxima are a grouped aggregate and the running maximum runs
+over the small table of batches, so no task holds more than its share of
+rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from eventflow.functions.timecols import micros_bucket, ride_event_time
+from eventflow.sources.tables import read_table
+
+
+def dropped_by_watermark(
+    events: DataFrame, ts: str, delay_seconds: int = 60, trigger_seconds: int = 10, window: str = "1 hour"
+) -> DataFrame:
+    """Rows of ``events`` that a watermarked windowed aggregation would drop.
+
+    Adds ``batch_start`` (start of the row's micro-batch of arrival time),
+    ``watermark`` (in force for that batch) and ``window_end``.
+    """
+    rows = events.withColumn("_batch", micros_bucket("arrived_at", trigger_seconds * 1_000_000))
+    per_batch = rows.groupBy("_batch").agg(F.max(ts).alias("_m"))
+    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.select(
+        "_batch",
+        F.greatest(
+            F.max("_m").over(earlier) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS"),
+            F.timestamp_seconds(F.lit(0)),
+        ).alias("watermark"),
+    )
+    window_end = F.window(ts, window).end
+    flagged = rows.join(marks, "_batch").withColumn("window_end", window_end)
+    return flagged.where(F.col("window_end") <= F.col("watermark")).withColumn(
+        "batch_start", F.timestamp_micros(F.col("_batch") * F.lit(trigger_seconds * 1_000_000))
+    ).drop("_batch")
+
+
+def late_drops_under_watermark(
+    spark: SparkSession, data_dir: str, delay_seconds: int = 60, trigger_seconds: int = 10
+) -> DataFrame:
+    """Ride and fare rows dropped by hourly windowed jobs on each feed with a 60-second watermark."""
+    ride_rows = read_table(spark, data_dir, "ride_events").withColumn("ts", ride_event_time())
+    fare_rows = read_table(spark, data_dir, "fare_events").withColumn("ts", F.col("start_time"))
+    columns = ["ride_id", "is_start", "ts", "arrived_at", "batch_start", "watermark", "window_end"]
+    rides_dropped = dropped_by_watermark(ride_rows, "ts", delay_seconds, trigger_seconds).select(
+        F.lit("ride").alias("feed"), *columns
+    )
+    fares_dropped = dropped_by_watermark(fare_rows, "ts", delay_seconds, trigger_seconds).withColumn(
+        "is_start", F.lit(None).cast("boolean")
+    ).select(F.lit("fare").alias("feed"), *columns)
+    return rides_dropped.unionByName(fares_dropped)

@@ -304,3 +304,26 @@ def test_sketches_within_their_bounds(spark, data_dir):
     got = rides.approx_active_taxis(spark, data_dir).toPandas()
     got["hour_start"] = pd.to_datetime(got.hour_start).dt.tz_localize("UTC")
     assert dict(zip(got.hour_start, got.taxis)) == exact_taxis.to_dict()
+
+
+@DATA
+def test_late_drops_follow_batch_watermarks(spark, data_dir):
+    from eventflow.plans import lateness
+
+    got = lateness.late_drops_under_watermark(spark, data_dir).toPandas()
+    expected = Counter()
+    for table, feed in [("ride_events", "ride"), ("fare_events", "fare")]:
+        df = pd.read_parquet(os.path.join(data_dir, f"{table}.parquet"))
+        ts = np.where(df.is_start, df.start_time, df.end_time) if feed == "ride" else df.start_time
+        df = df.assign(ts=pd.to_datetime(ts, utc=True))
+        df["batch"] = df.arrived_at.dt.floor("10s")
+        best, marks = None, {}
+        for b, group in sorted(df.groupby("batch"), key=lambda kv: kv[0]):
+            wm = max(best - pd.Timedelta(seconds=60), pd.Timestamp(0, tz="UTC")) if best is not None else pd.Timestamp(0, tz="UTC")
+            marks[b] = wm
+            best = group.ts.max() if best is None else max(best, group.ts.max())
+        for rec in df.itertuples():
+            end = rec.ts.floor("h") + pd.Timedelta(hours=1)
+            if end <= marks[rec.batch]:
+                expected[(feed, rec.ride_id, _naive(rec.arrived_at))] += 1
+    assert _rows(got, ["feed", "ride_id", "arrived_at"]) == expected

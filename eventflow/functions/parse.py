@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # Characters up to U+0020 (space, tab, control characters) count as padding.
 PAD = r"[\x00-\x20]"
+PAD_CHARS = "".join(chr(c) for c in range(0x21))
 # An integer: optional minus sign and digits, nothing else.
 INTEGER = r"^-?[0-9]+$"
 # A decimal float with optional exponent, or NaN / Infinity, padding allowed.
@@ -23,9 +24,16 @@ CLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def fields(value: Column, sep_regex: str) -> Column:
-    """Split a line, dropping trailing empty fields first (a line of separators gives [])."""
-    stripped = F.regexp_replace(value, "(" + sep_regex + ")+$", "")
+def fields(value: Column, sep_regex: str, sep_char: str | None = None) -> Column:
+    """Split a line, dropping trailing empty fields first (a line of separators gives []).
+
+    With a single-character separator, ``sep_char`` strips trailing
+    separators with a plain trim instead of a regular expression.
+    """
+    if sep_char is not None:
+        stripped = F.rtrim(value, F.lit(sep_char))
+    else:
+        stripped = F.regexp_replace(value, "(" + sep_regex + ")+$", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, sep_regex))
 
 
@@ -45,7 +53,8 @@ def float_field(text: Column, empty_default: float | None = None, type_name: str
     With ``empty_default`` an empty field gives that value; otherwise it is
     invalid like any other text that is not a number.
     """
-    parsed = F.when(text.rlike(FLOAT), F.regexp_replace(text, "^" + PAD + "+|" + PAD + "+$", "").try_cast(type_name))
+    # Casting text to a number ignores the padding characters itself.
+    parsed = F.when(text.rlike(FLOAT), text.try_cast(type_name))
     if empty_default is None:
         return parsed
     return F.when(text == "", F.lit(empty_default).cast(type_name)).otherwise(parsed)
@@ -58,7 +67,7 @@ def clock_field(text: Column) -> Column:
 
 def trim_pad(text: Column) -> Column:
     """Remove leading and trailing characters up to U+0020."""
-    return F.regexp_replace(text, "^" + PAD + "+|" + PAD + "+$", "")
+    return F.btrim(text, F.lit(PAD_CHARS))
 
 
 def first_failure(*checks: tuple[Column, str]) -> Column:

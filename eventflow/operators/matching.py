@@ -137,4 +137,4 @@ def reconcile(rides: DataFrame, fares: DataFrame, tolerance_seconds: int = 0) ->
 def unmatched_fares(rides: DataFrame, fares: DataFrame) -> DataFrame:
     """Fares with no ride of the same ride_id and start time."""
     keys = rides.select("ride_id", "start_time")
-    return fares.join(keys, ["ride_id", "start_time"], "left_anti")
+    return fares.join(keys, ["ride_id", "start_time"], "left_anti").select(*fares.columns)

@@ -68,6 +68,27 @@ def raw_fares_hourly_top_driver(spark: SparkSession, data_dir: str) -> DataFrame
     return top_driver_per_hour(logs.ingest_fares(read_table(spark, data_dir, "fare_lines")))
 
 
-def quarantine_counts(parsed: DataFrame) -> DataFrame:
-    """Rejected lines per reason, for monitoring a landing job."""
-    return parsed.where(F.col("reason").isNotNull()).groupBy("reason").count()
+# Landing feeds with their parser and the columns that identify a line.
+LANDING_FEEDS = [
+    ("ride_lines", logs.parse_ride_lines, ["file_name", "line_no"]),
+    ("fare_lines", logs.parse_fare_lines, ["file_name", "line_no"]),
+    ("car_lines", logs.parse_car_lines, ["file_name", "line_no"]),
+    ("sensor_lines", logs.parse_sensor_lines, ["seq"]),
+    ("tick_lines", logs.parse_tick_lines, ["seq"]),
+]
+
+
+def landing_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per landing feed and outcome: accepted, silently dropped, or the reason for rejection.
+
+    One grouped count per feed over its single parse; the lines of a feed add
+    up to its table, which is the check a landing job's operators watch.
+    """
+    report = None
+    for table, parse, _ in LANDING_FEEDS:
+        parsed = parse(read_table(spark, data_dir, table))
+        outcome = F.coalesce(F.col("reason"), F.lit("accepted"))
+        counts = parsed.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("lines"))
+        counts = counts.select(F.lit(table).alias("feed"), "outcome", "lines")
+        report = counts if report is None else report.unionByName(counts)
+    return report

@@ -76,7 +76,7 @@ def parse_ride_lines(lines: DataFrame, value: str = "value") -> DataFrame:
         *[(c(n).isNotNull(), "bad_" + n) for n in ["start_lon", "start_lat", "end_lon", "end_lat", "passenger_cnt", "taxi_id", "driver_id"]],
     )
     stages = [
-        {"_f": P.fields(F.col(value), ",")},
+        {"_f": P.fields(F.col(value), ",", ",")},
         {"_tag": g[1], "_own": P.clock_field(g[2]), "_other": P.clock_field(g[3])},
         typed,
     ]
@@ -105,7 +105,7 @@ def parse_fare_lines(lines: DataFrame, value: str = "value") -> DataFrame:
         (F.size(c("_f")) == 8, "field_count"),
         *[(c(n).isNotNull(), "bad_" + n) for n in ["ride_id", "taxi_id", "driver_id", "start_time", "tip", "tolls", "total_fare"]],
     )
-    return _staged(lines, [{"_f": P.fields(F.col(value), ",")}, typed], reason, ["_f"])
+    return _staged(lines, [{"_f": P.fields(F.col(value), ",", ",")}, typed], reason, ["_f"])
 
 
 # Field positions in the 23-field car telemetry layout.
@@ -160,7 +160,7 @@ def parse_sensor_lines(lines: DataFrame, value: str = "value") -> DataFrame:
         )
     )
     stages = [
-        {"_f": P.fields(F.col(value), ",")},
+        {"_f": P.fields(F.col(value), ",", ",")},
         {f"_g{i}": P.trim_pad(P.field(F.col("_f"), i)) for i in range(3)},
         typed,
     ]

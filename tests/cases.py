@@ -16,7 +16,12 @@ def at(seconds: float) -> dt.datetime:
 
 
 def write_tables(spark, folder: str, **tables: list[tuple]) -> str:
-    """Write each named table's rows, in its feed schema, as ``<folder>/<name>.parquet``."""
+    """Write each named table's rows, in its feed schema, as ``<folder>/<name>.parquet``.
+
+    Landing tables that a case leaves out are written empty, so reports over all feeds still run.
+    """
+    for name in ["ride_lines", "fare_lines", "car_lines", "sensor_lines", "tick_lines"]:
+        tables.setdefault(name, [])
     for name, rows in tables.items():
         df = spark.createDataFrame(rows, SCHEMAS[name])
         df.coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))

@@ -327,3 +327,13 @@ def test_late_drops_follow_batch_watermarks(spark, data_dir):
             if end <= marks[rec.batch]:
                 expected[(feed, rec.ride_id, _naive(rec.arrived_at))] += 1
     assert _rows(got, ["feed", "ride_id", "arrived_at"]) == expected
+
+
+@DATA
+def test_quarantine_report_accounts_for_every_line(spark, data_dir):
+    report = ingest.landing_quarantine_report(spark, data_dir).toPandas()
+    for table in ["ride_lines", "fare_lines", "car_lines", "sensor_lines", "tick_lines"]:
+        total = len(pd.read_parquet(os.path.join(data_dir, f"{table}.parquet")))
+        assert report[report.feed == table].lines.sum() == total
+    accepted = report[(report.feed == "fare_lines") & (report.outcome == "accepted")].lines.sum()
+    assert accepted == ingest.ingest_fare_log(spark, data_dir).count()

@@ -222,3 +222,38 @@ def test_reports_count_every_reason(spark, scratch_dir):
     report = {x.reason: x.n for x in rides.ride_quality_report(spark, scratch_dir).collect()}
     assert report == {"repeat": 1, "zero_coords": 1, "nan_coords": 1, "outside_box": 0, "end_before_start": 0,
                       "no_end": 3, "no_start": 1, "late": 1}
+
+
+def test_fare_and_ride_line_rules(spark, scratch_dir):
+    # Made-up landing lines covering empty money fields, padding, exponents and layout errors.
+    fare_lines = [
+        ("f", 1, "7,11,21,2024-01-01 10:00:00,CRD,2.5,,14.0"),
+        ("f", 2, "7,11,21,2024-01-01 10:00:00,CRD,1.0,2.0,"),
+        ("f", 3, "7,11,21,2024-01-01 10:00:00,CRD,1.0,2.0,3.0,,,"),
+        ("f", 4, "7,11,21,2024-01-01 10:00:00,,\t1e1 ,NaN,3"),
+        ("f", 5, " 7,11,21,2024-01-01 10:00:00,CRD,1,1,1"),
+        ("f", 6, "7,11,21,2024-1-01 10:00:00,CRD,1,1,1"),
+        ("f", 7, "7,11,21,2024-01-01 10:00:00,CRD,1x,1,1"),
+        ("f", 8, ""),
+    ]
+    ride_lines = [
+        ("r", 1, "7,START,2024-01-01 10:00:00,1970-01-01 00:00:00,-73.99,40.751,-73.95,40.781,2,11,21"),
+        ("r", 2, "7,END,2024-01-01 10:12:59,2024-01-01 10:00:00,-73.99,40.751,-73.95,40.781,2,11,21"),
+        ("r", 3, "7,start,2024-01-01 10:00:00,1970-01-01 00:00:00,-73.99,40.751,-73.95,40.781,2,11,21"),
+        ("r", 4, "8,START,2024-01-01 10:00:00,1970-01-01 00:00:00,,40.751,,40.781,2,11,21"),
+        ("r", 5, "9,START,2024-01-01 10:00:00,1970-01-01 00:00:00,-73.99,40.751,-73.95,40.781,99999,11,21"),
+    ]
+    write_tables(spark, scratch_dir, fare_lines=fare_lines, ride_lines=ride_lines)
+    from eventflow.plans import ingest
+
+    got = {r.line_no: r for r in ingest.ingest_fare_log(spark, scratch_dir).collect()}
+    assert sorted(got) == [1, 3, 4]
+    assert (got[1].tip, got[1].tolls) == (2.5, 0.0)
+    assert got[4].payment_type == "" and got[4].tip == 10.0 and math.isnan(got[4].tolls)
+    ride_map = {r.line_no: r for r in ingest.ingest_ride_log(spark, scratch_dir).collect()}
+    assert sorted(ride_map) == [1, 2, 4]
+    assert ride_map[2].start_time == dt.datetime(2024, 1, 1, 10, 0) and ride_map[2].end_time == dt.datetime(2024, 1, 1, 10, 12, 59)
+    assert ride_map[4].start_lon == 0.0
+    report = {(r.feed, r.outcome): r.lines for r in ingest.landing_quarantine_report(spark, scratch_dir).collect()
+              if r.feed in ("fare_lines", "ride_lines")}
+    assert report[("fare_lines", "accepted")] == 3 and report[("ride_lines", "bad_event_type")] == 1

@@ -143,3 +143,105 @@ def test_stream_schema_matches_tables(spark, small_dir, table):
     on_disk = spark.read.parquet(os.path.join(small_dir, f"{table}.parquet")).schema
     declared = spark.createDataFrame([], SCHEMAS[table]).schema
     assert [(f.name, f.dataType) for f in on_disk] == [(f.name, f.dataType) for f in declared]
+
+
+def _run_with_sentinel(spark, table, df, sentinel_rows, start, scratch_dir):
+    """Feed ``df`` then far-future sentinel rows, so the watermark passes every real event."""
+    watched = os.path.join(scratch_dir, "in")
+    df.coalesce(1).write.parquet(watched, mode="append")
+    out, chk = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "chk")
+    start(_stream(spark, table, watched), out, chk).awaitTermination()
+    spark.createDataFrame(sentinel_rows, SCHEMAS[table]).coalesce(1).write.parquet(watched, mode="append")
+    start(_stream(spark, table, watched), out, chk).awaitTermination()
+    return spark.read.parquet(out)
+
+
+FUTURE = dt.datetime(2100, 1, 1)
+
+
+def test_long_ride_alert_stream_flags_the_batch_rides(spark, small_dir, scratch_dir):
+    from eventflow.streaming import events
+
+    df = spark.read.parquet(os.path.join(small_dir, "ride_events.parquet"))
+    # Far-future START and END rows (ride 0) move the watermark past every real ride's two hours.
+    sentinels = [
+        (0, True, FUTURE, dt.datetime(1970, 1, 1), -73.9, 40.7, -73.9, 40.7, 1, 0, 0, FUTURE),
+        (0, False, FUTURE, FUTURE, -73.9, 40.7, -73.9, 40.7, 1, 0, 0, FUTURE),
+    ]
+    got = _run_with_sentinel(
+        spark, "ride_events", df, sentinels,
+        lambda s, o, c: events.start_long_ride_alerts(s, o, c, ONCE), scratch_dir,
+    )
+    stream_ids = {r.ride_id for r in got.where(F.col("ride_id") != 0).select("ride_id").distinct().collect()}
+    batch_ids = {r.ride_id for r in rides.long_ride_alerts(spark, small_dir).select("ride_id").collect()}
+    assert stream_ids == batch_ids
+
+
+def test_reconcile_stream_equals_batch(spark, small_dir, scratch_dir):
+    from eventflow.streaming import events
+
+    rides_df = spark.read.parquet(os.path.join(small_dir, "ride_events.parquet"))
+    fares_df = spark.read.parquet(os.path.join(small_dir, "fare_events.parquet"))
+    watched_r, watched_f = os.path.join(scratch_dir, "r"), os.path.join(scratch_dir, "f")
+    rides_df.coalesce(1).write.parquet(watched_r)
+    fares_df.coalesce(1).write.parquet(watched_f)
+    out, chk = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "chk")
+
+    def run():
+        events.start_reconcile(_stream(spark, "ride_events", watched_r), _stream(spark, "fare_events", watched_f), out, chk, ONCE).awaitTermination()
+
+    run()
+    # A far-future ride and fare (ride 1) close every real record's wait; they match each other.
+    spark.createDataFrame([(1, True, FUTURE, dt.datetime(1970, 1, 1), -73.9, 40.7, -73.9, 40.7, 1, 0, 0, FUTURE)],
+                          SCHEMAS["ride_events"]).coalesce(1).write.parquet(watched_r, mode="append")
+    spark.createDataFrame([(1, 0, 0, FUTURE, "CRD", 0.0, 0.0, 0.0, FUTURE)],
+                          SCHEMAS["fare_events"]).coalesce(1).write.parquet(watched_f, mode="append")
+    run()
+    run()
+    got = spark.read.parquet(out).where(F.col("ride_start_time").isNull() | (F.col("ride_start_time") < F.lit(FUTURE)))
+    got = got.select("status", "ride_id", "ride_arrived_at", "ride_start_time", "fare_arrived_at", "fare_start_time", "tip", "total_fare")
+    assert_same_rows(got.toPandas(), matching.reconcile_rides_fares(spark, small_dir).toPandas())
+
+
+def test_sensor_latch_stream_equals_batch(spark, small_dir, scratch_dir):
+    from eventflow.plans import sensors
+    from eventflow.streaming import events
+
+    lines = spark.read.parquet(os.path.join(small_dir, "sensor_lines.parquet"))
+    readings = logs.ingest_sensor_readings(lines)
+    cut = readings.approxQuantile("seq", [0.5], 0.0)[0]
+    watched, out, chk = (os.path.join(scratch_dir, x) for x in ["in", "out", "chk"])
+    for part in [readings.where(F.col("seq") <= cut), readings.where(F.col("seq") > cut)]:
+        part.coalesce(1).write.parquet(watched, mode="append")
+        stream = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(watched)
+        events.start_sensor_latch(stream, out, chk, ONCE).awaitTermination()
+    got = spark.read.parquet(out)
+    assert_same_rows(got.select("seq", "id", "temperature", "status").toPandas(), sensors.sensor_fault_latch(spark, small_dir).toPandas())
+    onsets = {r.id: r.seq for r in got.where("onset").collect()}
+    assert onsets == {r.id: r.onset_seq for r in sensors.sensor_fault_onsets(spark, small_dir).collect()}
+
+
+def test_tick_window_stream_equals_batch(spark, small_dir, scratch_dir):
+    from eventflow.plans import sensors
+    from eventflow.streaming import events
+
+    lines = spark.read.parquet(os.path.join(small_dir, "tick_lines.parquet"))
+    # One far-future tick line advances the watermark past every real window.
+    got = _run_with_sentinel(
+        spark, "tick_lines", lines, [(10**9, "zz,4102444800000")],
+        lambda s, o, c: events.start_tick_windows(s, o, c, trigger=ONCE), scratch_dir,
+    )
+    got = got.where(F.col("code") != "zz")
+    assert_same_rows(got.toPandas(), sensors.tick_window_summary(spark, small_dir).toPandas())
+
+
+def test_latest_fare_merge_replays_cleanly(spark, small_dir):
+    from eventflow.streaming import events
+
+    fares_df = spark.read.parquet(os.path.join(small_dir, "fare_events.parquet"))
+    a, b = fares_df.where(F.col("ride_id") % 3 == 0), fares_df.where(F.col("ride_id") % 3 != 0)
+    table = events.merge_latest_fares(L.latest_fares(a), b)
+    again = events.merge_latest_fares(table, b)
+    expected = L.latest_fares(fares_df).toPandas()
+    assert_same_rows(table.toPandas(), expected)
+    assert_same_rows(again.toPandas(), expected)

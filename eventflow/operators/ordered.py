@@ -21,29 +21,60 @@ from pyspark.sql import functions as F
 _BLK = "_blk"
 
 
-def _join_blocks(rows: DataFrame, per_block: DataFrame, keys: list[str]) -> DataFrame:
-    """Attach per-(key, block) values to rows; null keys match null keys."""
-    right = per_block.select(*[F.col(k).alias("_r_" + k) for k in keys + [_BLK]], *[c for c in per_block.columns if c not in keys + [_BLK]])
-    cond = [F.col(k).eqNullSafe(F.col("_r_" + k)) for k in keys + [_BLK]]
-    return rows.join(right, cond, "inner").drop(*["_r_" + k for k in keys + [_BLK]])
+def _default_of(data_type) -> Column:
+    """A non-null stand-in of the given type for null key values."""
+    name = data_type.simpleString()
+    if name == "string":
+        return F.lit("")
+    if name == "boolean":
+        return F.lit(False)
+    if name == "timestamp":
+        return F.timestamp_seconds(F.lit(0))
+    if name == "date":
+        return F.to_date(F.lit("1970-01-01"))
+    return F.lit(0).cast(name)
 
 
-def _blocks_window(keys: list[str]) -> Window:
-    return Window.partitionBy(*keys).orderBy(_BLK)
+def _keyed(df: DataFrame, keys: list[str], block: Column) -> tuple[DataFrame, list[str]]:
+    """Add non-null key columns (value or stand-in, plus a null flag) and the block.
+
+    Joining and partitioning on plain columns lets the per-(key, block) join
+    and the window after it share one hash partitioning, and a null key still
+    forms its own group.
+    """
+    cols = {}
+    names = []
+    for i, k in enumerate(keys):
+        cols[f"_k{i}"] = F.coalesce(F.col(k), _default_of(df.schema[k].dataType))
+        cols[f"_n{i}"] = F.col(k).isNull()
+        names += [f"_k{i}", f"_n{i}"]
+    # Rows whose order column is null sort first, so they share the lowest block.
+    cols[_BLK] = F.coalesce(block.cast("bigint"), F.lit(-(2**62)))
+    return df.withColumns(cols), names
+
+
+def _join_blocks(rows: DataFrame, per_block: DataFrame, kcols: list[str]) -> DataFrame:
+    """Attach per-(key, block) values to rows."""
+    return rows.join(per_block, [*kcols, _BLK], "inner")
+
+
+def _blocks_window(kcols: list[str]) -> Window:
+    return Window.partitionBy(*kcols).orderBy(_BLK)
+
+
+def _finish(df: DataFrame, kcols: list[str], *extra: str) -> DataFrame:
+    return df.drop(*kcols, _BLK, *extra)
 
 
 def position_in_order(df: DataFrame, keys: list[str], order: list[str], block: Column, name: str = "position") -> DataFrame:
     """1-based position of each row among its key's rows in ``order``; ties take consecutive positions."""
-    rows = df.withColumn(_BLK, block)
-    counts = rows.groupBy(*keys, _BLK).agg(F.count(F.lit(1)).alias("_n"))
-    before = _blocks_window(keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, _BLK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy(*keys, _BLK).orderBy(*order)
-    return (
-        _join_blocks(rows, offsets, keys)
-        .withColumn(name, (F.row_number().over(within) + F.col("_off")).cast("bigint"))
-        .drop(_BLK, "_off")
-    )
+    rows, kc = _keyed(df, keys, block)
+    counts = rows.groupBy(*kc, _BLK).agg(F.count(F.lit(1)).alias("_n"))
+    before = _blocks_window(kc).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*kc, _BLK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy(*kc, _BLK).orderBy(*order)
+    out = _join_blocks(rows, offsets, kc).withColumn(name, (F.row_number().over(within) + F.col("_off")).cast("bigint"))
+    return _finish(out, kc, "_off")
 
 
 def running_sum(
@@ -58,66 +89,65 @@ def running_sums(
 ) -> DataFrame:
     """Several running sums along one order in a single pass; null where no row contributed."""
     names = list(values)
-    rows = df.withColumn(_BLK, block).withColumns({f"_v{i}": values[n] for i, n in enumerate(names)})
-    sums = rows.groupBy(*keys, _BLK).agg(*[F.sum(f"_v{i}").alias(f"_s{i}") for i in range(len(names))])
-    before = _blocks_window(keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(*keys, _BLK, *[F.sum(f"_s{i}").over(before).alias(f"_o{i}") for i in range(len(names))])
+    rows, kc = _keyed(df, keys, block)
+    rows = rows.withColumns({f"_v{i}": values[n] for i, n in enumerate(names)})
+    sums = rows.groupBy(*kc, _BLK).agg(*[F.sum(f"_v{i}").alias(f"_s{i}") for i in range(len(names))])
+    before = _blocks_window(kc).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*kc, _BLK, *[F.sum(f"_s{i}").over(before).alias(f"_o{i}") for i in range(len(names))])
     end = 0 if inclusive else -1
-    within = Window.partitionBy(*keys, _BLK).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    out = _join_blocks(rows, offsets, keys)
+    within = Window.partitionBy(*kc, _BLK).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    out = _join_blocks(rows, offsets, kc)
     for i, n in enumerate(names):
         inner, off = F.sum(f"_v{i}").over(within), F.col(f"_o{i}")
         out = out.withColumn(
             n, F.when(inner.isNull() & off.isNull(), F.lit(None)).otherwise(F.coalesce(inner, F.lit(0)) + F.coalesce(off, F.lit(0)))
         )
-    return out.drop(_BLK, *[f"_v{i}" for i in range(len(names))], *[f"_o{i}" for i in range(len(names))])
+    return _finish(out, kc, *[f"_v{i}" for i in range(len(names))], *[f"_o{i}" for i in range(len(names))])
 
 
 def running_max(
     df: DataFrame, keys: list[str], order: list[str], block: Column, value: Column, name: str, inclusive: bool = True
 ) -> DataFrame:
     """Greatest ``value`` (any orderable type, e.g. a struct) over the key's rows so far; nulls ignored."""
-    rows = df.withColumn(_BLK, block).withColumn("_v", value)
-    maxima = rows.groupBy(*keys, _BLK).agg(F.max("_v").alias("_m"))
-    before = _blocks_window(keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = maxima.select(*keys, _BLK, F.max("_m").over(before).alias("_off"))
+    rows, kc = _keyed(df, keys, block)
+    rows = rows.withColumn("_v", value)
+    maxima = rows.groupBy(*kc, _BLK).agg(F.max("_v").alias("_m"))
+    before = _blocks_window(kc).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = maxima.select(*kc, _BLK, F.max("_m").over(before).alias("_off"))
     end = 0 if inclusive else -1
-    within = Window.partitionBy(*keys, _BLK).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    return (
-        _join_blocks(rows, offsets, keys)
-        .withColumn(name, F.greatest(F.max("_v").over(within), F.col("_off")))
-        .drop(_BLK, "_v", "_off")
-    )
+    within = Window.partitionBy(*kc, _BLK).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    out = _join_blocks(rows, offsets, kc).withColumn(name, F.greatest(F.max("_v").over(within), F.col("_off")))
+    return _finish(out, kc, "_v", "_off")
 
 
 def previous_in_order(df: DataFrame, keys: list[str], order: list[str], block: Column, values: list[str], prefix: str = "prev_") -> DataFrame:
     """Columns ``values`` of the previous row in the key's order (null for the first row)."""
-    rows = df.withColumn(_BLK, block)
+    rows, kc = _keyed(df, keys, block)
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c).alias("_x_" + c) for c in values])
-    last = rows.groupBy(*keys, _BLK).agg(F.max(packed).alias("_last"))
-    carried = last.select(*keys, _BLK, F.lag("_last").over(_blocks_window(keys)).alias("_carry"))
-    within = Window.partitionBy(*keys, _BLK).orderBy(*order)
-    out = _join_blocks(rows, carried, keys)
+    last = rows.groupBy(*kc, _BLK).agg(F.max(packed).alias("_last"))
+    carried = last.select(*kc, _BLK, F.lag("_last").over(_blocks_window(kc)).alias("_carry"))
+    within = Window.partitionBy(*kc, _BLK).orderBy(*order)
+    out = _join_blocks(rows, carried, kc)
     is_first = F.row_number().over(within) == 1
     out = out.withColumn("_first", is_first)
     for c in values:
         out = out.withColumn(
             prefix + c, F.when(F.col("_first"), F.col("_carry._x_" + c)).otherwise(F.lag(c).over(within))
         )
-    return out.drop(_BLK, "_carry", "_first")
+    return _finish(out, kc, "_carry", "_first")
 
 
 def next_in_order(df: DataFrame, keys: list[str], order: list[str], block: Column, values: list[str], prefix: str = "next_") -> DataFrame:
     """Columns ``values`` of the next row in the key's order (null for the last row)."""
-    rows = df.withColumn(_BLK, block)
+    rows, kc = _keyed(df, keys, block)
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c).alias("_x_" + c) for c in values])
-    first = rows.groupBy(*keys, _BLK).agg(F.min(packed).alias("_first_row"))
-    carried = first.select(*keys, _BLK, F.lead("_first_row").over(_blocks_window(keys)).alias("_carry"))
-    after = Window.partitionBy(*keys, _BLK).orderBy(*order)
-    out = _join_blocks(rows, carried, keys)
+    first = rows.groupBy(*kc, _BLK).agg(F.min(packed).alias("_first_row"))
+    carried = first.select(*kc, _BLK, F.lead("_first_row").over(_blocks_window(kc)).alias("_carry"))
+    after = Window.partitionBy(*kc, _BLK).orderBy(*order)
+    out = _join_blocks(rows, carried, kc)
     out = out.withColumn("_last", F.lead(F.lit(1)).over(after).isNull())
     for c in values:
         out = out.withColumn(
             prefix + c, F.when(F.col("_last"), F.col("_carry._x_" + c)).otherwise(F.lead(c).over(after))
         )
-    return out.drop(_BLK, "_carry", "_last")
+    return _finish(out, kc, "_carry", "_last")

@@ -202,3 +202,61 @@ def hourly_top_driver_batch(fares: DataFrame) -> DataFrame:
     """Batch form of the top-driver stream, for comparing a stream's output."""
     tips = A.hourly_tips(fares)
     return A.top_one(tips, ["window_end"], "tips", "driver_id").select("window_end", "driver_id", "tips")
+
+
+def landed_sides(rides: DataFrame, fares: DataFrame) -> DataFrame:
+    """START lines and fare lines as one table of (ride_id, ride struct, fare struct), one side null."""
+    r = rides.where(F.col("is_start")).select(
+        "ride_id", F.struct("file_name", "line_no", "start_time", "taxi_id", "driver_id", "passenger_cnt").alias("r"),
+        F.lit(None).cast("struct<file_name:string,line_no:bigint,payment_type:string,tip:float,tolls:float,total_fare:float>").alias("f"),
+    )
+    f = fares.select(
+        "ride_id",
+        F.lit(None).cast("struct<file_name:string,line_no:bigint,start_time:timestamp,taxi_id:bigint,driver_id:bigint,passenger_cnt:smallint>").alias("r"),
+        F.struct("file_name", "line_no", "payment_type", "tip", "tolls", "total_fare").alias("f"),
+    )
+    return r.unionByName(f)
+
+
+def landed_pairs_state(sides: DataFrame) -> DataFrame:
+    """Per ride_id, the last START line and the last fare line in (file, line) order."""
+    return sides.groupBy("ride_id").agg(F.max("r").alias("r"), F.max("f").alias("f"))
+
+
+def landed_pairs_view(state: DataFrame) -> DataFrame:
+    """Rides with both a ride line and a fare line, with the file and line of each."""
+    both = state.where(F.col("r").isNotNull() & F.col("f").isNotNull())
+    return both.select(
+        "ride_id", "r.start_time", "r.taxi_id", "r.driver_id", "r.passenger_cnt",
+        "f.payment_type", "f.tip", "f.tolls", "f.total_fare",
+        F.col("r.file_name").alias("ride_file"), F.col("r.line_no").alias("ride_line"),
+        F.col("f.file_name").alias("fare_file"), F.col("f.line_no").alias("fare_line"),
+    )
+
+
+def start_landed_rides_fares(
+    ride_lines: DataFrame, fare_lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Raw ride and fare lines to the ride-fare pair table, merged per micro-batch.
+
+    Both landing streams are parsed and unioned; each micro-batch folds its
+    rows into the per-ride state by maxima and writes the new snapshot once
+    per batch id, so a restart neither loses nor doubles a pair.
+    """
+    rides = logs.accepted(logs.parse_ride_lines(ride_lines), ["file_name", "line_no"], logs.RIDE_COLUMNS)
+    fares = logs.accepted(logs.parse_fare_lines(fare_lines), ["file_name", "line_no"], logs.FARE_COLUMNS)
+    sides = landed_sides(rides, fares)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if _complete_snapshots(spark, out):
+            batch = read_snapshot(spark, out).unionByName(batch)
+        write_snapshot(landed_pairs_state(batch), batch_id, out)
+
+    return (
+        sides.writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(merge)
+        .trigger(**(trigger or {"processingTime": "10 seconds"}))
+        .start()
+    )

@@ -245,3 +245,37 @@ def test_latest_fare_merge_replays_cleanly(spark, small_dir):
     expected = L.latest_fares(fares_df).toPandas()
     assert_same_rows(table.toPandas(), expected)
     assert_same_rows(again.toPandas(), expected)
+
+
+def test_prequential_stream_keeps_model_across_restart(spark, small_dir, scratch_dir):
+    from eventflow.operators.rides import travel_trips
+    from eventflow.plans import travel
+    from eventflow.streaming import models
+
+    trips = travel_trips(spark.read.parquet(os.path.join(small_dir, "ride_events.parquet")))
+    cut = trips.select(_epoch("arrived_at").alias("u")).approxQuantile("u", [0.5], 0.0)[0]
+    watched, out, chk = (os.path.join(scratch_dir, x) for x in ["in", "out", "chk"])
+    for part in [trips.where(_epoch("arrived_at") <= cut), trips.where(_epoch("arrived_at") > cut)]:
+        part.coalesce(1).write.parquet(watched, mode="append")
+        stream = spark.readStream.schema(trips.schema).option("maxFilesPerTrigger", 1).parquet(watched)
+        models.start_prequential(stream, out, chk, ONCE).awaitTermination()
+    got = spark.read.parquet(out).toPandas()
+    expected = travel.prequential_travel_time(spark, small_dir).toPandas()
+    assert_same_rows(got, expected)
+
+
+def test_landed_pairs_stream_equals_batch(spark, small_dir, scratch_dir):
+    watched = {}
+    for table in ["ride_lines", "fare_lines"]:
+        _, first, second = _halves(spark, small_dir, table, "line_no", os.path.join(scratch_dir, "prep", table))
+        watched[table] = (os.path.join(scratch_dir, "in", table), [first, second])
+    out, chk = os.path.join(scratch_dir, "pairs"), os.path.join(scratch_dir, "chk")
+    for i in range(2):
+        for table, (folder, parts) in watched.items():
+            _feed(parts[i], folder)
+        jobs.start_landed_rides_fares(
+            _stream(spark, "ride_lines", watched["ride_lines"][0]), _stream(spark, "fare_lines", watched["fare_lines"][0]),
+            out, chk, ONCE,
+        ).awaitTermination()
+    got = jobs.landed_pairs_view(jobs.read_snapshot(spark, out)).toPandas()
+    assert_same_rows(got, matching.raw_rides_fares_enrichment(spark, small_dir).toPandas())

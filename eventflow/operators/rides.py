@@ -56,6 +56,18 @@ def with_distance(rides: DataFrame, corrected: bool = False) -> DataFrame:
     return rides.withColumn("distance", geo.flat_distance("start_lon", "start_lat", "end_lon", "end_lat", corrected=corrected))
 
 
+def with_distance_from(rides: DataFrame, lon: float, lat: float) -> DataFrame:
+    """Distance from a fixed point to each event's own location: pickup for a START, drop-off for an END."""
+    here_lon = F.when(F.col("is_start"), F.col("start_lon")).otherwise(F.col("end_lon"))
+    here_lat = F.when(F.col("is_start"), F.col("start_lat")).otherwise(F.col("end_lat"))
+    point = rides.withColumns(
+        {"_p_lon": F.lit(lon).cast("float"), "_p_lat": F.lit(lat).cast("float"), "_e_lon": here_lon, "_e_lat": here_lat}
+    )
+    return point.withColumn("distance", geo.flat_distance("_p_lon", "_p_lat", "_e_lon", "_e_lat")).drop(
+        "_p_lon", "_p_lat", "_e_lon", "_e_lat"
+    )
+
+
 def with_direction(rides: DataFrame, corrected: bool = False) -> DataFrame:
     """Heading from pickup to drop-off and its 45-degree bucket."""
     d = geo.heading("start_lon", "start_lat", "end_lon", "end_lat", corrected=corrected)

@@ -53,6 +53,49 @@ def write_ride_records(rides: DataFrame, path: str, mode: str = "errorifexists")
     ride_records(rides).write.mode(mode).partitionBy("event_date").text(path)
 
 
+def fare_line() -> Column:
+    """Text of a fare row in the fare log layout: ride, taxi, driver, start time, type, tip, tolls, total."""
+    return F.concat_ws(
+        ",",
+        *[F.col(c).cast("string") for c in ["ride_id", "taxi_id", "driver_id"]],
+        F.date_format("start_time", CLOCK_FORMAT),
+        F.col("payment_type"),
+        *[F.col(c).cast("string") for c in ["tip", "tolls", "total_fare"]],
+    )
+
+
+# Log line of each exportable record kind.
+LINE_OF = {"ride": ride_line, "fare": fare_line}
+
+
+def write_records(
+    df: DataFrame,
+    path: str,
+    kind: str | None = None,
+    format: str = "parquet",
+    partition_by: list[str] | None = None,
+    mode: str = "errorifexists",
+) -> None:
+    """Write job results as Parquet, CSV (with header) or text lines.
+
+    ``format="text"`` needs a ``kind`` (``ride`` or ``fare``) naming the log
+    layout of each line; partition columns stay folders in every format.
+    """
+    out = df
+    if format == "text":
+        keep = list(partition_by or [])
+        out = df.select(LINE_OF[kind]().alias("value"), *keep)
+    writer = out.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if format == "csv":
+        writer.option("header", True).csv(path)
+    elif format == "text":
+        writer.text(path)
+    else:
+        writer.parquet(path)
+
+
 def encode_ride_messages(rides: DataFrame) -> DataFrame:
     """Ride rows as UTF-8 message values in the ride log layout."""
     return rides.select(F.encode(ride_line(), "UTF-8").alias("message"))

@@ -209,21 +209,36 @@ def quarantined(parsed: DataFrame, keys: list[str], value: str = "value") -> Dat
     return _rows_where(parsed, keep, [*keys, value, "reason"])
 
 
-def ingest_rides(lines: DataFrame) -> DataFrame:
-    return accepted(parse_ride_lines(lines), ["file_name", "line_no"], RIDE_COLUMNS)
+def _ingest(parsed: DataFrame, keys: list[str], columns: list[str], on_error: str, value: str = "value") -> DataFrame:
+    """Accepted rows; with ``on_error="fail"`` the job stops at the first rejected line instead."""
+    if on_error == "fail":
+        bad = F.col("reason").isNotNull() & (F.col("reason") != "dropped")
+        parsed = parsed.withColumn(
+            "reason",
+            F.when(bad, F.raise_error(F.concat(F.lit("rejected line ("), F.col("reason"), F.lit("): "), F.col(value)))).otherwise(
+                F.col("reason")
+            ),
+        )
+    elif on_error != "quarantine":
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    return accepted(parsed, keys, columns)
+
+
+def ingest_rides(lines: DataFrame, on_error: str = "quarantine") -> DataFrame:
+    return _ingest(parse_ride_lines(lines), ["file_name", "line_no"], RIDE_COLUMNS, on_error)
 
 
-def ingest_fares(lines: DataFrame) -> DataFrame:
-    return accepted(parse_fare_lines(lines), ["file_name", "line_no"], FARE_COLUMNS)
+def ingest_fares(lines: DataFrame, on_error: str = "quarantine") -> DataFrame:
+    return _ingest(parse_fare_lines(lines), ["file_name", "line_no"], FARE_COLUMNS, on_error)
 
 
-def ingest_car_events(lines: DataFrame) -> DataFrame:
-    return accepted(parse_car_lines(lines), ["file_name", "line_no"], CAR_COLUMNS)
+def ingest_car_events(lines: DataFrame, on_error: str = "quarantine") -> DataFrame:
+    return _ingest(parse_car_lines(lines), ["file_name", "line_no"], CAR_COLUMNS, on_error)
 
 
-def ingest_sensor_readings(lines: DataFrame) -> DataFrame:
-    return accepted(parse_sensor_lines(lines), ["seq"], SENSOR_COLUMNS)
+def ingest_sensor_readings(lines: DataFrame, on_error: str = "quarantine") -> DataFrame:
+    return _ingest(parse_sensor_lines(lines), ["seq"], SENSOR_COLUMNS, on_error)
 
 
-def ingest_ticks(lines: DataFrame) -> DataFrame:
-    return accepted(parse_tick_lines(lines), ["seq"], TICK_COLUMNS)
+def ingest_ticks(lines: DataFrame, on_error: str = "quarantine") -> DataFrame:
+    return _ingest(parse_tick_lines(lines), ["seq"], TICK_COLUMNS, on_error)

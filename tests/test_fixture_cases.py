@@ -257,3 +257,30 @@ def test_fare_and_ride_line_rules(spark, scratch_dir):
     report = {(r.feed, r.outcome): r.lines for r in ingest.landing_quarantine_report(spark, scratch_dir).collect()
               if r.feed in ("fare_lines", "ride_lines")}
     assert report[("fare_lines", "accepted")] == 3 and report[("ride_lines", "bad_event_type")] == 1
+
+
+def test_fail_mode_stops_on_a_rejected_line(spark, scratch_dir):
+    from eventflow.sources import logs
+
+    write_tables(spark, scratch_dir, fare_lines=[("f", 1, "7,11,21,2024-01-01 10:00:00,CRD,1,1,1"), ("f", 2, "bad")])
+    lines = spark.read.parquet(f"{scratch_dir}/fare_lines.parquet")
+    assert logs.ingest_fares(lines).count() == 1
+    with pytest.raises(Exception, match="rejected line"):
+        logs.ingest_fares(lines, on_error="fail").collect()
+
+
+def test_distance_from_a_point_and_record_export(spark, scratch_dir):
+    from eventflow.operators import rides as R
+    from eventflow.sources import export
+
+    rows = [ride(1, True, at(0), None, at(1)), ride(1, False, at(0), at(600), at(601))]
+    write_tables(spark, scratch_dir, ride_events=rows, fare_events=[fare(1, at(0), at(5), tip=2.5)])
+    df = spark.read.parquet(f"{scratch_dir}/ride_events.parquet")
+    got = {r.is_start: r.distance for r in R.with_distance_from(df, -73.99, 40.751).collect()}
+    assert got[True] == 0.0 and got[False] > 0
+    fares_df = spark.read.parquet(f"{scratch_dir}/fare_events.parquet")
+    export.write_records(fares_df, f"{scratch_dir}/fares_txt", kind="fare", format="text")
+    lines = [r.value for r in spark.read.text(f"{scratch_dir}/fares_txt").collect()]
+    assert lines == ["1,11,21,2026-03-02 10:00:00,CRD,2.5,0.0,10.0"]
+    export.write_records(fares_df, f"{scratch_dir}/fares_csv", format="csv", partition_by=["payment_type"])
+    assert spark.read.option("header", True).csv(f"{scratch_dir}/fares_csv").count() == 1

@@ -15,6 +15,7 @@ the batch id, so a replayed batch finds its folder complete and skips it.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -105,6 +106,7 @@ def _filesystem(spark, path: str):
 
 
 def _complete_snapshots(spark, root: str) -> list[str]:
+    """Folders under ``root`` holding a committed snapshot, oldest batch first."""
     fs, p = _filesystem(spark, root)
     if not fs.exists(p):
         return []
@@ -117,15 +119,20 @@ def _complete_snapshots(spark, root: str) -> list[str]:
 
 
 def write_snapshot(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Write one micro-batch's complete table to ``root/batch=<id>``; a replayed id is skipped."""
-    name = f"batch={batch_id:012d}"
-    if name in _complete_snapshots(batch.sparkSession, root):
+    """Write one micro-batch's complete table under ``root``; a replayed batch id is skipped.
+
+    Each attempt writes its own folder ``batch=<id>-<attempt>``, so an attempt
+    cut short by a failure never blocks the retry, and readers only use
+    folders whose write committed.
+    """
+    prefix = f"batch={batch_id:012d}-"
+    if any(n.startswith(prefix) for n in _complete_snapshots(batch.sparkSession, root)):
         return
-    batch.write.mode("errorifexists").parquet(root.rstrip("/") + "/" + name)
+    batch.write.mode("errorifexists").parquet(root.rstrip("/") + "/" + prefix + uuid.uuid4().hex)
 
 
 def read_snapshot(spark, root: str) -> DataFrame:
-    """The newest complete snapshot written by ``write_snapshot``."""
+    """The newest committed snapshot written by ``write_snapshot``."""
     done = _complete_snapshots(spark, root)
     if not done:
         raise FileNotFoundError(f"no complete snapshot under {root}")

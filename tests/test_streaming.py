@@ -279,3 +279,13 @@ def test_landed_pairs_stream_equals_batch(spark, small_dir, scratch_dir):
         ).awaitTermination()
     got = jobs.landed_pairs_view(jobs.read_snapshot(spark, out)).toPandas()
     assert_same_rows(got, matching.raw_rides_fares_enrichment(spark, small_dir).toPandas())
+
+
+def test_snapshot_retry_after_a_cut_short_write(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "snap")
+    # A folder left by an attempt that failed before committing (no _SUCCESS marker).
+    os.makedirs(os.path.join(root, "batch=000000000000-deadbeef"))
+    df = spark.createDataFrame([(1, 2)], "a int, b int")
+    jobs.write_snapshot(df, 0, root)
+    jobs.write_snapshot(spark.createDataFrame([(9, 9)], "a int, b int"), 0, root)
+    assert [tuple(r) for r in jobs.read_snapshot(spark, root).collect()] == [(1, 2)]

@@ -15,7 +15,6 @@ the batch id, so a replayed batch finds its folder complete and skips it.
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -26,6 +25,7 @@ from eventflow.operators import aggregates as A
 from eventflow.operators import latest as L
 from eventflow.operators import rides as R
 from eventflow.sources import logs
+from eventflow.sources.runs import committed_versions, read_latest, write_version
 
 # The taxi feeds deliver events up to 60 s behind event time.
 TAXI_DELAY = "60 seconds"
@@ -98,24 +98,8 @@ def start_hourly_top_driver(fares: DataFrame, out: str, checkpoint: str, delay:
     return _file_sink(out_df, out, checkpoint, trigger)
 
 
-def _filesystem(spark, path: str):
-    """Hadoop FileSystem and Path for ``path``, so snapshots work on any shared store."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def _complete_snapshots(spark, root: str) -> list[str]:
-    """Folders under ``root`` holding a committed snapshot, oldest batch first."""
-    fs, p = _filesystem(spark, root)
-    if not fs.exists(p):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(p)]
-    jvm = spark.sparkContext._jvm
-    return sorted(
-        n for n in names
-        if n.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(root.rstrip("/") + "/" + n + "/_SUCCESS"))
-    )
+    return committed_versions(spark, root, "batch=")
 
 
 def write_snapshot(batch: DataFrame, batch_id: int, root: str) -> None:
@@ -125,18 +109,15 @@ def write_snapshot(batch: DataFrame, batch_id: int, root: str) -> None:
     cut short by a failure never blocks the retry, and readers only use
     folders whose write committed.
     """
-    prefix = f"batch={batch_id:012d}-"
-    if any(n.startswith(prefix) for n in _complete_snapshots(batch.sparkSession, root)):
+    version = f"batch={batch_id:012d}"
+    if any(n.startswith(version + "-") for n in _complete_snapshots(batch.sparkSession, root)):
         return
-    batch.write.mode("errorifexists").parquet(root.rstrip("/") + "/" + prefix + uuid.uuid4().hex)
+    write_version(batch, root, version)
 
 
 def read_snapshot(spark, root: str) -> DataFrame:
     """The newest committed snapshot written by ``write_snapshot``."""
-    done = _complete_snapshots(spark, root)
-    if not done:
-        raise FileNotFoundError(f"no complete snapshot under {root}")
-    return spark.read.parquet(root.rstrip("/") + "/" + done[-1])
+    return read_latest(spark, root, "batch=")
 
 
 def start_keyed_counts(events: DataFrame, keys: list[str], out: str, checkpoint: str, trigger: dict | None = None):

@@ -289,3 +289,15 @@ def test_snapshot_retry_after_a_cut_short_write(spark, scratch_dir):
     jobs.write_snapshot(df, 0, root)
     jobs.write_snapshot(spark.createDataFrame([(9, 9)], "a int, b int"), 0, root)
     assert [tuple(r) for r in jobs.read_snapshot(spark, root).collect()] == [(1, 2)]
+
+
+def test_run_tables_replace_by_newest_version(spark, small_dir, scratch_dir):
+    from eventflow.plans import travel
+    from eventflow.sources import runs
+
+    root = os.path.join(scratch_dir, "model")
+    first = travel.fit_travel_time(spark, small_dir)
+    runs.write_run(first, root, dt.datetime(2026, 3, 1))
+    runs.write_run(first.where("bucket < 4"), root, dt.datetime(2026, 3, 2))
+    assert runs.read_current(spark, root).count() == first.where("bucket < 4").count()
+    assert len(runs.committed_versions(spark, root)) == 2

@@ -141,12 +141,17 @@ def start_sensor_windows(
     return _sink(windows, out, checkpoint, trigger)
 
 
-def start_tick_windows(tick_lines: DataFrame, out: str, checkpoint: str, delay: str = "10 seconds", trigger: dict | None = None):
-    """Parse the tick feed and write the count, first and last time of each finished 3-second window."""
-    from eventflow.plans.sensors import window_summary
+def start_tick_windows(
+    tick_lines: DataFrame, out: str, checkpoint: str, delay: str = "10 seconds", sorted_times: bool = False,
+    trigger: dict | None = None,
+):
+    """Parse the tick feed and write each finished 3-second window: count, first and last time,
+    or with ``sorted_times`` all tick times in ascending order."""
+    from eventflow.plans.sensors import window_sorted_times, window_summary
 
     ticks = logs.ingest_ticks(tick_lines).withWatermark("ts", delay)
-    return _sink(window_summary(ticks), out, checkpoint, trigger)
+    windows = window_sorted_times(ticks) if sorted_times else window_summary(ticks)
+    return _sink(windows, out, checkpoint, trigger)
 
 
 def start_raw_ride_cleansing(

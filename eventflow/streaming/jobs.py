@@ -120,11 +120,10 @@ def read_snapshot(spark, root: str) -> DataFrame:
     return read_latest(spark, root, "batch=")
 
 
-def start_keyed_counts(events: DataFrame, keys: list[str], out: str, checkpoint: str, trigger: dict | None = None):
-    """Running counts per key kept current in a snapshot table (complete output per batch)."""
-    counts = events.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+def start_snapshot_table(aggregated: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+    """Keep a streaming aggregate's full current table in ``out``, one committed snapshot per batch."""
     return (
-        counts.writeStream.outputMode("complete")
+        aggregated.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, batch_id: write_snapshot(df, batch_id, out))
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
@@ -132,6 +131,17 @@ def start_keyed_counts(events: DataFrame, keys: list[str], out: str, checkpoint:
     )
 
 
+def start_keyed_counts(events: DataFrame, keys: list[str], out: str, checkpoint: str, trigger: dict | None = None):
+    """Running counts per key kept current in a snapshot table."""
+    return start_snapshot_table(events.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), out, checkpoint, trigger)
+
+
+def start_max_ride_minutes(rides: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+    """Longest whole-minute ride per driver over END events, kept current in a snapshot table."""
+    longest = R.ride_durations(rides).groupBy("driver_id").agg(F.max("minutes").alias("minutes"))
+    return start_snapshot_table(longest, out, checkpoint, trigger)
+
+
 def start_driver_event_counts(rides: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     return start_keyed_counts(rides, ["driver_id"], out, checkpoint, trigger)
 

@@ -123,6 +123,8 @@ def test_counts_and_ride_state_snapshots(spark, small_dir, scratch_dir):
         _feed(part, watched)
         jobs.start_driver_event_counts(_stream(spark, "ride_events", watched), counts_out, os.path.join(scratch_dir, "c1"), ONCE).awaitTermination()
         jobs.start_ride_state_upsert(_stream(spark, "ride_events", watched), state_out, os.path.join(scratch_dir, "c2"), ONCE).awaitTermination()
+        jobs.start_max_ride_minutes(_stream(spark, "ride_events", watched), os.path.join(scratch_dir, "longest"), os.path.join(scratch_dir, "c3"), ONCE).awaitTermination()
+    assert_same_rows(jobs.read_snapshot(spark, os.path.join(scratch_dir, "longest")).toPandas(), rides.max_ride_minutes_by_driver(spark, small_dir).toPandas())
     expected_counts = df.groupBy("driver_id").agg(F.count(F.lit(1)).alias("n"))
     assert_same_rows(jobs.read_snapshot(spark, counts_out).toPandas(), expected_counts.toPandas())
     assert_same_rows(jobs.current_ride_state(spark, state_out).toPandas(), L.ride_state_view(L.ride_state(df)).toPandas())

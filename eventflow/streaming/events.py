@@ -171,3 +171,53 @@ def start_raw_ride_cleansing(
 def merge_latest_fares(table: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge fare deliveries into a latest-fare table keyed by ride_id; replaying a batch changes nothing."""
     return L.latest_fares(table.unionByName(updates.select(*table.columns)))
+
+
+def start_window_table(
+    windows: DataFrame, keys: list[str], out: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep a windowed aggregate current in a snapshot table, late rows included.
+
+    ``windows`` is an aggregation over a stream watermarked with the longest
+    lateness to honour. Update mode emits the windows a micro-batch changed
+    (a late row re-emits its own window) and each batch merges them into the
+    previous snapshot; windows older than the watermark leave the state.
+    """
+    from eventflow.streaming.jobs import merge_updates, read_snapshot, write_snapshot
+    from eventflow.sources.runs import committed_versions
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if committed_versions(spark, out, "batch="):
+            batch = merge_updates(read_snapshot(spark, out), batch, keys)
+        write_snapshot(batch, batch_id, out)
+
+    return (
+        windows.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(merge)
+        .trigger(**(trigger or {"processingTime": "10 seconds"}))
+        .start()
+    )
+
+
+def start_tick_window_table(
+    tick_lines: DataFrame, out: str, checkpoint: str, lateness: str = "10 minutes", sorted_times: bool = False,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Tick windows kept current while ticks up to ``lateness`` late still arrive."""
+    from eventflow.plans.sensors import window_sorted_times, window_summary
+
+    ticks = logs.ingest_ticks(tick_lines).withWatermark("ts", lateness)
+    windows = window_sorted_times(ticks) if sorted_times else window_summary(ticks)
+    return start_window_table(windows, ["code", "window_start"], out, checkpoint, trigger)
+
+
+def start_sensor_window_table(
+    sensor_lines: DataFrame, out: str, checkpoint: str, lateness: str = "1 hour", stats: bool = False,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Sensor windows (readings or statistics) kept current while readings up to ``lateness`` late arrive."""
+    readings = logs.ingest_sensor_readings(sensor_lines).withWatermark("ts", lateness)
+    windows = window_stats(readings) if stats else window_readings(readings)
+    return start_window_table(windows, ["id", "window_start"], out, checkpoint, trigger)

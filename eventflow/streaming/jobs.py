@@ -78,7 +78,12 @@ def hourly_tips_stream(fares: DataFrame, delay: str = TAXI_DELAY) -> DataFrame:
 
 
 def start_hourly_tips(fares: DataFrame, out: str, checkpoint: str, delay: str = TAXI_DELAY, trigger: dict | None = None):
-    """Finished hours of per-driver tips, appended once each."""
+    """Finished hours of per-driver tips, appended once each.
+
+    A fare arriving after its hour was written is dropped, so choose ``delay``
+    at least as long as the feed's worst lateness, or use
+    ``start_hourly_tips_table`` where every late fare must count.
+    """
     tips = hourly_tips_stream(fares, delay).select(F.col("w.end").alias("window_end"), "driver_id", "tips")
     return _file_sink(tips, out, checkpoint, trigger)
 
@@ -88,7 +93,9 @@ def start_hourly_top_driver(fares: DataFrame, out: str, checkpoint: str, delay:
 
     Two chained event-time aggregations: tips per (hour, driver), then the
     best driver per hour, grouped by the first window's event time so the
-    watermark carries through both.
+    watermark carries through both. An hour is written when the watermark
+    passes it; fares arriving later than ``delay`` are dropped, so set the
+    delay to the feed's worst lateness.
     """
     tips = hourly_tips_stream(fares, delay)
     best = tips.groupBy(F.window(F.window_time("w"), "1 hour").alias("hour")).agg(
@@ -178,6 +185,38 @@ def current_ride_state(spark, out: str) -> DataFrame:
     return L.ride_state_view(read_snapshot(spark, out))
 
 
+def merge_updates(table: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """Replace the rows of ``table`` whose keys appear in ``updates`` (update-mode output) with the new rows."""
+    return table.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+
+
+def start_hourly_tips_table(fares: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Per-driver hourly tips kept current in a snapshot table; late fares still count in their hour.
+
+    The aggregation has no watermark, so its state holds one row per (hour,
+    driver), which grows with hours and drivers, not with fares. Update mode
+    emits only the totals a micro-batch changed, and each batch merges them
+    into the previous snapshot.
+    """
+    tips = fares.groupBy(F.window("start_time", "1 hour").alias("w"), "driver_id").agg(
+        F.sum(F.col("tip").cast("double")).alias("tips")
+    ).select(F.col("w.end").alias("window_end"), "driver_id", "tips")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if _complete_snapshots(spark, out):
+            batch = merge_updates(read_snapshot(spark, out), batch, ["window_end", "driver_id"])
+        write_snapshot(batch, batch_id, out)
+
+    return (
+        tips.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(merge)
+        .trigger(**(trigger or {"processingTime": "10 seconds"}))
+        .start()
+    )
+
+
 def hourly_tips_updates(fares: DataFrame, delay: str = TAXI_DELAY) -> DataFrame:
     """Interim hourly tip totals for a dashboard: update mode emits each changed (hour, driver)."""
     return hourly_tips_stream(fares, delay).select(F.col("w.end").alias("window_end"), "driver_id", "tips")

@@ -303,3 +303,33 @@ def test_run_tables_replace_by_newest_version(spark, small_dir, scratch_dir):
     runs.write_run(first.where("bucket < 4"), root, dt.datetime(2026, 3, 2))
     assert runs.read_current(spark, root).count() == first.where("bucket < 4").count()
     assert len(runs.committed_versions(spark, root)) == 2
+
+
+def test_hourly_tips_table_counts_late_fares(spark, small_dir, scratch_dir):
+    fares_df = spark.read.parquet(os.path.join(small_dir, "fare_events.parquet"))
+    watched, out, chk = (os.path.join(scratch_dir, x) for x in ["in", "out", "chk"])
+    cut = fares_df.select(_epoch("start_time").alias("u")).approxQuantile("u", [0.5], 0.0)[0]
+    late = fares_df.where(_epoch("start_time") <= cut).limit(5)
+    # The second file holds later fares plus copies of five early fares that arrive hours late.
+    parts = [fares_df.where(_epoch("start_time") <= cut), fares_df.where(_epoch("start_time") > cut).unionByName(late)]
+    for part in parts:
+        part.coalesce(1).write.parquet(watched, mode="append")
+        jobs.start_hourly_tips_table(_stream(spark, "fare_events", watched), out, chk, ONCE).awaitTermination()
+    from eventflow.operators import aggregates as A
+
+    expected = A.hourly_tips(parts[0].unionByName(parts[1])).toPandas()
+    assert_same_rows(jobs.read_snapshot(spark, out).toPandas(), expected)
+
+
+def test_tick_window_table_counts_late_ticks(spark, small_dir, scratch_dir):
+    from eventflow.plans import sensors
+    from eventflow.streaming import events
+
+    lines = spark.read.parquet(os.path.join(small_dir, "tick_lines.parquet"))
+    cut = lines.approxQuantile("seq", [0.5], 0.0)[0]
+    watched, out, chk = (os.path.join(scratch_dir, x) for x in ["in", "out", "chk"])
+    # Lines are fed in two files; the ticks' own disorder makes some arrive after later windows.
+    for part in [lines.where(F.col("seq") <= cut), lines.where(F.col("seq") > cut)]:
+        part.coalesce(1).write.parquet(watched, mode="append")
+        events.start_tick_window_table(_stream(spark, "tick_lines", watched), out, chk, trigger=ONCE).awaitTermination()
+    assert_same_rows(jobs.read_snapshot(spark, out).toPandas(), sensors.tick_window_summary(spark, small_dir).toPandas())

@@ -221,3 +221,35 @@ def start_sensor_window_table(
     readings = logs.ingest_sensor_readings(sensor_lines).withWatermark("ts", lateness)
     windows = window_stats(readings) if stats else window_readings(readings)
     return start_window_table(windows, ["id", "window_start"], out, checkpoint, trigger)
+
+
+def start_longest_line_table(text_lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Longest line per first character, kept current; state is one row per first character."""
+    from eventflow.plans.text import non_blank
+    from eventflow.streaming.jobs import start_snapshot_table
+
+    best = non_blank(text_lines).groupBy("initial").agg(
+        F.max(F.struct("length", (-F.col("seq")).alias("neg_seq"), "line")).alias("b")
+    ).select("initial", (-F.col("b.neg_seq")).alias("seq"), F.col("b.line").alias("line"), F.col("b.length").alias("length"))
+    return start_snapshot_table(best, out, checkpoint, trigger)
+
+
+def start_gap_sessions(
+    car_lines: DataFrame, out: str, checkpoint: str, lateness: str = "1 hour", gap: str = "15 seconds",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Driving sessions per car, split by more than ``gap`` of silence, written when they close.
+
+    Session windows under a watermark of the feed's worst lateness: a session
+    is final once the watermark passes its last event plus the gap.
+    """
+    from eventflow.plans.telemetry import stats_aggs, style
+
+    events = logs.ingest_car_events(car_lines).withWatermark("ts", lateness)
+    sessions = events.groupBy("car_id", F.session_window("ts", gap).alias("s")).agg(*stats_aggs())
+    return _sink(
+        sessions.withColumn("style", style()).select(
+            "car_id", "start_time", "end_time", "length", "max_speed", "erraticness", "style"
+        ),
+        out, checkpoint, trigger,
+    )

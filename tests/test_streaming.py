@@ -333,3 +333,25 @@ def test_tick_window_table_counts_late_ticks(spark, small_dir, scratch_dir):
         part.coalesce(1).write.parquet(watched, mode="append")
         events.start_tick_window_table(_stream(spark, "tick_lines", watched), out, chk, trigger=ONCE).awaitTermination()
     assert_same_rows(jobs.read_snapshot(spark, out).toPandas(), sensors.tick_window_summary(spark, small_dir).toPandas())
+
+
+def test_longest_line_and_gap_session_streams_equal_batch(spark, small_dir, scratch_dir):
+    from eventflow.plans import telemetry, text
+    from eventflow.streaming import events
+
+    lines = spark.read.parquet(os.path.join(small_dir, "text_lines.parquet"))
+    watched, out, chk = (os.path.join(scratch_dir, x) for x in ["t_in", "t_out", "t_chk"])
+    cut = lines.approxQuantile("seq", [0.5], 0.0)[0]
+    for part in [lines.where(F.col("seq") <= cut), lines.where(F.col("seq") > cut)]:
+        part.coalesce(1).write.parquet(watched, mode="append")
+        events.start_longest_line_table(_stream(spark, "text_lines", watched), out, chk, ONCE).awaitTermination()
+    assert_same_rows(jobs.read_snapshot(spark, out).toPandas(), text.longest_line_by_initial(spark, small_dir).toPandas())
+
+    car = spark.read.parquet(os.path.join(small_dir, "car_lines.parquet"))
+    # A far-future telemetry line from a car of its own closes every real session.
+    sentinel = [("zz", 1, "ZZ,e,,,,,,1,,1,,,1,,,,,,,1,1,1,2100-01-01T00:00:00+0000")]
+    got = _run_with_sentinel(
+        spark, "car_lines", car, sentinel, lambda s, o, c: events.start_gap_sessions(s, o, c, trigger=ONCE),
+        os.path.join(scratch_dir, "cars"),
+    )
+    assert_same_rows(got.where(F.col("car_id") != "ZZ").toPandas(), telemetry.gap_segments(spark, small_dir).toPandas())

@@ -18,7 +18,7 @@ def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ride_events")
 
 
-# DuckDB forms of the box test and cell formula, for the reference SQL below.
+# DuckDB forms of the box test and cell formula, for the SQL statements below.
 BOX_SQL = """(CAST(start_lon AS DOUBLE) BETWEEN -74.05 AND -73.7 AND CAST(start_lat AS DOUBLE) BETWEEN 40.5 AND 41.0
  AND CAST(end_lon AS DOUBLE) BETWEEN -74.05 AND -73.7 AND CAST(end_lat AS DOUBLE) BETWEEN 40.5 AND 41.0
  AND CAST(start_lon AS VARCHAR) NOT LIKE '%nan' AND CAST(start_lat AS VARCHAR) NOT LIKE '%nan' AND CAST(end_lon AS VARCHAR) NOT LIKE '%nan' AND CAST(end_lat AS VARCHAR) NOT LIKE '%nan')"""

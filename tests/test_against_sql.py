@@ -1,4 +1,4 @@
-"""Each job with a reference SQL statement returns exactly what DuckDB computes from it."""
+"""Each job with an SQL statement of its result returns exactly what DuckDB computes from it."""
 
 from __future__ import annotations
 

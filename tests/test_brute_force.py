@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against direct Python statements of their rules."""
+"""Jobs without an SQL statement, checked against direct Python statements of their rules."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-import reference_parsers as ref
+import rule_parsers as ref
 from eventflow.operators.routes import walk_cells
 from eventflow.plans import grid, ingest, matching, rides, sensors, text, travel
 from eventflow.sources import export, logs

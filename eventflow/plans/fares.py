@@ -266,3 +266,12 @@ def live_hourly_tips_updates(spark: SparkSession, data_dir: str, block_seconds:
         "tips_so_far",
     )
     return out.select("window_end", "driver_id", "ride_id", "arrived_at", "tip", "tips_so_far")
+
+
+LIVE_HOURLY_TIPS_UPDATES_SQL = """
+SELECT window_end, driver_id, ride_id, arrived_at, tip,
+       sum(tip) OVER (PARTITION BY window_end, driver_id ORDER BY arrived_at, ride_id, tip
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tips_so_far
+FROM (SELECT date_trunc('hour', start_time) + INTERVAL 1 HOUR AS window_end, driver_id, ride_id, arrived_at,
+             CAST(tip AS DOUBLE) AS tip FROM fare_events)
+"""

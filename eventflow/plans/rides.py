@@ -386,3 +386,14 @@ def ride_lateness_audit(spark: SparkSession, data_dir: str, delay_seconds: int =
         "ts", delay_seconds, "1 hour",
     )
     return traced.select("ride_id", "is_start", "arrived_at", "ts", "watermark", "is_late", "is_dropped")
+
+
+RIDE_LATENESS_AUDIT_SQL = """
+SELECT ride_id, is_start, arrived_at, ts, wm AS watermark, ts <= wm AS is_late,
+       date_trunc('hour', ts) + INTERVAL 1 HOUR - INTERVAL 1 MILLISECOND <= wm AS is_dropped
+FROM (SELECT *, greatest(coalesce(prev, TIMESTAMPTZ '1970-01-01 00:00:00+00'), TIMESTAMPTZ '1970-01-01 00:00:00+00')
+                - INTERVAL 60 SECOND AS wm
+      FROM (SELECT *, max(ts) OVER (ORDER BY arrived_at, ride_id, is_start DESC
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+            FROM (SELECT *, CASE WHEN is_start THEN start_time ELSE end_time END AS ts FROM ride_events)))
+"""

@@ -72,6 +72,60 @@ GROUP BY id, w
 """
 
 
+TICKS_SQL = """
+SELECT seq, code, make_timestamptz(CAST(millis AS BIGINT) * 1000) AS ts FROM (
+  SELECT seq, p[1] AS code,
+         CASE WHEN regexp_matches(p[2], '^[0-9]+$') THEN TRY_CAST(p[2] AS HUGEINT) END AS millis, len(p) AS nf FROM (
+    SELECT seq, CASE WHEN regexp_replace(value, '[^A-Za-z0-9_]+$', '') = '' THEN []
+                     ELSE string_split_regex(regexp_replace(value, '[^A-Za-z0-9_]+$', ''), '[^A-Za-z0-9_]+') END AS p
+    FROM tick_lines))
+WHERE nf >= 2 AND code <> '' AND millis IS NOT NULL AND millis <= 9223372036854775
+"""
+
+TICK_WINDOW_SUMMARY_SQL = f"""
+SELECT code, make_timestamptz(w) AS window_start, make_timestamptz(w + 3000000) AS window_end, count(*) AS n,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM (SELECT code, ts, (epoch_us(ts) // 3000000) * 3000000 AS w FROM ({TICKS_SQL})) GROUP BY code, w
+"""
+
+TICK_WINDOW_SORTED_TIMES_SQL = f"""
+SELECT code, make_timestamptz(w) AS window_start, make_timestamptz(w + 3000000) AS window_end,
+       list(epoch_ms(ts) ORDER BY epoch_ms(ts)) AS times
+FROM (SELECT code, ts, (epoch_us(ts) // 3000000) * 3000000 AS w FROM ({TICKS_SQL})) GROUP BY code, w
+"""
+
+
+def _trace_sql(rows_sql: str, cols: str, delay_s: int, size_s: int) -> str:
+    return f"""
+SELECT {cols}, ts, greatest(coalesce(prev, TIMESTAMPTZ '1970-01-01 00:00:00+00'), ts) AS max_ts, wm AS watermark,
+       ts <= wm AS is_late,
+       make_timestamptz(((epoch_us(ts) // {size_s * 1000000}) + 1) * {size_s * 1000000} - 1000) <= wm AS is_dropped
+FROM (SELECT *, greatest(coalesce(prev, TIMESTAMPTZ '1970-01-01 00:00:00+00'), TIMESTAMPTZ '1970-01-01 00:00:00+00')
+                - INTERVAL {delay_s} SECOND AS wm
+      FROM (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+            FROM ({rows_sql})))
+"""
+
+
+TICK_LATENESS_AUDIT_SQL = _trace_sql(TICKS_SQL, "seq, code", 10, 3)
+SENSOR_LATENESS_AUDIT_SQL = _trace_sql(SENSOR_READINGS_SQL, "seq, id", 5, 10)
+
+SENSOR_WINDOW_READINGS_SQL = f"""
+SELECT id, make_timestamptz(w) AS window_start, make_timestamptz(w + 10000000) AS window_end,
+       list({{'seq': seq, 'temperature': temperature, 'ts': ts}} ORDER BY seq) AS readings
+FROM (SELECT *, (epoch_us(ts) // 10000000) * 10000000 AS w FROM ({SENSOR_READINGS_SQL})) GROUP BY id, w
+"""
+
+SENSOR_FAULT_ONSETS_SQL = f"""
+WITH r AS ({SENSOR_READINGS_SQL}),
+t AS (SELECT id, min(seq) AS onset_seq FROM r
+      WHERE NOT (temperature < 100) OR CAST(temperature AS VARCHAR) LIKE '%nan' GROUP BY id)
+SELECT t.id, t.onset_seq, o.ts AS onset_ts, o.temperature AS onset_temperature,
+       (SELECT count(*) FROM r WHERE r.id = t.id AND r.seq < t.onset_seq) AS readings_before
+FROM t JOIN r o ON o.id = t.id AND o.seq = t.onset_seq
+"""
+
+
 def window_stats(readings: DataFrame, size: str = "10 seconds") -> DataFrame:
     """Readings per sensor and window with min, max and mean of the non-NaN temperatures."""
     t = F.when(~F.isnan("temperature"), F.col("temperature"))

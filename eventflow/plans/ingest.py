@@ -92,3 +92,74 @@ def landing_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = counts.select(F.lit(table).alias("feed"), "outcome", "lines")
         report = counts if report is None else report.unionByName(counts)
     return report
+
+
+def _float_sql(field: str, empty_zero: bool) -> str:
+    grammar = r"'^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\x00-\x20]*$'"
+    parsed = f"CASE WHEN regexp_matches({field}, {grammar}) THEN TRY_CAST(regexp_replace({field}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS FLOAT) END"
+    return f"CASE WHEN {field} = '' THEN CAST(0 AS FLOAT) ELSE {parsed} END" if empty_zero else parsed
+
+
+def _int_sql(field: str, type_name: str = "BIGINT") -> str:
+    return f"CASE WHEN regexp_matches({field}, '^-?[0-9]+$') THEN TRY_CAST({field} AS {type_name}) END"
+
+
+def _clock_sql(field: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({field}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$') "
+        f"THEN CAST(try_strptime({field}, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AT TIME ZONE 'UTC' END"
+    )
+
+
+def _fields_sql(table: str) -> str:
+    return f"""SELECT file_name, line_no,
+  CASE WHEN rtrim(value, ',') = '' THEN [] ELSE string_split(rtrim(value, ','), ',') END AS p FROM {table}"""
+
+
+INGEST_RIDE_LOG_SQL = f"""
+SELECT file_name, line_no, ride_id, is_start,
+       CASE WHEN is_start THEN own ELSE other END AS start_time, CASE WHEN is_start THEN other ELSE own END AS end_time,
+       start_lon, start_lat, end_lon, end_lat, passenger_cnt, taxi_id, driver_id
+FROM (
+  SELECT file_name, line_no, len(p) AS nf, p[2] AS tag, p[2] = 'START' AS is_start,
+         {_int_sql('p[1]')} AS ride_id, {_clock_sql('p[3]')} AS own, {_clock_sql('p[4]')} AS other,
+         {_float_sql('p[5]', True)} AS start_lon, {_float_sql('p[6]', True)} AS start_lat,
+         {_float_sql('p[7]', True)} AS end_lon, {_float_sql('p[8]', True)} AS end_lat,
+         {_int_sql('p[9]', 'SMALLINT')} AS passenger_cnt, {_int_sql('p[10]')} AS taxi_id, {_int_sql('p[11]')} AS driver_id
+  FROM ({_fields_sql('ride_lines')}))
+WHERE nf = 11 AND tag IN ('START', 'END') AND ride_id IS NOT NULL AND own IS NOT NULL AND other IS NOT NULL
+  AND start_lon IS NOT NULL AND start_lat IS NOT NULL AND end_lon IS NOT NULL AND end_lat IS NOT NULL
+  AND passenger_cnt IS NOT NULL AND taxi_id IS NOT NULL AND driver_id IS NOT NULL
+"""
+
+INGEST_FARE_LOG_SQL = f"""
+SELECT file_name, line_no, ride_id, taxi_id, driver_id, start_time, payment_type, tip, tolls, total_fare FROM (
+  SELECT file_name, line_no, len(p) AS nf, {_int_sql('p[1]')} AS ride_id, {_int_sql('p[2]')} AS taxi_id,
+         {_int_sql('p[3]')} AS driver_id, {_clock_sql('p[4]')} AS start_time, p[5] AS payment_type,
+         {_float_sql('p[6]', True)} AS tip, {_float_sql('p[7]', True)} AS tolls, {_float_sql('p[8]', False)} AS total_fare
+  FROM ({_fields_sql('fare_lines')}))
+WHERE nf = 8 AND ride_id IS NOT NULL AND taxi_id IS NOT NULL AND driver_id IS NOT NULL AND start_time IS NOT NULL
+  AND tip IS NOT NULL AND tolls IS NOT NULL AND total_fare IS NOT NULL
+"""
+
+RAW_RIDE_CLEANSING_SQL = f"""
+SELECT *,
+  CAST(floor((74.05::DOUBLE - abs(CAST(start_lon AS DOUBLE))) / 0.0014::DOUBLE)
+       + 250 * floor((41.0::DOUBLE - CAST(start_lat AS DOUBLE)) / 0.00125::DOUBLE) AS INTEGER) AS start_cell,
+  CAST(floor((74.05::DOUBLE - abs(CAST(end_lon AS DOUBLE))) / 0.0014::DOUBLE)
+       + 250 * floor((41.0::DOUBLE - CAST(end_lat AS DOUBLE)) / 0.00125::DOUBLE) AS INTEGER) AS end_cell
+FROM ({INGEST_RIDE_LOG_SQL})
+WHERE CAST(start_lon AS DOUBLE) BETWEEN -74.05 AND -73.7 AND CAST(start_lat AS DOUBLE) BETWEEN 40.5 AND 41.0
+  AND CAST(end_lon AS DOUBLE) BETWEEN -74.05 AND -73.7 AND CAST(end_lat AS DOUBLE) BETWEEN 40.5 AND 41.0
+  AND CAST(start_lon AS VARCHAR) NOT LIKE '%nan' AND CAST(start_lat AS VARCHAR) NOT LIKE '%nan'
+  AND CAST(end_lon AS VARCHAR) NOT LIKE '%nan' AND CAST(end_lat AS VARCHAR) NOT LIKE '%nan'
+"""
+
+RAW_FARES_HOURLY_TOP_DRIVER_SQL = f"""
+WITH t AS (
+  SELECT date_trunc('hour', start_time) + INTERVAL 1 HOUR AS window_end, driver_id, sum(CAST(tip AS DOUBLE)) AS tips
+  FROM ({INGEST_FARE_LOG_SQL}) GROUP BY 1, 2)
+SELECT window_end, driver_id, tips FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY tips DESC, driver_id) AS rn FROM t)
+WHERE rn = 1
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventflow.operators import latest as L
 from eventflow.operators import matching as M
 from eventflow.operators.rides import select_ride_events
+from eventflow.plans import ingest
 from eventflow.plans.fares import LATEST_FARES_SQL, LATEST_RIDE_EVENTS_SQL
 from eventflow.sources import logs
 from eventflow.sources.tables import read_table
@@ -99,3 +100,14 @@ def raw_rides_fares_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = logs.ingest_rides(read_table(spark, data_dir, "ride_lines"))
     fares = logs.ingest_fares(read_table(spark, data_dir, "fare_lines"))
     return pair_landed_rides_fares(rides, fares)
+
+
+RAW_RIDES_FARES_ENRICHMENT_SQL = f"""
+WITH r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY file_name DESC, line_no DESC) AS rn
+                          FROM ({ingest.INGEST_RIDE_LOG_SQL}) WHERE is_start) WHERE rn = 1),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY file_name DESC, line_no DESC) AS rn
+                     FROM ({ingest.INGEST_FARE_LOG_SQL})) WHERE rn = 1)
+SELECT r.ride_id, r.start_time, r.taxi_id, r.driver_id, r.passenger_cnt, f.payment_type, f.tip, f.tolls, f.total_fare,
+       r.file_name AS ride_file, r.line_no AS ride_line, f.file_name AS fare_file, f.line_no AS fare_line
+FROM r JOIN f USING (ride_id)
+"""

@@ -9,6 +9,7 @@ from eventflow.operators import aggregates as A
 from eventflow.operators import rides as R
 from eventflow.sources import export, logs
 from eventflow.sources.tables import read_table
+from eventflow.plans.telemetry import INGEST_CAR_LOG_SQL  # the car log reader as SQL, beside its job
 
 
 def ingest_ride_log(spark: SparkSession, data_dir: str) -> DataFrame:

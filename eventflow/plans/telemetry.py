@@ -97,3 +97,64 @@ def gap_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stopped_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driving segments ended by stops."""
     return stop_segments(_events(spark, data_dir))
+
+
+def _car_float_sql(i: int) -> str:
+    f = f"p[{i + 1}]"
+    grammar = r"'^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\x00-\x20]*$'"
+    return (
+        f"CASE WHEN {f} = '' THEN CAST(0 AS FLOAT) WHEN regexp_matches({f}, {grammar}) "
+        f"THEN TRY_CAST(regexp_replace({f}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS FLOAT) END"
+    )
+
+
+CAR_EVENTS_SQL = f"""
+SELECT * FROM (
+  SELECT file_name, line_no, p[2] AS id, p[1] AS car_id,
+         CASE WHEN regexp_matches(p[23], '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[+-][0-9]{{2}}:?[0-9]{{2}}$')
+              THEN try_strptime(regexp_replace(p[23], '([+-][0-9]{{2}}):?([0-9]{{2}})$', '\\1\\2'), '%Y-%m-%dT%H:%M:%S%z') END AS ts,
+         {_car_float_sql(20)} AS longitude, {_car_float_sql(21)} AS latitude, {_car_float_sql(7)} AS consumption,
+         {_car_float_sql(9)} AS speed, {_car_float_sql(12)} AS throttle, {_car_float_sql(19)} AS engine_load, len(p) AS nf
+  FROM (SELECT file_name, line_no,
+               CASE WHEN regexp_replace(value, '([,;]\\s*)+$', '') = '' THEN []
+                    ELSE string_split_regex(regexp_replace(value, '([,;]\\s*)+$', ''), '[,;]\\s*') END AS p
+        FROM car_lines))
+WHERE nf = 23 AND ts IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL AND consumption IS NOT NULL
+  AND speed IS NOT NULL AND throttle IS NOT NULL AND engine_load IS NOT NULL
+"""
+
+INGEST_CAR_LOG_SQL = f"""
+SELECT file_name, line_no, id, car_id, ts, longitude, latitude, consumption, speed, throttle, engine_load
+FROM ({CAR_EVENTS_SQL})
+"""
+
+_STATS_SQL = """min(ts) AS start_time, max(ts) AS end_time, count(*) AS length,
+       TRY_CAST(trunc(max(speed)) AS INTEGER) AS max_speed, stddev_pop(CAST(throttle AS DOUBLE)) AS erraticness"""
+_STYLE_SQL = "CASE WHEN erraticness < 2.5 THEN 'calm' WHEN erraticness < 5 THEN 'busy' ELSE 'crazy' END"
+
+SEGMENT_STATS_SQL = f"""
+SELECT car_id, hour_start, start_time, length, max_speed, erraticness, {_STYLE_SQL} AS style FROM (
+  SELECT car_id, date_trunc('hour', ts) AS hour_start, {_STATS_SQL} FROM ({CAR_EVENTS_SQL}) GROUP BY 1, 2)
+"""
+
+GAP_SEGMENTS_SQL = f"""
+WITH e AS ({CAR_EVENTS_SQL}),
+pts AS (SELECT car_id, ts, CASE WHEN lag(ts) OVER (PARTITION BY car_id ORDER BY ts) IS NULL
+                                 OR epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY car_id ORDER BY ts)) > 15000000
+                            THEN 1 ELSE 0 END AS starts
+        FROM (SELECT DISTINCT car_id, ts FROM e)),
+ses AS (SELECT car_id, ts, sum(starts) OVER (PARTITION BY car_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM pts)
+SELECT car_id, start_time, end_time, length, max_speed, erraticness, {_STYLE_SQL} AS style FROM (
+  SELECT e.car_id, {_STATS_SQL} FROM e JOIN ses USING (car_id, ts) GROUP BY e.car_id, ses.session)
+"""
+
+STOPPED_SEGMENTS_SQL = f"""
+WITH e AS ({CAR_EVENTS_SQL}),
+pts AS (SELECT car_id, ts, max(CASE WHEN speed = 0 THEN 1 ELSE 0 END) AS stop FROM e GROUP BY car_id, ts),
+cum AS (SELECT car_id, ts, stop, sum(stop) OVER (PARTITION BY car_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS k,
+               sum(stop) OVER (PARTITION BY car_id) AS stops
+        FROM pts)
+SELECT car_id, start_time, length, max_speed, erraticness, {_STYLE_SQL} AS style, k < stops AS is_closed FROM (
+  SELECT e.car_id, cum.k, any_value(cum.stops) AS stops, {_STATS_SQL}
+  FROM e JOIN cum USING (car_id, ts) WHERE cum.stop = 0 GROUP BY e.car_id, cum.k)
+"""

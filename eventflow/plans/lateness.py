@@ -61,3 +61,24 @@ def late_drops_under_watermark(
         "is_start", F.lit(None).cast("boolean")
     ).select(F.lit("fare").alias("feed"), *columns)
     return rides_dropped.unionByName(fares_dropped)
+
+
+def _dropped_sql(rows: str, feed: str) -> str:
+    return f"""
+SELECT '{feed}' AS feed, ride_id, is_start, ts, arrived_at, make_timestamptz(b * 10000000) AS batch_start, wm AS watermark,
+       window_end
+FROM (SELECT *, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end, epoch_us(arrived_at) // 10000000 AS b FROM ({rows})) r
+JOIN (SELECT b, greatest(coalesce(max(m) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                                  - INTERVAL 60 SECOND, TIMESTAMPTZ '1970-01-01 00:00:00+00'),
+                         TIMESTAMPTZ '1970-01-01 00:00:00+00') AS wm
+      FROM (SELECT epoch_us(arrived_at) // 10000000 AS b, max(ts) AS m FROM ({rows}) GROUP BY 1)) w USING (b)
+WHERE window_end <= wm
+"""
+
+
+LATE_DROPS_UNDER_WATERMARK_SQL = (
+    _dropped_sql("SELECT ride_id, is_start, arrived_at, CASE WHEN is_start THEN start_time ELSE end_time END AS ts "
+                 "FROM ride_events", "ride")
+    + " UNION ALL "
+    + _dropped_sql("SELECT ride_id, CAST(NULL AS BOOLEAN) AS is_start, arrived_at, start_time AS ts FROM fare_events", "fare")
+)

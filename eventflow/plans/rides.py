@@ -397,3 +397,13 @@ FROM (SELECT *, greatest(coalesce(prev, TIMESTAMPTZ '1970-01-01 00:00:00+00'), T
                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
             FROM (SELECT *, CASE WHEN is_start THEN start_time ELSE end_time END AS ts FROM ride_events)))
 """
+
+
+RUNNING_LONGEST_RIDE_SQL = f"""
+SELECT driver_id, ride_id, arrived_at, best.rid AS best_ride_id, best.minutes AS best_minutes FROM (
+  SELECT driver_id, ride_id, arrived_at,
+         max(CASE WHEN minutes IS NOT NULL
+                  THEN {{'minutes': minutes, 'neg_arr': -epoch_us(arrived_at), 'neg_id': -ride_id, 'rid': ride_id}} END)
+           OVER (PARTITION BY driver_id ORDER BY arrived_at, ride_id ROWS UNBOUNDED PRECEDING) AS best
+  FROM ({RIDE_DURATIONS_SQL}))
+"""

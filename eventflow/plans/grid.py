@@ -212,3 +212,48 @@ def approx_top_pickup_cells(spark: SparkSession, data_dir: str, k: int = 10) ->
     )
     top = A.top_k(counts, ["start_date"], [F.col("rides").desc(), F.col("cell").asc()], k, "cell")
     return top.select("start_date", "place", "cell", "rides")
+
+
+def _x_sql(lon: str) -> str:
+    return f"CAST(floor((74.05::DOUBLE - abs(CAST({lon} AS DOUBLE))) / 0.0014::DOUBLE) AS BIGINT)"
+
+
+def _y_sql(lat: str) -> str:
+    return f"CAST(floor((41.0::DOUBLE - CAST({lat} AS DOUBLE)) / 0.00125::DOUBLE) AS BIGINT)"
+
+
+ROUTE_CELLS_SQL = f"""
+WITH RECURSIVE e AS (
+  SELECT ride_id, {_x_sql('start_lon')} AS px, {_y_sql('start_lat')} AS py, {_x_sql('end_lon')} AS qx, {_y_sql('end_lat')} AS qy
+  FROM ({LATEST_CLEAN_STARTS_SQL})),
+o AS (
+  SELECT ride_id,
+         CASE WHEN px <= qx THEN px ELSE qx END AS sx, CASE WHEN px <= qx THEN py ELSE qy END AS sy,
+         CASE WHEN px <= qx THEN qx ELSE px END AS ex, CASE WHEN px <= qx THEN qy ELSE py END AS ey
+  FROM e),
+walk(ride_id, step, cx, cy, sx, sy, ex, ey, s) AS (
+  SELECT ride_id, 1, sx, sy, sx, sy, ex, ey, CAST(ey - sy AS DOUBLE) / (CAST(ex - sx AS DOUBLE) + 1e-8) FROM o
+  UNION ALL
+  SELECT ride_id, step + 1,
+         CASE WHEN s > 0 THEN cx + CASE WHEN diag OR t < cy THEN 1 ELSE 0 END
+              ELSE cx + CASE WHEN diag THEN 1 ELSE 0 END + CASE WHEN t > y1 THEN 1 ELSE 0 END END,
+         CASE WHEN s > 0 THEN cy + CASE WHEN diag OR NOT (t < cy) THEN 1 ELSE 0 END
+              ELSE y1 - CASE WHEN t > y1 THEN 0 ELSE 1 END END,
+         sx, sy, ex, ey, s
+  FROM (SELECT *, abs(t - cy) < 0.05 AS diag, cy - CASE WHEN s <= 0 AND abs(t - cy) < 0.05 THEN 1 ELSE 0 END AS y1
+        FROM (SELECT *, (cx - sx + 0.5) * s + sy + CASE WHEN s > 0 THEN -0.5 ELSE 0.5 END AS t
+              FROM walk WHERE cx < ex OR cy <> ey)))
+SELECT ride_id, CAST(step AS INTEGER) AS step, CAST(cx + 250 * cy AS INTEGER) AS cell FROM walk
+"""
+
+ROUTE_CELL_TRAFFIC_SQL = f"""
+SELECT cell, {_LON} AS lon, {_LAT} AS lat, count(DISTINCT ride_id) AS rides FROM ({ROUTE_CELLS_SQL}) GROUP BY cell
+"""
+
+APPROX_TOP_PICKUP_CELLS_SQL = f"""
+SELECT start_date, CAST(place AS INTEGER) AS place, cell, rides FROM (
+  SELECT *, row_number() OVER (PARTITION BY start_date ORDER BY rides DESC, cell) AS place FROM (
+    SELECT CAST(start_time AS DATE) AS start_date, start_cell AS cell, count(*) AS rides
+    FROM ({LATEST_CLEAN_STARTS_SQL}) GROUP BY 1, 2))
+WHERE place <= 10
+"""

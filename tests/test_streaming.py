@@ -355,3 +355,14 @@ def test_longest_line_and_gap_session_streams_equal_batch(spark, small_dir, scra
         os.path.join(scratch_dir, "cars"),
     )
     assert_same_rows(got.where(F.col("car_id") != "ZZ").toPandas(), telemetry.gap_segments(spark, small_dir).toPandas())
+
+
+def test_table_stream_reads_one_table_of_a_folder(spark, small_dir, scratch_dir):
+    from eventflow.sources.tables import read_table_stream
+
+    stream = read_table_stream(spark, small_dir, "fare_events")
+    out, chk = os.path.join(scratch_dir, "copy"), os.path.join(scratch_dir, "chk")
+    q = stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", chk).trigger(availableNow=True).start()
+    q.awaitTermination()
+    expected = spark.read.parquet(os.path.join(small_dir, "fare_events.parquet"))
+    assert_same_rows(spark.read.parquet(out).toPandas(), expected.toPandas())

@@ -58,3 +58,33 @@ def write_run(df: DataFrame, root: str, run_at: dt.datetime | None = None) -> st
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The newest run written by ``write_run``."""
     return read_latest(spark, root, "run=")
+
+
+BATCH_COLUMN = "_batch"
+
+
+def write_changes(df: DataFrame, root: str, batch_id: int) -> None:
+    """Append one micro-batch's changed rows to a change log; a replayed batch id is skipped."""
+    version = f"batch={batch_id:012d}"
+    if any(n.startswith(version + "-") for n in committed_versions(df.sparkSession, root, "batch=")):
+        return
+    from pyspark.sql import functions as F
+
+    write_version(df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), root, version)
+
+
+def read_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every committed change row, with the micro-batch id that wrote it in ``_batch``."""
+    done = committed_versions(spark, root, "batch=")
+    if not done:
+        raise FileNotFoundError(f"no committed change under {root}")
+    return spark.read.parquet(*[root.rstrip("/") + "/" + n for n in done])
+
+
+def latest_rows(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest change row per key (update-mode rows carry a key's full current value)."""
+    from pyspark.sql import functions as F
+
+    values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
+    best = changes.groupBy(*keys).agg(F.max(F.struct(BATCH_COLUMN, *values)).alias("_v"))
+    return best.select(*keys, *[F.col("_v." + c).alias(c) for c in values])

@@ -176,29 +176,16 @@ def merge_latest_fares(table: DataFrame, updates: DataFrame) -> DataFrame:
 def start_window_table(
     windows: DataFrame, keys: list[str], out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep a windowed aggregate current in a snapshot table, late rows included.
+    """Keep a windowed aggregate current in an update table, late rows included.
 
     ``windows`` is an aggregation over a stream watermarked with the longest
     lateness to honour. Update mode emits the windows a micro-batch changed
-    (a late row re-emits its own window) and each batch merges them into the
-    previous snapshot; windows older than the watermark leave the state.
+    (a late row re-emits its own window); windows older than the watermark
+    leave the state. Read with ``jobs.read_update_table(spark, out, keys)``.
     """
-    from eventflow.streaming.jobs import merge_updates, read_snapshot, write_snapshot
-    from eventflow.sources.runs import committed_versions
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if committed_versions(spark, out, "batch="):
-            batch = merge_updates(read_snapshot(spark, out), batch, keys)
-        write_snapshot(batch, batch_id, out)
-
-    return (
-        windows.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
-        .trigger(**(trigger or {"processingTime": "10 seconds"}))
-        .start()
-    )
+    from eventflow.streaming.jobs import start_update_table
+
+    return start_update_table(windows, out, checkpoint, trigger)
 
 
 def start_tick_window_table(
@@ -226,12 +213,12 @@ def start_sensor_window_table(
 def start_longest_line_table(text_lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Longest line per first character, kept current; state is one row per first character."""
     from eventflow.plans.text import non_blank
-    from eventflow.streaming.jobs import start_snapshot_table
+    from eventflow.streaming.jobs import start_update_table
 
     best = non_blank(text_lines).groupBy("initial").agg(
         F.max(F.struct("length", (-F.col("seq")).alias("neg_seq"), "line")).alias("b")
     ).select("initial", (-F.col("b.neg_seq")).alias("seq"), F.col("b.line").alias("line"), F.col("b.length").alias("length"))
-    return start_snapshot_table(best, out, checkpoint, trigger)
+    return start_update_table(best, out, checkpoint, trigger)
 
 
 def start_gap_sessions(

@@ -8,8 +8,9 @@ outputs, the watermark has passed the last window) the output equals the
 batch result.
 
 Sinks are exactly-once: file sinks commit through their own metadata log,
-and snapshot tables are written once per micro-batch into a folder named by
-the batch id, so a replayed batch finds its folder complete and skips it.
+and update tables append each micro-batch's changed rows once, in a folder
+named by the batch id, so a replayed batch finds its rows committed and
+skips them. Work per micro-batch is proportional to the rows it changed.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from eventflow.operators import aggregates as A
 from eventflow.operators import latest as L
 from eventflow.operators import rides as R
 from eventflow.sources import logs
-from eventflow.sources.runs import committed_versions, read_latest, write_version
+from eventflow.sources.runs import latest_rows, read_changes, write_changes
 
 # The taxi feeds deliver events up to 60 s behind event time.
 TAXI_DELAY = "60 seconds"
@@ -105,48 +106,35 @@ def start_hourly_top_driver(fares: DataFrame, out: str, checkpoint: str, delay:
     return _file_sink(out_df, out, checkpoint, trigger)
 
 
-def _complete_snapshots(spark, root: str) -> list[str]:
-    return committed_versions(spark, root, "batch=")
+def start_update_table(aggregated: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+    """Append each micro-batch's changed aggregate rows (update mode) to a change log under ``out``.
 
-
-def write_snapshot(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Write one micro-batch's complete table under ``root``; a replayed batch id is skipped.
-
-    Each attempt writes its own folder ``batch=<id>-<attempt>``, so an attempt
-    cut short by a failure never blocks the retry, and readers only use
-    folders whose write committed.
+    Work per batch is proportional to the keys it changed, not to the table;
+    ``read_update_table`` gives the current row per key.
     """
-    version = f"batch={batch_id:012d}"
-    if any(n.startswith(version + "-") for n in _complete_snapshots(batch.sparkSession, root)):
-        return
-    write_version(batch, root, version)
-
-
-def read_snapshot(spark, root: str) -> DataFrame:
-    """The newest committed snapshot written by ``write_snapshot``."""
-    return read_latest(spark, root, "batch=")
-
-
-def start_snapshot_table(aggregated: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    """Keep a streaming aggregate's full current table in ``out``, one committed snapshot per batch."""
     return (
-        aggregated.writeStream.outputMode("complete")
+        aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_snapshot(df, batch_id, out))
+        .foreachBatch(lambda df, batch_id: write_changes(df, out, batch_id))
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
         .start()
     )
 
 
+def read_update_table(spark, out: str, keys: list[str]) -> DataFrame:
+    """Current table of an update-mode change log: the newest row per key."""
+    return latest_rows(read_changes(spark, out), keys)
+
+
 def start_keyed_counts(events: DataFrame, keys: list[str], out: str, checkpoint: str, trigger: dict | None = None):
-    """Running counts per key kept current in a snapshot table."""
-    return start_snapshot_table(events.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), out, checkpoint, trigger)
+    """Running counts per key kept current in an update table (read with ``read_update_table``)."""
+    return start_update_table(events.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), out, checkpoint, trigger)
 
 
 def start_max_ride_minutes(rides: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    """Longest whole-minute ride per driver over END events, kept current in a snapshot table."""
+    """Longest whole-minute ride per driver over END events, kept current in an update table."""
     longest = R.ride_durations(rides).groupBy("driver_id").agg(F.max("minutes").alias("minutes"))
-    return start_snapshot_table(longest, out, checkpoint, trigger)
+    return start_update_table(longest, out, checkpoint, trigger)
 
 
 def start_driver_event_counts(rides: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
@@ -159,22 +147,18 @@ def start_word_count(lines: DataFrame, out: str, checkpoint: str, trigger: dict
     return start_keyed_counts(tokens(lines), ["word"], out, checkpoint, trigger)
 
 
-def start_ride_state_upsert(rides: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    """Merge each micro-batch of ride deliveries into the ride state table.
+def start_ride_state_upsert(rides: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Merge ride deliveries into the ride state table as they arrive.
 
-    The state merges by maxima, so replaying a batch, or merging batches in
-    another order, leaves the table as one pass over all rows would.
+    Each micro-batch reduces its own deliveries to one row per ride (latest
+    START, latest END, last arrival) and appends them once per batch id; no
+    streaming state is kept and no late delivery is dropped. Reading merges a
+    ride's rows by maxima, so replays and batch order leave the table as one
+    pass over all deliveries would.
     """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done = bool(_complete_snapshots(spark, out))
-        state = L.merge_ride_state(read_snapshot(spark, out), batch) if done else L.ride_state(batch)
-        write_snapshot(state, batch_id, out)
-
     return (
         rides.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
+        .foreachBatch(lambda batch, batch_id: write_changes(L.ride_state(batch), out, batch_id))
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
         .start()
     )
@@ -182,7 +166,11 @@ def start_ride_state_upsert(rides: DataFrame, out: str, checkpoint: str, trigger
 
 def current_ride_state(spark, out: str) -> DataFrame:
     """The ride state table as one current row per ride."""
-    return L.ride_state_view(read_snapshot(spark, out))
+    changes = read_changes(spark, out).drop("_batch")
+    merged = changes.groupBy("ride_id").agg(
+        F.max("start").alias("start"), F.max("end").alias("end"), F.max("last_arrived_at").alias("last_arrived_at")
+    )
+    return L.ride_state_view(merged)
 
 
 def merge_updates(table: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -191,30 +179,16 @@ def merge_updates(table: DataFrame, updates: DataFrame, keys: list[str]) -> Data
 
 
 def start_hourly_tips_table(fares: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Per-driver hourly tips kept current in a snapshot table; late fares still count in their hour.
+    """Per-driver hourly tips kept current in an update table; late fares still count in their hour.
 
     The aggregation has no watermark, so its state holds one row per (hour,
-    driver), which grows with hours and drivers, not with fares. Update mode
-    emits only the totals a micro-batch changed, and each batch merges them
-    into the previous snapshot.
+    driver), which grows with hours and drivers, not with fares. Read with
+    ``read_update_table(spark, out, ["window_end", "driver_id"])``.
     """
     tips = fares.groupBy(F.window("start_time", "1 hour").alias("w"), "driver_id").agg(
         F.sum(F.col("tip").cast("double")).alias("tips")
     ).select(F.col("w.end").alias("window_end"), "driver_id", "tips")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if _complete_snapshots(spark, out):
-            batch = merge_updates(read_snapshot(spark, out), batch, ["window_end", "driver_id"])
-        write_snapshot(batch, batch_id, out)
-
-    return (
-        tips.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
-        .trigger(**(trigger or {"processingTime": "10 seconds"}))
-        .start()
-    )
+    return start_update_table(tips, out, checkpoint, trigger)
 
 
 def hourly_tips_updates(fares: DataFrame, delay: str = TAXI_DELAY) -> DataFrame:
@@ -274,21 +248,19 @@ def landed_pairs_view(state: DataFrame) -> DataFrame:
 def start_landed_rides_fares(
     ride_lines: DataFrame, fare_lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Raw ride and fare lines to the ride-fare pair table, merged per micro-batch.
+    """Raw ride and fare lines to the ride-fare pair table.
 
-    Both landing streams are parsed and unioned; each micro-batch folds its
-    rows into the per-ride state by maxima and writes the new snapshot once
-    per batch id, so a restart neither loses nor doubles a pair.
+    Both landing streams are parsed and unioned; each micro-batch appends its
+    per-ride maxima to a change log once per batch id, and readers merge the
+    log by maxima (``current_landed_pairs``), so a restart neither loses nor
+    doubles a pair.
     """
     rides = logs.accepted(logs.parse_ride_lines(ride_lines), ["file_name", "line_no"], logs.RIDE_COLUMNS)
     fares = logs.accepted(logs.parse_fare_lines(fare_lines), ["file_name", "line_no"], logs.FARE_COLUMNS)
     sides = landed_sides(rides, fares)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if _complete_snapshots(spark, out):
-            batch = read_snapshot(spark, out).unionByName(batch)
-        write_snapshot(landed_pairs_state(batch), batch_id, out)
+        write_changes(landed_pairs_state(batch), out, batch_id)
 
     return (
         sides.writeStream.outputMode("append")
@@ -297,3 +269,8 @@ def start_landed_rides_fares(
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
         .start()
     )
+
+
+def current_landed_pairs(spark, out: str) -> DataFrame:
+    """Ride-fare pairs from the change log written by ``start_landed_rides_fares``."""
+    return landed_pairs_view(landed_pairs_state(read_changes(spark, out).drop("_batch")))

@@ -122,11 +122,12 @@ def test_counts_and_ride_state_snapshots(spark, small_dir, scratch_dir):
     for part in [first, second]:
         _feed(part, watched)
         jobs.start_driver_event_counts(_stream(spark, "ride_events", watched), counts_out, os.path.join(scratch_dir, "c1"), ONCE).awaitTermination()
-        jobs.start_ride_state_upsert(_stream(spark, "ride_events", watched), state_out, os.path.join(scratch_dir, "c2"), ONCE).awaitTermination()
+        jobs.start_ride_state_upsert(_stream(spark, "ride_events", watched), state_out, os.path.join(scratch_dir, "c2"), trigger=ONCE).awaitTermination()
         jobs.start_max_ride_minutes(_stream(spark, "ride_events", watched), os.path.join(scratch_dir, "longest"), os.path.join(scratch_dir, "c3"), ONCE).awaitTermination()
-    assert_same_rows(jobs.read_snapshot(spark, os.path.join(scratch_dir, "longest")).toPandas(), rides.max_ride_minutes_by_driver(spark, small_dir).toPandas())
+    longest = jobs.read_update_table(spark, os.path.join(scratch_dir, "longest"), ["driver_id"])
+    assert_same_rows(longest.toPandas(), rides.max_ride_minutes_by_driver(spark, small_dir).toPandas())
     expected_counts = df.groupBy("driver_id").agg(F.count(F.lit(1)).alias("n"))
-    assert_same_rows(jobs.read_snapshot(spark, counts_out).toPandas(), expected_counts.toPandas())
+    assert_same_rows(jobs.read_update_table(spark, counts_out, ["driver_id"]).toPandas(), expected_counts.toPandas())
     assert_same_rows(jobs.current_ride_state(spark, state_out).toPandas(), L.ride_state_view(L.ride_state(df)).toPandas())
 
 
@@ -279,18 +280,21 @@ def test_landed_pairs_stream_equals_batch(spark, small_dir, scratch_dir):
             _stream(spark, "ride_lines", watched["ride_lines"][0]), _stream(spark, "fare_lines", watched["fare_lines"][0]),
             out, chk, ONCE,
         ).awaitTermination()
-    got = jobs.landed_pairs_view(jobs.read_snapshot(spark, out)).toPandas()
+    got = jobs.current_landed_pairs(spark, out).toPandas()
     assert_same_rows(got, matching.raw_rides_fares_enrichment(spark, small_dir).toPandas())
 
 
-def test_snapshot_retry_after_a_cut_short_write(spark, scratch_dir):
-    root = os.path.join(scratch_dir, "snap")
+def test_change_log_retry_after_a_cut_short_write(spark, scratch_dir):
+    from eventflow.sources import runs
+
+    root = os.path.join(scratch_dir, "log")
     # A folder left by an attempt that failed before committing (no _SUCCESS marker).
     os.makedirs(os.path.join(root, "batch=000000000000-deadbeef"))
-    df = spark.createDataFrame([(1, 2)], "a int, b int")
-    jobs.write_snapshot(df, 0, root)
-    jobs.write_snapshot(spark.createDataFrame([(9, 9)], "a int, b int"), 0, root)
-    assert [tuple(r) for r in jobs.read_snapshot(spark, root).collect()] == [(1, 2)]
+    runs.write_changes(spark.createDataFrame([(1, 2)], "a int, b int"), root, 0)
+    runs.write_changes(spark.createDataFrame([(1, 9)], "a int, b int"), root, 0)
+    runs.write_changes(spark.createDataFrame([(1, 5)], "a int, b int"), root, 1)
+    assert [tuple(r) for r in runs.latest_rows(runs.read_changes(spark, root), ["a"]).collect()] == [(1, 5)]
+    assert runs.read_changes(spark, root).count() == 2
 
 
 def test_run_tables_replace_by_newest_version(spark, small_dir, scratch_dir):
@@ -318,7 +322,7 @@ def test_hourly_tips_table_counts_late_fares(spark, small_dir, scratch_dir):
     from eventflow.operators import aggregates as A
 
     expected = A.hourly_tips(parts[0].unionByName(parts[1])).toPandas()
-    assert_same_rows(jobs.read_snapshot(spark, out).toPandas(), expected)
+    assert_same_rows(jobs.read_update_table(spark, out, ["window_end", "driver_id"]).toPandas(), expected)
 
 
 def test_tick_window_table_counts_late_ticks(spark, small_dir, scratch_dir):
@@ -332,7 +336,8 @@ def test_tick_window_table_counts_late_ticks(spark, small_dir, scratch_dir):
     for part in [lines.where(F.col("seq") <= cut), lines.where(F.col("seq") > cut)]:
         part.coalesce(1).write.parquet(watched, mode="append")
         events.start_tick_window_table(_stream(spark, "tick_lines", watched), out, chk, trigger=ONCE).awaitTermination()
-    assert_same_rows(jobs.read_snapshot(spark, out).toPandas(), sensors.tick_window_summary(spark, small_dir).toPandas())
+    got = jobs.read_update_table(spark, out, ["code", "window_start"])
+    assert_same_rows(got.toPandas(), sensors.tick_window_summary(spark, small_dir).toPandas())
 
 
 def test_longest_line_and_gap_session_streams_equal_batch(spark, small_dir, scratch_dir):
@@ -345,7 +350,8 @@ def test_longest_line_and_gap_session_streams_equal_batch(spark, small_dir, scra
     for part in [lines.where(F.col("seq") <= cut), lines.where(F.col("seq") > cut)]:
         part.coalesce(1).write.parquet(watched, mode="append")
         events.start_longest_line_table(_stream(spark, "text_lines", watched), out, chk, ONCE).awaitTermination()
-    assert_same_rows(jobs.read_snapshot(spark, out).toPandas(), text.longest_line_by_initial(spark, small_dir).toPandas())
+    got = jobs.read_update_table(spark, out, ["initial"])
+    assert_same_rows(got.toPandas(), text.longest_line_by_initial(spark, small_dir).toPandas())
 
     car = spark.read.parquet(os.path.join(small_dir, "car_lines.parquet"))
     # A far-future telemetry line from a car of its own closes every real session.

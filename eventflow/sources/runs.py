@@ -73,12 +73,44 @@ def write_changes(df: DataFrame, root: str, batch_id: int) -> None:
     write_version(df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), root, version)
 
 
+def _batch_of(name: str) -> int:
+    return int(name.split("=", 1)[1].split("-", 1)[0])
+
+
 def read_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Every committed change row, with the micro-batch id that wrote it in ``_batch``."""
-    done = committed_versions(spark, root, "batch=")
-    if not done:
+    """Committed change rows, with the micro-batch id that wrote each in ``_batch``.
+
+    When the log has been compacted, the newest base stands for every batch up
+    to its id and only later batches are read.
+    """
+    bases = committed_versions(spark, root, "base=")
+    start = _batch_of(bases[-1]) if bases else -1
+    names = ([bases[-1]] if bases else []) + [
+        n for n in committed_versions(spark, root, "batch=") if _batch_of(n) > start
+    ]
+    if not names:
         raise FileNotFoundError(f"no committed change under {root}")
-    return spark.read.parquet(*[root.rstrip("/") + "/" + n for n in done])
+    return spark.read.parquet(*[root.rstrip("/") + "/" + n for n in names])
+
+
+def compact_changes(spark: SparkSession, root: str, reduce) -> str | None:
+    """Fold the change log into a new base version with ``reduce`` (e.g. newest row per key).
+
+    ``reduce`` receives the change rows with their ``_batch`` ids.
+
+    Readers switch to the base once it is committed; older folders stay in
+    place and can be removed by the table's owner.
+    """
+    from pyspark.sql import functions as F
+
+    names = committed_versions(spark, root, "batch=") + committed_versions(spark, root, "base=")
+    if not names:
+        return None
+    last = max(_batch_of(n) for n in names)
+    folded = reduce(read_changes(spark, root).where(F.col(BATCH_COLUMN) <= last))
+    if BATCH_COLUMN in folded.columns:
+        folded = folded.drop(BATCH_COLUMN)
+    return write_version(folded.withColumn(BATCH_COLUMN, F.lit(last).cast("bigint")), root, f"base={last:012d}")
 
 
 def latest_rows(changes: DataFrame, keys: list[str]) -> DataFrame:

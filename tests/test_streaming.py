@@ -372,3 +372,16 @@ def test_table_stream_reads_one_table_of_a_folder(spark, small_dir, scratch_dir)
     q.awaitTermination()
     expected = spark.read.parquet(os.path.join(small_dir, "fare_events.parquet"))
     assert_same_rows(spark.read.parquet(out).toPandas(), expected.toPandas())
+
+
+def test_compacted_change_log_reads_the_same(spark, scratch_dir):
+    from eventflow.sources import runs
+
+    root = os.path.join(scratch_dir, "log")
+    for batch_id, rows in enumerate([[(1, 5), (2, 1)], [(1, 2)], [(3, 1)]]):
+        runs.write_changes(spark.createDataFrame(rows, "k int, v int"), root, batch_id)
+        if batch_id == 1:
+            runs.compact_changes(spark, root, lambda df: runs.latest_rows(df, ["k"]))
+    current = sorted(tuple(r) for r in runs.latest_rows(runs.read_changes(spark, root), ["k"]).collect())
+    assert current == [(1, 2), (2, 1), (3, 1)]
+    assert runs.read_changes(spark, root).count() == 3

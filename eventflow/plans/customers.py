@@ -34,6 +34,7 @@ def merge_version_history(history: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def customer_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity intervals of customer versions, one row per version in force."""
     return version_history(read_table(spark, data_dir, "customer_versions"))
 
 
@@ -76,6 +77,7 @@ def enrich_asof(trades: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def enrich_trades_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trade with the customer version in force at its time."""
     return enrich_asof(read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "customer_versions"))
 
 

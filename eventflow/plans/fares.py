@@ -146,6 +146,7 @@ def repeat_count(df: DataFrame) -> DataFrame:
 
 
 def fare_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare deliveries counted per data quality problem, checked against the ride feed."""
     return fare_quality(read_table(spark, data_dir, "fare_events"), read_table(spark, data_dir, "ride_events"))
 
 

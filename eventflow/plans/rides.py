@@ -267,6 +267,7 @@ def ride_quality(rides: DataFrame) -> DataFrame:
 
 
 def ride_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride deliveries counted per data quality problem."""
     return ride_quality(_rides(spark, data_dir))
 
 

@@ -37,6 +37,7 @@ def window_readings(readings: DataFrame, size: str = "10 seconds") -> DataFrame:
 
 
 def sensor_window_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All readings per sensor and 10-second window, ordered by arrival."""
     return window_readings(_readings(spark, data_dir))
 
 
@@ -139,6 +140,7 @@ def window_stats(readings: DataFrame, size: str = "10 seconds") -> DataFrame:
 
 
 def sensor_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per sensor and 10-second window with min, max and mean temperature."""
     return window_stats(_readings(spark, data_dir))
 
 
@@ -155,6 +157,7 @@ def fault_latch(readings: DataFrame) -> DataFrame:
 
 
 def sensor_fault_latch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading marked normal until its sensor first reads 100 or more (or NaN), abnormal after."""
     return fault_latch(_readings(spark, data_dir))
 
 
@@ -188,6 +191,7 @@ def fault_onsets(readings: DataFrame) -> DataFrame:
 
 
 def sensor_fault_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each sensor that trips, the reading that tripped it and the readings before it."""
     return fault_onsets(_readings(spark, data_dir))
 
 
@@ -212,6 +216,7 @@ def window_summary(ticks: DataFrame, size: str = "3 seconds") -> DataFrame:
 
 
 def tick_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks per code and 3-second window: count, first and last time."""
     return window_summary(_ticks(spark, data_dir))
 
 
@@ -224,4 +229,5 @@ def window_sorted_times(ticks: DataFrame, size: str = "3 seconds") -> DataFrame:
 
 
 def tick_window_sorted_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tick times per code and 3-second window, ascending."""
     return window_sorted_times(_ticks(spark, data_dir))

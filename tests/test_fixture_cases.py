@@ -284,3 +284,12 @@ def test_distance_from_a_point_and_record_export(spark, scratch_dir):
     assert lines == ["1,11,21,2026-03-02 10:00:00,CRD,2.5,0.0,10.0"]
     export.write_records(fares_df, f"{scratch_dir}/fares_csv", format="csv", partition_by=["payment_type"])
     assert spark.read.option("header", True).csv(f"{scratch_dir}/fares_csv").count() == 1
+
+
+def test_command_line_runner_writes_a_run(spark, small_dir, scratch_dir):
+    from eventflow.__main__ import jobs, main
+    from eventflow.sources import runs
+
+    assert "hourly_top_driver" in jobs() and len(jobs()) >= 70
+    assert main(["run", "hourly_top_driver", small_dir, f"{scratch_dir}/top"]) == 0
+    assert runs.read_current(spark, f"{scratch_dir}/top").count() == fares.hourly_top_driver(spark, small_dir).count()

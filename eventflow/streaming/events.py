@@ -240,3 +240,19 @@ def start_gap_sessions(
         ),
         out, checkpoint, trigger,
     )
+
+
+def unmatched_fares_stream(rides: DataFrame, fares: DataFrame, skip_every: int | None = 1000, delay: str = TAXI_DELAY) -> DataFrame:
+    """Fare rows, unchanged, for which no START of the same ride id and start time arrived within the wait."""
+    starts = R.select_ride_events(rides, starts=True, skip_every=skip_every).select(
+        F.col("ride_id").alias("r_id"), F.col("start_time").alias("r_start")
+    ).withWatermark("r_start", delay)
+    watermarked = fares.withWatermark("start_time", delay)
+    cond = (F.col("ride_id") == F.col("r_id")) & (F.col("start_time") == F.col("r_start"))
+    joined = watermarked.join(starts, cond, "leftOuter")
+    return joined.where(F.col("r_id").isNull()).select(*fares.columns)
+
+
+def start_unmatched_fares(rides: DataFrame, fares: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Fares that never found their ride, written to ``out`` once their wait has passed."""
+    return _sink(unmatched_fares_stream(rides, fares), out, checkpoint, trigger)

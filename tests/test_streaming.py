@@ -385,3 +385,26 @@ def test_compacted_change_log_reads_the_same(spark, scratch_dir):
     current = sorted(tuple(r) for r in runs.latest_rows(runs.read_changes(spark, root), ["k"]).collect())
     assert current == [(1, 2), (2, 1), (3, 1)]
     assert runs.read_changes(spark, root).count() == 3
+
+
+def test_unmatched_fare_stream_equals_batch(spark, small_dir, scratch_dir):
+    from eventflow.streaming import events
+
+    watched_r, watched_f = os.path.join(scratch_dir, "r"), os.path.join(scratch_dir, "f")
+    spark.read.parquet(os.path.join(small_dir, "ride_events.parquet")).coalesce(1).write.parquet(watched_r)
+    spark.read.parquet(os.path.join(small_dir, "fare_events.parquet")).coalesce(1).write.parquet(watched_f)
+    out, chk = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "chk")
+
+    def run():
+        events.start_unmatched_fares(_stream(spark, "ride_events", watched_r), _stream(spark, "fare_events", watched_f), out, chk, ONCE).awaitTermination()
+
+    run()
+    # A far-future ride and fare (ride 1) move both watermarks past every real fare's wait.
+    spark.createDataFrame([(1, True, FUTURE, dt.datetime(1970, 1, 1), -73.9, 40.7, -73.9, 40.7, 1, 0, 0, FUTURE)],
+                          SCHEMAS["ride_events"]).coalesce(1).write.parquet(watched_r, mode="append")
+    spark.createDataFrame([(1, 0, 0, FUTURE, "CRD", 0.0, 0.0, 0.0, FUTURE)],
+                          SCHEMAS["fare_events"]).coalesce(1).write.parquet(watched_f, mode="append")
+    run()
+    run()
+    got = spark.read.parquet(out).where(F.col("start_time") < F.lit(FUTURE))
+    assert_same_rows(got.toPandas(), matching.unmatched_fare_report(spark, small_dir).toPandas())

@@ -257,3 +257,21 @@ SELECT start_date, CAST(place AS INTEGER) AS place, cell, rides FROM (
     FROM ({LATEST_CLEAN_STARTS_SQL}) GROUP BY 1, 2))
 WHERE place <= 10
 """
+
+
+def od_cell_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides per pickup cell and drop-off cell per UTC day, by each ride's latest START inside the box.
+
+    An origin-destination matrix for the grid; one grouped count with partial
+    aggregation, bounded by days times occupied cell pairs.
+    """
+    starts = _cleansed_latest_starts(spark, data_dir)
+    return starts.groupBy(F.to_date("start_time").alias("ride_date"), "start_cell", "end_cell").agg(
+        F.count(F.lit(1)).alias("rides")
+    )
+
+
+OD_CELL_FLOWS_SQL = f"""
+SELECT CAST(start_time AS DATE) AS ride_date, start_cell, end_cell, count(*) AS rides
+FROM ({LATEST_CLEAN_STARTS_SQL}) GROUP BY 1, 2, 3
+"""

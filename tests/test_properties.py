@@ -78,3 +78,42 @@ def test_tick_reader_agrees_with_rules_on_random_lines(spark):
         if row is not None:
             want[i + 1] = (row[0], _cell(row[1]))
     assert got == want
+
+
+def test_ride_reader_agrees_with_rules_on_random_lines(spark):
+    # Random, made-up ride lines: right and wrong tags, times, coordinates and counts.
+    rnd = random.Random(13)
+    tags = ["START", "END", "start", "End", ""]
+    times = ["2026-03-02 10:00:00", "1970-01-01 00:00:00", "2026-03-02 25:00:00", "2026-03-02T10:00:00", ""]
+    coords = ["-73.99", "40.75", "", "NaN", " -74.0 ", "1e1", "abc", "-0.0"]
+    ints = ["1", "-2", "", "40000", " 3", "12345678901234567890", "7"]
+    lines = []
+    for _ in range(3000):
+        fields = [rnd.choice(ints), rnd.choice(tags), rnd.choice(times), rnd.choice(times)]
+        fields += [rnd.choice(coords) for _ in range(4)] + [rnd.choice(ints) for _ in range(3)]
+        if rnd.random() < 0.1:
+            fields = fields[: rnd.randint(0, 10)]
+        lines.append(",".join(fields) + "," * rnd.choice([0, 0, 0, 2]))
+    df = spark.createDataFrame([("r", i + 1, v) for i, v in enumerate(lines)], "file_name string, line_no long, value string")
+    got = {r.line_no: tuple(_cell(x) for x in r[2:]) for r in logs.ingest_rides(df).collect()}
+    want = {i + 1: tuple(_cell(x) for x in row) for i, row in enumerate(map(ref.ride_line, lines)) if row is not None}
+    assert got == want
+
+
+def test_car_reader_agrees_with_rules_on_random_lines(spark):
+    # Random, made-up telemetry lines with mixed separators, offsets and empty measurements.
+    rnd = random.Random(17)
+    seps = [",", ";", ", ", ";  ", ",\t"]
+    times = ["2026-03-03T00:16:02+0530", "2026-03-02T19:46:07+01:00", "2026-03-02T10:00:00-0500", "2026-03-02T10:00:00+1900",
+             "2026-03-02T10:00:00+05:60", "2026-03-02 10:00:00+0000", "2026-03-02T10:00:00"]
+    values = ["", "12.5", "0", "NaN", "x", "3e2", "-1"]
+    lines = []
+    for _ in range(2000):
+        n = rnd.choice([23, 23, 23, 22, 24])
+        fields = ["car" + str(rnd.randint(0, 3)), "e" + str(rnd.randint(0, 9))] + [rnd.choice(values) for _ in range(n - 3)]
+        fields.append(rnd.choice(times))
+        lines.append("".join(f + (rnd.choice(seps) if i < len(fields) - 1 else "") for i, f in enumerate(fields)))
+    df = spark.createDataFrame([("c", i + 1, v) for i, v in enumerate(lines)], "file_name string, line_no long, value string")
+    got = {r.line_no: tuple(_cell(x) for x in r[2:]) for r in logs.ingest_car_events(df).collect()}
+    want = {i + 1: tuple(_cell(x) for x in row) for i, row in enumerate(map(ref.car_line, lines)) if row is not None}
+    assert got == want

@@ -28,10 +28,9 @@ TAXI_DELAY = "60 seconds"
 
 
 def _sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, partition_by: list[str] | None = None):
-    writer = df.writeStream.format("parquet").outputMode("append").option("path", path).option("checkpointLocation", checkpoint)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+    from eventflow.streaming.jobs import file_sink
+
+    return file_sink(df, path, checkpoint, trigger, partition_by=partition_by)
 
 
 def long_ride_alerts_stream(rides: DataFrame, limit_hours: int = 2, delay: str = TAXI_DELAY) -> DataFrame:

@@ -32,7 +32,8 @@ from eventflow.sources.runs import latest_rows, read_changes, write_changes
 TAXI_DELAY = "60 seconds"
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, mode: str = "append", partition_by=None):
+def file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, mode: str = "append", partition_by=None):
+    """Exactly-once Parquet file sink with its checkpoint; 10-second micro-batches unless ``trigger`` says otherwise."""
     writer = df.writeStream.format("parquet").outputMode(mode).option("path", path).option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -58,15 +59,15 @@ def start_landing(
     good = logs.accepted(parsed, keys, columns)
     bad = logs.quarantined(parsed, keys)
     return [
-        _file_sink(good, out, os.path.join(checkpoint, "accepted"), trigger),
-        _file_sink(bad, quarantine, os.path.join(checkpoint, "quarantine"), trigger),
+        file_sink(good, out, os.path.join(checkpoint, "accepted"), trigger),
+        file_sink(bad, quarantine, os.path.join(checkpoint, "quarantine"), trigger),
     ]
 
 
 def start_cleansed_rides(rides: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Cleansed, grid-tagged ride events into Parquet partitioned by event date."""
     kept = R.cleansed_ride_cells(rides).withColumn("event_date", F.to_date(R.ride_event_time()))
-    return _file_sink(kept, out, checkpoint, trigger, partition_by=["event_date"])
+    return file_sink(kept, out, checkpoint, trigger, partition_by=["event_date"])
 
 
 def hourly_tips_stream(fares: DataFrame, delay: str = TAXI_DELAY) -> DataFrame:
@@ -86,7 +87,7 @@ def start_hourly_tips(fares: DataFrame, out: str, checkpoint: str, delay: str =
     ``start_hourly_tips_table`` where every late fare must count.
     """
     tips = hourly_tips_stream(fares, delay).select(F.col("w.end").alias("window_end"), "driver_id", "tips")
-    return _file_sink(tips, out, checkpoint, trigger)
+    return file_sink(tips, out, checkpoint, trigger)
 
 
 def start_hourly_top_driver(fares: DataFrame, out: str, checkpoint: str, delay: str = TAXI_DELAY, trigger: dict | None = None):
@@ -103,7 +104,7 @@ def start_hourly_top_driver(fares: DataFrame, out: str, checkpoint: str, delay:
         F.max(F.struct(F.col("tips"), (-F.col("driver_id")).alias("neg"))).alias("b")
     )
     out_df = best.select(F.col("hour.end").alias("window_end"), (-F.col("b.neg")).alias("driver_id"), F.col("b.tips").alias("tips"))
-    return _file_sink(out_df, out, checkpoint, trigger)
+    return file_sink(out_df, out, checkpoint, trigger)
 
 
 def start_update_table(aggregated: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
@@ -205,7 +206,7 @@ def start_top_driver_from_landing(
     bad = logs.quarantined(parsed, ["file_name", "line_no"])
     return [
         start_hourly_top_driver(fares, out, os.path.join(checkpoint, "top"), trigger=trigger),
-        _file_sink(bad, quarantine, os.path.join(checkpoint, "quarantine"), trigger),
+        file_sink(bad, quarantine, os.path.join(checkpoint, "quarantine"), trigger),
     ]
 
 

@@ -308,7 +308,11 @@ SELECT * FROM (
 
 def long_ride_alerts(spark: SparkSession, data_dir: str, limit_hours: int = 2) -> DataFrame:
     """Rides whose latest START has no END within ``limit_hours`` of it (inclusive), or no END at all."""
-    rides = _rides(spark, data_dir)
+    return alerts_for_long_rides(_rides(spark, data_dir), limit_hours)
+
+
+def alerts_for_long_rides(rides: DataFrame, limit_hours: int = 2) -> DataFrame:
+    """Latest STARTs with no END in [start, start + limit], flagged never_ended when the ride has no END."""
     starts = L.latest_starts(rides).select("ride_id", "start_time", "taxi_id", "driver_id")
     ends = rides.where(~F.col("is_start")).select(F.col("ride_id").alias("e_id"), F.col("end_time").alias("e_end"))
     in_time = (

@@ -9,7 +9,7 @@ from eventflow.functions.timecols import micros_bucket
 from eventflow.operators.ordered import next_in_order, running_max
 from eventflow.sources.tables import read_table
 
-BLOCK_MICROS = 3600 * 1_000_000
+BLOCK_MICROS = 60 * 1_000_000
 
 
 def versions_in_force(versions: DataFrame) -> DataFrame:

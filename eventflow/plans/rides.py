@@ -14,8 +14,9 @@ from eventflow.operators.ordered import position_in_order, running_max
 from eventflow.plans.fares import LATEST_RIDE_EVENTS_SQL, count_if, reason_rows, repeat_count
 from eventflow.sources.tables import read_table
 
-# Width of the arrival-time blocks that split one driver's or taxi's order.
-BLOCK_MICROS = 3600 * 1_000_000
+# Width of the time blocks that split one driver's or taxi's order: a minute keeps even a
+# key holding a tenth of a very large feed to about a gigabyte per block task.
+BLOCK_MICROS = 60 * 1_000_000
 
 
 def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,7 +377,7 @@ def approx_ride_minute_quantiles(spark: SparkSession, data_dir: str, accuracy: i
     )
 
 
-def ride_lateness_audit(spark: SparkSession, data_dir: str, delay_seconds: int = 60, block_seconds: int = 60) -> DataFrame:
+def ride_lateness_audit(spark: SparkSession, data_dir: str, delay_seconds: int = 60, block_seconds: int = 1) -> DataFrame:
     """Trace the feed's watermark per delivery in arrival order and flag late and dropped rows.
 
     watermark = greatest event time among earlier deliveries minus the delay;

@@ -19,7 +19,7 @@ from eventflow.sources.tables import read_table
 # Erraticness thresholds between driving styles.
 CALM_BELOW = 2.5
 BUSY_BELOW = 5.0
-BLOCK_MICROS = 3600 * 1_000_000
+BLOCK_MICROS = 60 * 1_000_000
 
 
 def stats_aggs() -> list[Column]:

@@ -94,7 +94,7 @@ FROM t LEFT JOIN m USING (bucket)
 """
 
 
-def prequential_travel_time(spark: SparkSession, data_dir: str, block_seconds: int = 3600) -> DataFrame:
+def prequential_travel_time(spark: SparkSession, data_dir: str, block_seconds: int = 60) -> DataFrame:
     """Predict each trip from earlier trips of its bucket only, in arrival order, then learn from it.
 
     Sums over strictly earlier trips are running sums along (arrived_at,

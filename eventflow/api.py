@@ -41,7 +41,7 @@ from eventflow.plans.ingest import top_driver_per_hour
 from eventflow.plans.rides import alerts_for_long_rides, ride_quality
 from eventflow.plans.fares import fare_quality
 from eventflow.plans.sensors import fault_latch, fault_onsets, window_readings, window_sorted_times, window_stats, window_summary
-from eventflow.plans.telemetry import gap_sessions, segment_stats_by_hour, stop_segments
+from eventflow.plans.telemetry import gap_sessions, segment_stats_by, segment_stats_by_hour, stop_segments
 from eventflow.plans.text import count_words, longest_by_initial, running_longest, tokens
 from eventflow.plans.travel import fit_model, predict
 from eventflow.sources.export import decode_ride_messages, encode_ride_messages, ride_records, write_records, write_ride_records
@@ -86,7 +86,7 @@ __all__ = [
     "longest_by_initial", "max_duration_by_driver", "merge_ride_state", "merge_version_history", "next_in_order",
     "pair_and_clear", "position_in_order", "predict", "previous_in_order", "reconcile", "ride_durations",
     "ride_event_counts", "ride_quality", "ride_records", "ride_state", "ride_state_view", "route_cells", "running_longest",
-    "running_max", "running_sum", "running_sums", "segment_stats_by_hour", "select_ride_events", "stop_segments",
+    "running_max", "running_sum", "running_sums", "segment_stats_by", "segment_stats_by_hour", "select_ride_events", "stop_segments",
     "tokens", "top_driver_per_hour", "top_k", "top_one", "trades_per_tier", "travel_trips", "unmatched_fares",
     "version_history", "waiting_records", "watermark_trace", "window_readings", "window_sorted_times", "window_stats",
     "window_summary", "with_cells", "with_direction", "with_distance", "with_distance_from", "with_event_time",

@@ -38,12 +38,15 @@ def style(erraticness: str = "erraticness") -> Column:
     return F.when(e < CALM_BELOW, F.lit("calm")).when(e < BUSY_BELOW, F.lit("busy")).otherwise(F.lit("crazy"))
 
 
+def segment_stats_by(events: DataFrame, keys: list) -> DataFrame:
+    """Segment statistics and driving style for each group of ``keys`` (names or Columns)."""
+    return events.groupBy(*keys).agg(*stats_aggs()).withColumn("style", style())
+
+
 def segment_stats_by_hour(events: DataFrame) -> DataFrame:
     """Statistics per car and UTC clock hour."""
-    agg = events.groupBy("car_id", F.date_trunc("hour", "ts").alias("hour_start")).agg(*stats_aggs())
-    return agg.withColumn("style", style()).select(
-        "car_id", "hour_start", "start_time", "length", "max_speed", "erraticness", "style"
-    )
+    agg = segment_stats_by(events, ["car_id", F.date_trunc("hour", "ts").alias("hour_start")])
+    return agg.select("car_id", "hour_start", "start_time", "length", "max_speed", "erraticness", "style")
 
 
 def gap_sessions(events: DataFrame, gap_seconds: int = 15) -> DataFrame:

@@ -167,8 +167,12 @@ def parse_sensor_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return _staged(lines, stages, reason, ["_f", "_g0", "_g1", "_g2"])
 
 
-def parse_tick_lines(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Tick lines: a code and epoch milliseconds split at runs of non-word characters."""
+# Tick fields are separated by any run of characters other than ASCII letters, digits and underscore.
+TICK_SEPARATOR = "[^A-Za-z0-9_]+"
+
+
+def parse_tick_lines(lines: DataFrame, value: str = "value", sep: str = TICK_SEPARATOR) -> DataFrame:
+    """Tick lines: a code and epoch milliseconds split at ``sep`` (runs of non-word characters by default)."""
     f = F.col("_f")
     millis = F.col("_millis")
     in_range = millis <= F.lit(MAX_EPOCH_MILLIS)
@@ -180,7 +184,7 @@ def parse_tick_lines(lines: DataFrame, value: str = "value") -> DataFrame:
         (in_range, "time_out_of_range"),
     )
     stages = [
-        {"_f": P.fields(F.col(value), "[^A-Za-z0-9_]+")},
+        {"_f": P.fields(F.col(value), sep)},
         {"_millis": F.when(P.field(f, 1).rlike("^[0-9]+$"), P.field(f, 1).try_cast("bigint"))},
         typed,
     ]
@@ -240,5 +244,5 @@ def ingest_sensor_readings(lines: DataFrame, on_error: str = "quarantine") -> Da
     return _ingest(parse_sensor_lines(lines), ["seq"], SENSOR_COLUMNS, on_error)
 
 
-def ingest_ticks(lines: DataFrame, on_error: str = "quarantine") -> DataFrame:
-    return _ingest(parse_tick_lines(lines), ["seq"], TICK_COLUMNS, on_error)
+def ingest_ticks(lines: DataFrame, on_error: str = "quarantine", sep: str = TICK_SEPARATOR) -> DataFrame:
+    return _ingest(parse_tick_lines(lines, sep=sep), ["seq"], TICK_COLUMNS, on_error)

@@ -293,3 +293,18 @@ def test_command_line_runner_writes_a_run(spark, small_dir, scratch_dir):
     assert "hourly_top_driver" in jobs() and len(jobs()) >= 70
     assert main(["run", "hourly_top_driver", small_dir, f"{scratch_dir}/top"]) == 0
     assert runs.read_current(spark, f"{scratch_dir}/top").count() == fares.hourly_top_driver(spark, small_dir).count()
+
+
+def test_tick_separator_and_segment_keys(spark):
+    from eventflow.plans import telemetry
+    from eventflow.sources import logs
+
+    lines = spark.createDataFrame([(1, "a,1000"), (2, "b 2000"), (3, "c;3000")], "seq long, value string")
+    assert logs.ingest_ticks(lines).count() == 3
+    assert [r.code for r in logs.ingest_ticks(lines, sep=",").collect()] == ["a"]
+    events = spark.createDataFrame(
+        [("c", at(0), 10.0, 0.0), ("c", at(1), 20.0, 10.0), ("d", at(0), 5.0, 7.0)],
+        "car_id string, ts timestamp, speed float, throttle float",
+    )
+    per_car = {r.car_id: (r.length, r.max_speed, r.style) for r in telemetry.segment_stats_by(events, ["car_id"]).collect()}
+    assert per_car == {"c": (2, 20, "crazy"), "d": (1, 5, "calm")}

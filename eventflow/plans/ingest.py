@@ -9,7 +9,7 @@ from eventflow.operators import aggregates as A
 from eventflow.operators import rides as R
 from eventflow.sources import export, logs
 from eventflow.sources.tables import read_table
-from eventflow.plans.telemetry import INGEST_CAR_LOG_SQL  # the car log reader as SQL, beside its job
+from eventflow.plans import telemetry
 
 
 def ingest_ride_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,10 @@ def ingest_car_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.ingest_car_events(read_table(spark, data_dir, "car_lines"))
 
 
+# The car log reader as DuckDB SQL; the segment jobs build on the same statement.
+INGEST_CAR_LOG_SQL = telemetry.INGEST_CAR_LOG_SQL
+
+
 def ingest_sensor_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed temperature readings from the sensor socket lines."""
     return logs.ingest_sensor_readings(read_table(spark, data_dir, "sensor_lines"))

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm.near_duplicates import linked_documents
+from eventflow.llm.packing import pack_documents
 from eventflow.llm.substrings import drop_repeated_passages
+from eventflow.llm.subwords import read_vocabulary
 from eventflow.sources.tables import read_table
 
+def vocabulary_path() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 BLANK_RUN = "[ \\t\\n\\x0B\\f\\r]+"
 
 
@@ -23,3 +32,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles, and the one of each that stays."""
     linked = linked_documents(read_table(spark, data_dir, "documents"), size=3, similarity=0.85)
     return linked.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document with its place in a training sequence of 2048 tokens."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), read_vocabulary(vocabulary_path()))
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventflow.llm.near_duplicates import linked_documents
 from eventflow.llm.packing import pack_documents
+from eventflow.llm.quality_rules import judge_quality
 from eventflow.llm.substrings import drop_repeated_passages
 from eventflow.llm.subwords import read_vocabulary
 from eventflow.sources.tables import read_table
@@ -38,3 +39,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document with its place in a training sequence of 2048 tokens."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), read_vocabulary(vocabulary_path()))
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts behind the quality rules for every document, and whether it stays."""
+    judged = judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "quality.*")
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        base_failed.alias("base_failed"), (F.col("kept") & ~base_failed).alias("kept"), "failed",
+    )

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.llm.languages import fit_languages, label_languages
 from eventflow.llm.near_duplicates import linked_documents
 from eventflow.llm.packing import pack_documents
 from eventflow.llm.quality_rules import judge_quality
@@ -49,3 +50,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (F.col("kept") & ~base_failed).alias("kept"), "failed",
     )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of every document, learned from two thirds of the labelled ones."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = fit_languages(documents.where(~held_out).select("text", "lang"))
+    labelled = label_languages(documents.select("doc_id", "text"), model)
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.llm.grades import fit_grades, predict_grades
 from eventflow.llm.languages import fit_languages, label_languages
 from eventflow.llm.near_duplicates import linked_documents
 from eventflow.llm.packing import pack_documents
@@ -59,3 +60,12 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_languages(documents.where(~held_out).select("text", "lang"))
     labelled = label_languages(documents.select("doc_id", "text"), model)
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of every document (0 toxic, 1 poor, 2 good) and whether it is more likely good than not."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    grade = F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality") + 1)
+    rated = documents.join(read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade")), "doc_id")
+    graded = predict_grades(documents, fit_grades(rated), wanted=2)
+    return graded.select("doc_id", "expected_grade", "tail_probability", (F.col("tail_probability") >= 0.5).alias("kept"))

@@ -65,11 +65,13 @@ def text_blocks(batches, column: str = "text", limit: int = 4 << 20, rows: int =
             first = last
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Words:
-    """Every word of a string column; ``lower`` folds A-Z before hashing."""
+def split_words(column: pa.Array, lower: bool = False, letters: bool = False) -> Words:
+    """Every word of a string column; ``lower`` folds A-Z before hashing, ``letters`` also splits at other ASCII characters."""
     data, bounds = text_bytes(column)
     blank = np.zeros(256, bool)
     blank[list(BLANKS)] = True
+    if letters:
+        blank[[c for c in range(128) if not chr(c).isalnum()]] = True
     inside = ~blank[data]
     opens = np.zeros(len(data) + 1, bool)
     opens[bounds] = True

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.llm.contamination import find_test_items
 from eventflow.llm.grades import fit_grades, predict_grades
 from eventflow.llm.languages import fit_languages, label_languages
 from eventflow.llm.near_duplicates import linked_documents
@@ -69,3 +70,18 @@ def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = documents.join(read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade")), "doc_id")
     graded = predict_grades(documents, fit_grades(rated), wanted=2)
     return graded.select("doc_id", "expected_grade", "tail_probability", (F.col("tail_probability") >= 0.5).alias("kept"))
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark texts as questions and answers: the last sentence is the answer."""
+    text, last = F.trim(F.regexp_replace("text", BLANK_RUN, " ")), "[^.!?]*[.!?]*$"
+    return read_table(spark, data_dir, "benchmark").select(
+        "item_id", F.regexp_replace(text, last, "").alias("question"), F.regexp_extract(text, last, 0).alias("answer")
+    )
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and how much of it is there."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_test_items(documents, benchmark_items(spark, data_dir))
+    return found.select("doc_id", F.explode("matches").alias("m")).select("doc_id", "m.*")

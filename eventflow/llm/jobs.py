@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from eventflow.llm.contamination import find_test_items
 from eventflow.llm.grades import fit_grades, predict_grades
 from eventflow.llm.languages import fit_languages, label_languages
+from eventflow.llm.license_texts import LICENSE_TEXTS
+from eventflow.llm.licenses import find_licenses
 from eventflow.llm.near_duplicates import linked_documents
 from eventflow.llm.packing import pack_documents
 from eventflow.llm.quality_rules import judge_quality
@@ -85,3 +87,8 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = find_test_items(documents, benchmark_items(spark, data_dir))
     return found.select("doc_id", F.explode("matches").alias("m")).select("doc_id", "m.*")
+
+
+def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states."""
+    return find_licenses(read_table(spark, data_dir, "documents"), LICENSE_TEXTS)

@@ -66,12 +66,15 @@ def text_blocks(batches, column: str = "text", limit: int = 4 << 20, rows: int =
 
 
 def split_words(column: pa.Array, lower: bool = False, letters: bool = False) -> Words:
-    """Every word of a string column; ``lower`` folds A-Z before hashing, ``letters`` also splits at other ASCII characters."""
+    """Every word of a string column; ``lower`` folds A-Z before hashing, ``letters`` also splits at ASCII punctuation and folds À-Þ."""
     data, bounds = text_bytes(column)
     blank = np.zeros(256, bool)
     blank[list(BLANKS)] = True
     if letters:
         blank[[c for c in range(128) if not chr(c).isalnum()]] = True
+        capital = (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97) & (data[:-1] == 0xC3)
+        data = data.copy()
+        data[1:][capital] += 32
     inside = ~blank[data]
     opens = np.zeros(len(data) + 1, bool)
     opens[bounds] = True

@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventflow.llm.exchange import GROUP_BYTES, SENT, answer, answers_of, deal_groups, find, send
 from eventflow.llm.words import Words, split_words, window_hashes
 
-RESULT = "doc_id long, n_words long, n_removed long, kept_text string"
+ADDED = "n_words long, n_removed long, kept_text string"
 
 
 def window_levels(length: int, shortest: int) -> list[int]:
@@ -85,12 +86,12 @@ def cut_words(text: str, starts: np.ndarray, gone: np.ndarray) -> str:
     return raw[bounds[0] :][np.repeat(~gone, np.diff(bounds))].tobytes().decode()
 
 
-def drop_repeated_passages(documents: DataFrame, length: int = 13, shortest: int = 7, group_bytes: int = GROUP_BYTES) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, length: int = 13, shortest: int = 7, group_bytes: int = GROUP_BYTES, keep_columns: bool = False) -> DataFrame:
     """Remove each word covered by a window of ``length`` words that an earlier document also has.
 
     Earlier means a smaller ``doc_id``; windows are judged on the input texts and never span two
-    documents. Returns doc_id, n_words, n_removed and kept_text: the text without the removed words
-    and the blanks after them, unchanged where nothing goes.
+    documents. Returns doc_id (or all columns of the documents), n_words, n_removed and kept_text: the
+    text without the removed words and the blanks after them, unchanged where nothing goes.
 
     Level-wise doubling: windows are first compared at a short length. Only those that repeat in
     several documents are extended to twice that length, and so on up to ``length``; where none
@@ -98,8 +99,11 @@ def drop_repeated_passages(documents: DataFrame, length: int = 13, shortest: int
     without a doc_id come back whole. Rows that share a doc_id don't remove words from each other.
     """
     levels = window_levels(length, shortest)
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
+    rows = documents.withColumn("doc_id", F.col("doc_id").cast("long")).drop("n_words", "n_removed", "kept_text", "group_no")
+    rows = rows if keep_columns else rows.select("doc_id", "text")
     dealt, buckets = deal_groups(rows, group_bytes)
+    result = StructType((rows.schema if keep_columns else rows.select("doc_id").schema).fields + StructType.fromDDL(ADDED).fields)
+    own_columns = result.names[:-3]
 
     def send_level(level: int, texts: pa.Table, repeated: pa.Table | None = None) -> pa.Table:
         if not texts.num_rows:
@@ -131,17 +135,16 @@ def drop_repeated_passages(documents: DataFrame, length: int = 13, shortest: int
         for i in np.flatnonzero(lost):
             own_words = slice(bounds[i], bounds[i + 1])
             kept[i] = cut_words(kept[i], words.starts[own_words] - offsets[i], gone[own_words])
-        return pa.table({
-            "doc_id": texts["doc_id"], "n_words": pa.array(words.counts, pa.int64()), "n_removed": pa.array(lost, pa.int64()),
-            "kept_text": pa.array([t or "" for t in kept], pa.string()),
+        return pa.table({name: texts[name] for name in own_columns} | {
+            "n_words": pa.array(words.counts, pa.int64()), "n_removed": pa.array(lost, pa.int64()), "kept_text": pa.array([t or "" for t in kept], pa.string()),
         })
 
     def at_level(level: int):
         return lambda texts, repeated: send_level(level, texts, repeated)
 
-    texts = dealt.groupBy("group_no")
+    texts = dealt.groupBy("group_no")  # one shuffle of the texts serves every level
     replies = answer(texts.applyInArrow(lambda t: send_level(0, t), SENT), in_several if len(levels) > 1 else in_earlier)
     for level in range(1, len(levels)):
         sent = texts.cogroup(replies.groupBy("group_no")).applyInArrow(at_level(level), SENT)
         replies = answer(sent, in_several if level < len(levels) - 1 else in_earlier)
-    return texts.cogroup(replies.groupBy("group_no")).applyInArrow(finish, RESULT)
+    return texts.cogroup(replies.groupBy("group_no")).applyInArrow(finish, result)

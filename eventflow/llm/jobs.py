@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.llm.attention import fit_language_model, score_texts
 from eventflow.llm.contamination import find_test_items
 from eventflow.llm.grades import fit_grades, predict_grades
 from eventflow.llm.languages import fit_languages, label_languages
@@ -17,6 +18,7 @@ from eventflow.llm.packing import pack_documents
 from eventflow.llm.quality_rules import judge_quality
 from eventflow.llm.substrings import drop_repeated_passages
 from eventflow.llm.subwords import read_vocabulary
+from eventflow.llm.word_counts import score_by_counts
 from eventflow.sources.tables import read_table
 
 def vocabulary_path() -> str:
@@ -92,3 +94,16 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states."""
     return find_licenses(read_table(spark, data_dir, "documents"), LICENSE_TEXTS)
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under word counts and under an attention model, both learned from nine tenths."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", (~held_out).alias("training"))
+    vocabulary = read_vocabulary(vocabulary_path())
+    model = fit_language_model(documents.where("training"), vocabulary)
+    scored = score_texts(score_by_counts(documents, "training"), vocabulary, model)
+    return scored.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        F.col("count_score").alias("base_score"), F.col("lm_score").alias("score"), "lm_tokens",
+    )

@@ -14,27 +14,34 @@ from pyspark.sql import functions as F
 PAD = r"[\x00-\x20]"
 PAD_CHARS = "".join(chr(c) for c in range(0x21))
 # An integer: optional minus sign and digits, nothing else.
-INTEGER = r"^-?[0-9]+$"
+INTEGER = r"^-?[0-9]+\z"
 # A decimal float with optional exponent, or NaN / Infinity, padding allowed.
 FLOAT = (
-    r"^" + PAD + r"*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)" + PAD + r"*$"
+    r"^" + PAD + r"*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)" + PAD + r"*\z"
 )
 # Wall-clock time of the logs, read as UTC.
-CLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+CLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def fields(value: Column, sep_regex: str, sep_char: str | None = None) -> Column:
-    """Split a line, dropping trailing empty fields first (a line of separators gives []).
+    """Split a line and drop trailing empty fields (a line of separators gives []).
 
-    With a single-character separator, ``sep_char`` strips trailing
-    separators with a plain trim instead of a regular expression.
+    With a single-character separator, ``sep_char`` strips trailing separators with a plain trim.
+    Otherwise the line is split first and empty fields are cut off the array, which takes time in
+    proportion to the line whatever runs of separators it holds.
     """
     if sep_char is not None:
         stripped = F.rtrim(value, F.lit(sep_char))
-    else:
-        stripped = F.regexp_replace(value, "(" + sep_regex + ")+$", "")
-    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, sep_regex))
+        return F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, sep_regex))
+    parts = F.split(value, sep_regex)
+
+    def without_empty_end(a: Column) -> Column:
+        last = F.array_max(F.transform(a, lambda x, i: F.when(x != "", i + 1).otherwise(0)))
+        return F.slice(a, 1, last)
+
+    trimmed = F.get(F.transform(F.array(parts), without_empty_end), F.lit(0))
+    return F.when(F.element_at(parts, -1) != "", parts).otherwise(trimmed)
 
 
 def field(arr: Column, i: int) -> Column:

@@ -2,9 +2,10 @@
 
 A streaming job reads each feed in arrival order in micro-batches of a fixed
 trigger interval (arrival time). Spark moves the watermark at the end of a
-micro-batch to the greatest event time seen so far minus the allowed delay,
-and the next batches use it: an hourly window whose end is at or behind the
-watermark has been finalised, so rows for it are dropped. This job replays
+micro-batch to the greatest event time seen so far minus the allowed delay.
+A batch finalises windows by that watermark, but tests its own rows for lateness
+by the one of the batch before: rows of an hourly window whose end is at or behind
+it are dropped. This job replays
 that rule over the whole feed to list exactly those rows, so the loss can be
 measured before choosing a delay.
 
@@ -32,7 +33,7 @@ def dropped_by_watermark(
     """
     rows = events.withColumn("_batch", micros_bucket("arrived_at", trigger_seconds * 1_000_000))
     per_batch = rows.groupBy("_batch").agg(F.max(ts).alias("_m"))
-    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -2)
     marks = per_batch.select(
         "_batch",
         F.greatest(
@@ -68,7 +69,7 @@ def _dropped_sql(rows: str, feed: str) -> str:
 SELECT '{feed}' AS feed, ride_id, is_start, ts, arrived_at, make_timestamptz(b * 10000000) AS batch_start, wm AS watermark,
        window_end
 FROM (SELECT *, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end, epoch_us(arrived_at) // 10000000 AS b FROM ({rows})) r
-JOIN (SELECT b, greatest(coalesce(max(m) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+JOIN (SELECT b, greatest(coalesce(max(m) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
                                   - INTERVAL 60 SECOND, TIMESTAMPTZ '1970-01-01 00:00:00+00'),
                          TIMESTAMPTZ '1970-01-01 00:00:00+00') AS wm
       FROM (SELECT epoch_us(arrived_at) // 10000000 AS b, max(ts) AS m FROM ({rows}) GROUP BY 1)) w USING (b)

@@ -114,7 +114,7 @@ CAR_FIELD_POSITIONS = {
     "engine_load": 19, "longitude": 20, "latitude": 21, "ts": 22,
 }
 # Local time with a numeric offset, +HHMM or +HH:MM.
-CAR_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:?[0-9]{2}$"
+CAR_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:?[0-9]{2}\z"
 CAR_MEASURES = ["longitude", "latitude", "consumption", "speed", "throttle", "engine_load"]
 
 
@@ -123,7 +123,7 @@ def parse_car_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     pos = CAR_FIELD_POSITIONS
     f = F.col("_f")
     raw_ts = F.col("_raw_ts")
-    iso = F.regexp_replace(raw_ts, r"([+-][0-9]{2})([0-9]{2})$", "$1:$2")
+    iso = F.regexp_replace(raw_ts, r"([+-][0-9]{2})([0-9]{2})\z", "$1:$2")
     typed = {
         "id": P.field(f, pos["id"]),
         "car_id": P.field(f, pos["car_id"]),
@@ -185,7 +185,7 @@ def parse_tick_lines(lines: DataFrame, value: str = "value", sep: str = TICK_SEP
     )
     stages = [
         {"_f": P.fields(F.col(value), sep)},
-        {"_millis": F.when(P.field(f, 1).rlike("^[0-9]+$"), P.field(f, 1).try_cast("bigint"))},
+        {"_millis": F.when(P.field(f, 1).rlike(r"^[0-9]+\z"), P.field(f, 1).try_cast("bigint"))},
         typed,
     ]
     return _staged(lines, stages, reason, ["_f", "_millis"])

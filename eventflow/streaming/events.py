@@ -38,11 +38,11 @@ def long_ride_alerts_stream(rides: DataFrame, limit_hours: int = 2, delay: str =
 
     A time-bounded left outer join of the START and END branches of one ride
     stream: a START's row comes out, with no END, when the watermark passes
-    its start plus the limit.
+    its start plus the limit. A START sent again within the delay alerts once.
     """
     starts = R.select_ride_events(rides, starts=True).select(
         "ride_id", "start_time", "taxi_id", "driver_id"
-    ).withWatermark("start_time", delay)
+    ).withWatermark("start_time", delay).dropDuplicatesWithinWatermark(["ride_id"])
     ends = R.select_ride_events(rides, starts=False).select(
         F.col("ride_id").alias("end_ride_id"), F.col("end_time").alias("end_at")
     ).withWatermark("end_at", delay)
@@ -55,8 +55,11 @@ def long_ride_alerts_stream(rides: DataFrame, limit_hours: int = 2, delay: str =
     return joined.where(F.col("end_ride_id").isNull()).select("ride_id", "start_time", "taxi_id", "driver_id")
 
 
-def start_long_ride_alerts(rides: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    return _sink(long_ride_alerts_stream(rides), out, checkpoint, trigger)
+def start_long_ride_alerts(
+    rides: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, delay: str = TAXI_DELAY
+) -> StreamingQuery:
+    """Alerts into a folder; ``delay`` is how late an event may arrive and still count."""
+    return _sink(long_ride_alerts_stream(rides, delay=delay), out, checkpoint, trigger)
 
 
 def reconcile_stream(rides: DataFrame, fares: DataFrame, skip_every: int | None = 1000, delay: str = TAXI_DELAY) -> DataFrame:
@@ -87,9 +90,14 @@ def reconcile_stream(rides: DataFrame, fares: DataFrame, skip_every: int | None
     )
 
 
-def start_reconcile(rides: DataFrame, fares: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Reconciliation into one folder per status: matched, unmatched_ride and unmatched_fare."""
-    return _sink(reconcile_stream(rides, fares), out, checkpoint, trigger, partition_by=["status"])
+def start_reconcile(
+    rides: DataFrame, fares: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, delay: str = TAXI_DELAY
+) -> StreamingQuery:
+    """Reconciliation into one folder per status: matched, unmatched_ride and unmatched_fare.
+
+    ``delay`` is how late a record may arrive and still appear; set it to the feeds' worst lateness.
+    """
+    return _sink(reconcile_stream(rides, fares, delay=delay), out, checkpoint, trigger, partition_by=["status"])
 
 
 LATCH_OUT = "seq bigint, id int, temperature double, ts timestamp, status string, onset boolean"
@@ -252,6 +260,8 @@ def unmatched_fares_stream(rides: DataFrame, fares: DataFrame, skip_every: int |
     return joined.where(F.col("r_id").isNull()).select(*fares.columns)
 
 
-def start_unmatched_fares(rides: DataFrame, fares: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Fares that never found their ride, written to ``out`` once their wait has passed."""
-    return _sink(unmatched_fares_stream(rides, fares), out, checkpoint, trigger)
+def start_unmatched_fares(
+    rides: DataFrame, fares: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, delay: str = TAXI_DELAY
+) -> StreamingQuery:
+    """Fares that never found their ride, written to ``out`` once their wait, ``delay``, has passed."""
+    return _sink(unmatched_fares_stream(rides, fares, delay=delay), out, checkpoint, trigger)

@@ -198,14 +198,17 @@ def hourly_tips_updates(fares: DataFrame, delay: str = TAXI_DELAY) -> DataFrame:
 
 
 def start_top_driver_from_landing(
-    fare_lines: DataFrame, out: str, quarantine: str, checkpoint: str, trigger: dict | None = None
+    fare_lines: DataFrame, out: str, quarantine: str, checkpoint: str, trigger: dict | None = None, delay: str = TAXI_DELAY
 ) -> list[StreamingQuery]:
-    """Raw fare lines to the top-tipped driver per finished hour, with a quarantine of bad lines."""
+    """Raw fare lines to the top-tipped driver per finished hour, with a quarantine of bad lines.
+
+    ``delay`` is how late a fare may arrive and still count in its hour.
+    """
     parsed = logs.parse_fare_lines(fare_lines)
     fares = logs.accepted(parsed, ["file_name", "line_no"], logs.FARE_COLUMNS)
     bad = logs.quarantined(parsed, ["file_name", "line_no"])
     return [
-        start_hourly_top_driver(fares, out, os.path.join(checkpoint, "top"), trigger=trigger),
+        start_hourly_top_driver(fares, out, os.path.join(checkpoint, "top"), delay=delay, trigger=trigger),
         file_sink(bad, quarantine, os.path.join(checkpoint, "quarantine"), trigger),
     ]
 

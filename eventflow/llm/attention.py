@@ -14,7 +14,7 @@ from eventflow.llm.subwords import encoder
 from eventflow.llm.words import split_words, text_blocks
 
 #: Window of the model, tokens scored in each window after a text's first, width of its states.
-WINDOW, STRIDE, WIDTH, HIDDEN = 48, 32, 16, 32
+WINDOW, STRIDE, WIDTH, HIDDEN = 32, 24, 16, 32
 INPUTS, SINGLE, SHARED = 1024, 96, 32
 
 
@@ -71,36 +71,38 @@ def encode_texts(texts: pa.Array, vocabulary: bytes) -> Tokens:
     return Tokens(out, per_text)
 
 
-def place_ids(counts: np.ndarray) -> Subwords:
-    """Deal ids to classes and input numbers by how often they occur."""
-    order, size = np.argsort(-counts, kind="stable"), len(counts)
-    classes, inputs = np.empty(size, np.int64), np.empty(size, np.int64)
-    classes[order] = np.where(np.arange(size) < SINGLE, np.arange(size), SINGLE + np.arange(size) % SHARED)
-    inputs[order] = np.minimum(np.arange(size), INPUTS - 2)
-    return Subwords(classes, inputs, np.log(counts / np.bincount(classes, weights=counts)[classes]))
+def count_subwords(documents: DataFrame, vocabulary: bytes, share: float = 0.02) -> tuple[Subwords, np.ndarray]:
+    """Count every id of every text, and which class follows which input, as log probabilities.
 
-
-def count_subwords(documents: DataFrame, vocabulary: bytes) -> tuple[Subwords, np.ndarray]:
-    """Count every id of every text, then which class follows which input, as log probabilities.
-
-    Both results have a bounded size: an entry for each id, and one for each input and class.
+    A share of the texts tells the frequent ids, which get classes and inputs of their own; the counts
+    themselves cover all texts. Both results have a bounded size: an entry for each id, and one for
+    each input and class.
     """
-    def counted(keys_of, size: int) -> np.ndarray:
+    size, classes = len(vocabulary.splitlines()) + 1, SINGLE + SHARED
+
+    def counted(texts: DataFrame, keys_of) -> np.ndarray:
         def count(batches):
             for block in text_blocks(batches):
                 keys, n = np.unique(keys_of(encode_texts(block["text"], vocabulary)), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
 
-        rows = documents.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
-        counts = np.zeros(size)
+        rows = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
+        counts = np.zeros(size + INPUTS * classes)
         counts[rows["key"]] = rows["n"]
         return counts
 
-    subwords = place_ids(counted(lambda tokens: tokens.ids, len(vocabulary.splitlines()) + 1) + 0.1)
-    classes = SINGLE + SHARED
-    pairs = counted(lambda tokens: previous(tokens, subwords) * classes + subwords.classes[tokens.ids], INPUTS * classes).reshape(INPUTS, classes)
+    some = documents.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 20)) < round(share * (1 << 20)))
+    order, rank = np.argsort(-counted(some, lambda tokens: tokens.ids)[:size], kind="stable"), np.arange(size)
+    class_of, input_of = np.empty(size, np.int64), np.empty(size, np.int64)
+    class_of[order] = np.where(rank < SINGLE, rank, SINGLE + rank % SHARED)
+    input_of[order] = np.minimum(rank, INPUTS - 2)
+    layout = Subwords(class_of, input_of, np.zeros(size))
+
+    counts = counted(documents, lambda tokens: np.r_[tokens.ids, size + previous(tokens, layout) * classes + class_of[tokens.ids]])
+    ids, pairs = counts[:size] + 0.1, counts[size:].reshape(INPUTS, classes)
     overall = (pairs.sum(axis=0) + 1) / (pairs.sum() + classes)
-    return subwords, np.log((pairs + 20 * overall) / (pairs.sum(axis=1, keepdims=True) + 20)).astype(np.float32)
+    follows = np.log((pairs + 20 * overall) / (pairs.sum(axis=1, keepdims=True) + 20)).astype(np.float32)
+    return layout._replace(log_share=np.log(ids / np.bincount(class_of, weights=ids)[class_of])), follows
 
 
 def previous(tokens: Tokens, subwords: Subwords) -> np.ndarray:
@@ -120,16 +122,32 @@ def first_weights(classes: int, seed: int = 0) -> dict[str, np.ndarray]:
     return {k: (random.normal(size=s) * scale.get(k, s[0] ** -0.5)).astype(np.float32) for k, s in shapes.items()}
 
 
-def forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Log probabilities of the next class at each place of each window; a place sees only itself and earlier ones."""
+def states(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What the model knows at each place of each window; a place sees only itself and earlier ones."""
     n = inputs.shape[1]
     x = w["embed"][inputs] + w["place"][:n]
     q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-    a = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5) + np.triu(np.full((n, n), -1e9, np.float32), 1)
-    a = np.exp(a - a.max(axis=2, keepdims=True))
-    a /= a.sum(axis=2, keepdims=True)
-    c = a @ v
-    h = np.tanh(x @ w["own"] + c @ w["seen"] + w["bias"])
+    a = (q * np.float32(WIDTH**-0.5)) @ k.transpose(0, 2, 1)
+    np.exp(np.minimum(a, 60, out=a), out=a)
+    a *= np.tri(n, dtype=np.float32)
+    total = a.sum(axis=2, keepdims=True) + np.float32(1e-30)
+    c = a @ v / total
+    return x, q, k, v, a, total, c, np.tanh(x @ w["own"] + c @ w["seen"] + w["bias"])
+
+
+def log_chances(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Log probability of the class that follows each used place."""
+    h, before, after = states(w, inputs)[-1][used], inputs[used], classes[used]
+    z = w["pairs"][before]
+    z += h @ w["out"]
+    wanted = z[np.arange(len(z)), after]
+    return wanted - np.log(np.exp(np.minimum(z, 60, out=z), out=z).sum(axis=1))
+
+
+def forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Log probabilities of the next class at each place, and the states behind them."""
+    x, q, k, v, a, total, c, h = states(w, inputs)
+    a = a / total
     z = h @ w["out"] + w["pairs"][inputs]
     z -= z.max(axis=2, keepdims=True)
     z -= np.log(np.exp(z).sum(axis=2, keepdims=True))
@@ -231,11 +249,12 @@ def score_texts(documents: DataFrame, vocabulary: bytes, model: tuple[Subwords,
     def score(texts: pa.Array) -> list[pa.Array]:
         tokens = encode_texts(texts, vocabulary)
         inputs, at, used, text = windows(tokens, subwords)
+        classes = subwords.classes[tokens.ids]
         total = np.bincount(np.repeat(np.arange(len(texts)), tokens.counts), weights=subwords.log_share[tokens.ids], minlength=len(texts))
         for low in range(0, len(inputs), batch):
             part = slice(low, low + batch)
-            chance = np.take_along_axis(forward(weights, inputs[part])[0], subwords.classes[tokens.ids[at[part]]][..., None], 2)[..., 0]
-            total += np.bincount(text[part], weights=(chance * used[part]).sum(axis=1), minlength=len(texts))
+            chances = log_chances(weights, inputs[part], classes[at[part]], used[part])
+            total += np.bincount(np.repeat(text[part], used[part].sum(axis=1)), weights=chances, minlength=len(texts))
         return [pa.array(total / np.log(10)), pa.array(tokens.counts)]
 
     return add_text_columns(documents, "lm_score double, lm_tokens long", score)

@@ -10,9 +10,9 @@ from eventflow.llm.contamination import find_test_items
 from eventflow.llm.languages import UNKNOWN, fit_languages, label_languages
 from eventflow.llm.near_duplicates import linked_documents
 from eventflow.llm.packing import pack_documents
+from eventflow.llm.shared import new_folder
 from eventflow.llm.substrings import drop_repeated_passages
 from eventflow.llm.subwords import read_vocabulary
-from eventflow.session import new_checkpoint_location
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents table; each result is written to the shared folder and read again."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    folder = new_checkpoint_location(spark, "corpus")
+    folder = new_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventflow.llm.shared import shared_folder
+
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """For each node of links (a, b) that has a smaller one in reach: node, and that smallest node as ``root``.
@@ -16,6 +18,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     def digest(rows: DataFrame):
         return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
+    shared_folder(links.sparkSession)
     # Rows are kept as (a, b) with a > b.
     rows = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
     seen = digest(rows)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.llm.components import smallest_reachable
+from eventflow.llm.shared import shared_folder
 from eventflow.llm.words import mix, split_words, text_blocks, window_hashes
 
 #: Bands of a signature, and permutations in a band; each permutation gives a minimum and a maximum.
@@ -76,6 +77,7 @@ def linked_documents(documents: DataFrame, size: int = 5, similarity: float = 0.
     A-Z are folded. Null texts and texts without words have no shingles and link with nothing. Rows
     without a doc_id are left out; rows that repeat a doc_id count as one document with all their shingles' links.
     """
+    shared_folder(documents.sparkSession)
     rows = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

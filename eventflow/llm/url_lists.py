@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventflow.llm.shared import shared_folder
+
 
 def host_of(url: str) -> Column:
     """The lower-case host of a URL, null where there is none."""
@@ -58,6 +60,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     active = named.join(listed_intervals(changes, named.select("domain", "day").distinct()), ["domain", "day"])
     by_host = active.groupBy(F.col("host").alias("on_host"), F.col("day").alias("on_day")).agg(F.flatten(F.collect_list("intervals")).alias("intervals"))
     # Written first, so that the join deals out both sides and can split a host with very many captures.
+    shared_folder(captures.sparkSession)
     by_host = by_host.checkpoint()
     held = F.filter("intervals", lambda x: (x["start"] <= F.col("fetched_at")) & (x["end"].isNull() | (x["end"] > F.col("fetched_at"))))
     names = F.sort_array(F.array_distinct(F.coalesce(held["list_name"], F.array().cast("array<string>"))))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +31,27 @@ def shingles(words: Column, size: int) -> Column:
     )
 
 
-def window_rows(rows: DataFrame, text: str, step: int) -> DataFrame:
-    """A row for each window of a text: its words, its first word and the smallest shingle in each band's order."""
-    split = rows.withColumn("split", let(folded_words(text), lambda w: F.struct(w.alias("words"), shingles(w, SHINGLE).alias("hashes"))))
-    starts = F.explode(F.when(F.size("split.hashes") > 0, F.sequence(F.lit(0), F.size("split.hashes") - 1, F.lit(step))))
-    own = [F.get("split.hashes", F.col("first_word") + k) for k in range(WINDOW)]
-    smallest = [F.least(*[x.bitwiseXOR(F.lit(mask)) for x in own]).alias(f"band{k}") for k, mask in enumerate(MASKS)]
-    return split.withColumn("first_word", starts).select(*rows.columns, F.col("split.words").alias("words"), "first_word", *smallest)
+def starts_around(hashes: Column, wanted: list[int]) -> Column:
+    """First words of the windows that hold a wanted shingle; no other window can agree in a band."""
+    places = F.array_compact(F.transform(hashes, lambda x, i: F.when(x.isin(wanted), i)))
+    holding = lambda p: F.sequence(F.greatest(F.floor((p - WINDOW + STEP) / STEP), F.lit(0)), F.floor(p / STEP))
+    return F.transform(F.array_distinct(F.flatten(F.transform(places, holding))), lambda k: (k * STEP).cast("int"))
+
+
+def window_rows(text: str, longest: int, starts: Callable[[Column], Column]) -> Column:
+    """A row for each window of a text: its first word, its shingles and the ``longest`` words on both sides."""
+    def cut(words: Column, hashes: Column, at: Column) -> Column:
+        before = F.greatest(at - longest, F.lit(0))
+        around = F.slice(words, before + 1, 2 * longest + SHINGLE + WINDOW)
+        return F.struct(at.alias("first_word"), F.slice(hashes, at + 1, WINDOW).alias("hashes"), around.alias("around"), before.alias("before"))
+
+    return F.explode(let(folded_words(text), lambda w: let(shingles(w, SHINGLE), lambda h: F.transform(starts(h), lambda at: cut(w, h, at)))))
+
+
+def band_keys(hashes: str) -> Column:
+    """A row for each band of a window: the smallest of its shingles in the band's order."""
+    smallest = [F.least(*[F.get(hashes, F.lit(k)).bitwiseXOR(F.lit(mask)) for k in range(WINDOW)]) for mask in MASKS]
+    return F.explode(F.array(*[F.struct(F.lit(band).alias("band"), key.alias("key")) for band, key in enumerate(smallest)]))
 
 
 def find_licenses(documents: DataFrame, texts: dict[str, list[str]], least: float = 0.8) -> DataFrame:
@@ -52,22 +68,22 @@ def find_licenses(documents: DataFrame, texts: dict[str, list[str]], least: floa
     spark: SparkSession = documents.sparkSession
     named = [(name, text) for name, own in texts.items() for text in own]
     known = (
-        spark.createDataFrame(named, "license string, statement string")
-        .withColumn("wanted", F.array_distinct(let(folded_words("statement"), lambda w: shingles(w, 5))))
+        spark.createDataFrame(named, "license string, statement string").withColumn("words", folded_words("statement"))
+        .select("license", "statement", F.size("words").alias("length"), F.array_distinct(shingles(F.col("words"), 5)).alias("wanted"), shingles(F.col("words"), SHINGLE).alias("hashes"))
     )
-    bands = F.explode(F.array(*[F.struct(F.lit(k).alias("band"), F.col(f"band{k}").alias("key")) for k in range(BANDS)])).alias("b")
-    retrieve = window_rows(known, "statement", 1).select("license", "wanted", F.size("words").alias("length"), bands).select("license", "wanted", "length", "b.*").distinct()
-    keys: dict[int, list[int]] = {}
-    for band, key in retrieve.select("band", "key").distinct().collect():
-        keys.setdefault(band, []).append(key)
-
-    agrees = F.lit(False)
-    for band, values in keys.items():
-        agrees |= F.col(f"band{band}").isin(values)
-    windows = window_rows(documents.select("doc_id", "text"), "text", STEP).where(agrees)
-    found = windows.select("doc_id", "words", "first_word", bands).select("doc_id", "words", "first_word", "b.*").join(F.broadcast(retrieve), ["band", "key"])
-    low = F.greatest(F.col("first_word") - F.col("length"), F.lit(0))
-    around = F.slice("words", low + 1, F.col("length") * 2 + SHINGLE + WINDOW)
+    size = known.agg(F.max("length").alias("longest"), F.array_distinct(F.flatten(F.collect_list("hashes"))).alias("hashes")).first()
+    every = lambda h: F.filter(F.sequence(F.lit(0), F.size(h)), lambda i: i < F.size(h))
+    retrieve = (
+        known.select("license", "wanted", "length", window_rows("statement", 0, every).alias("w"))
+        .select("license", "wanted", "length", band_keys("w.hashes").alias("b")).select("license", "wanted", "length", "b.*").distinct()
+    )
+
+    longest, hashes = size.longest or 0, size.hashes
+    windows = documents.select("doc_id", window_rows("text", longest, lambda h: starts_around(h, hashes)).alias("w")).select("doc_id", "w.*")
+    agreeing = windows.withColumn("b", band_keys("hashes")).select("doc_id", "first_word", "around", "before", "b.*")
+    found = agreeing.join(F.broadcast(retrieve), ["band", "key"])
+    low = F.greatest(F.col("first_word") - F.col("length"), F.lit(0)) - F.col("before")
+    around = F.slice("around", low + 1, F.col("length") * 2 + SHINGLE + WINDOW)
     share = F.size(F.array_intersect("wanted", let(around, lambda w: shingles(w, 5)))) / F.size("wanted")
     confirmed = found.withColumn("containment", share).where(F.col("containment") >= least)
     best = confirmed.groupBy("doc_id", "first_word").agg(

@@ -231,3 +231,31 @@ def window_sorted_times(ticks: DataFrame, size: str = "3 seconds") -> DataFrame:
 def tick_window_sorted_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tick times per code and 3-second window, ascending."""
     return window_sorted_times(_ticks(spark, data_dir))
+
+
+def late_updates(ticks: DataFrame, delay_seconds: int = 10, size: str = "3 seconds") -> DataFrame:
+    """Per code and window: ticks in time, ticks that came after the window had closed, and how far behind."""
+    traced = watermark_trace(ticks, ["seq"], _seq_block(), "ts", delay_seconds, size).withColumn("w", F.window("ts", size))
+    behind = F.unix_millis("watermark") + delay_seconds * 1000 - F.unix_millis("w.end")
+    return traced.groupBy("code", "w").agg(
+        F.count_if(~F.col("is_dropped")).alias("on_time"), F.count_if("is_dropped").alias("late"),
+        F.sort_array(F.collect_list(F.when(F.col("is_dropped"), F.col("seq")))).alias("late_seqs"),
+        F.max(F.when(F.col("is_dropped"), behind)).alias("overrun_ms"),
+    ).select("code", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "on_time", "late", "late_seqs", "overrun_ms")
+
+
+def tick_window_late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ticks a 10-second delay is too short for, by code and 3-second window."""
+    return late_updates(_ticks(spark, data_dir))
+
+
+TICK_WINDOW_LATE_UPDATES_SQL = """
+SELECT code, make_timestamptz(w) AS window_start, make_timestamptz(w + 3000000) AS window_end,
+       count(*) FILTER (WHERE NOT gone) AS on_time, count(*) FILTER (WHERE gone) AS late,
+       coalesce(list(seq ORDER BY seq) FILTER (WHERE gone), []) AS late_seqs, max(seen // 1000 - (w + 3000000) // 1000) FILTER (WHERE gone) AS overrun_ms
+FROM (SELECT *, seen - 10000000 >= w + 2999000 AS gone
+      FROM (SELECT code, seq, epoch_us(ts) // 3000000 * 3000000 AS w,
+                   greatest(coalesce(max(epoch_us(ts)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0) AS seen
+            FROM ({ticks})))
+GROUP BY code, w
+""".format(ticks=TICKS_SQL)

@@ -205,9 +205,10 @@ def train(w: dict[str, np.ndarray], tokens: Tokens, subwords: Subwords, rate: fl
     return w
 
 
-def fit_language_model(documents: DataFrame, vocabulary: bytes, share: float = 0.03, rounds: int = 3) -> tuple[Subwords, dict[str, np.ndarray]]:
-    """Learn from texts: all give the counts the model starts from, and a share of them, the same at every size, trains the attention.
+def fit_language_model(documents: DataFrame, vocabulary: bytes, share: float = 1.0, rounds: int = 3) -> tuple[Subwords, dict[str, np.ndarray]]:
+    """Learn from texts: all give the counts the model starts from, and all train the attention unless ``share`` asks for fewer.
 
+    Each row belongs to one round, chosen by all its columns, so copies of a text spread over the rounds.
     In each round every task trains a copy of the weights on its texts of that round; the next round starts
     from their average, weighted by tokens. Null and empty texts teach only that a text can end at once.
     """
@@ -216,10 +217,11 @@ def fit_language_model(documents: DataFrame, vocabulary: bytes, share: float = 0
     shapes = {k: v.shape for k, v in weights.items() if k != "pairs"}
     sizes = np.cumsum([np.prod(shape) for shape in shapes.values()])[:-1]
     steps = 1 << 20
+    row = F.pmod(F.xxhash64(*[documents[c] for c, kind in documents.dtypes if "map<" not in kind]), F.lit(steps))
     for number in range(rounds):
         start, rate = weights, (0.01, 0.005, 0.002)[min(number, 2)]
         low, high = (round(share * steps * k / rounds) for k in (number, number + 1))
-        own = documents.select("text").where(F.pmod(F.xxhash64("text"), F.lit(steps)).between(low, high - 1))
+        own = documents.where(row.between(low, high - 1)).select("text")
 
         def learn(batches):
             local, seen = start, 0

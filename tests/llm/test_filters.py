@@ -103,3 +103,13 @@ def test_learned_order_is_likelier_than_shuffled_words(spark, documents, no_docu
     assert rows[0].lm_score > rows[1].lm_score and rows[2].lm_tokens == 1
     assert score_texts(documents, vocabulary, model).where("lm_score <= 0").count() == documents.count()
     assert score_texts(no_documents, vocabulary, fit_language_model(no_documents, vocabulary)).count() == 0
+
+
+def test_every_text_trains_the_attention(spark):
+    """The word after "and" depends on the one before it, which counts of neighbours cannot tell."""
+    vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pairs = ["red and green", "blue and white"]
+    known = spark.createDataFrame([(" ".join(pairs[(i >> k) % 2] for k in range(11)),) for i in range(2048)], "text string").coalesce(1)
+    model = fit_language_model(known, vocabulary)
+    right, wrong = score_texts(spark.createDataFrame([("red and green blue and white",), ("red and white blue and green",)], "text string").coalesce(1), vocabulary, model).collect()
+    assert right.lm_score > wrong.lm_score + 1

@@ -14,7 +14,7 @@ from eventflow.llm.subwords import encoder
 from eventflow.llm.words import split_words, text_blocks
 
 #: Window of the model, tokens scored in each window after a text's first, width of its states.
-WINDOW, STRIDE, WIDTH, HIDDEN = 32, 24, 16, 32
+WINDOW, STRIDE, WIDTH, HIDDEN = 48, 32, 16, 32
 INPUTS, SINGLE, SHARED = 1024, 96, 32
 
 
@@ -71,35 +71,34 @@ def encode_texts(texts: pa.Array, vocabulary: bytes) -> Tokens:
     return Tokens(out, per_text)
 
 
-def count_subwords(documents: DataFrame, vocabulary: bytes, share: float = 0.02) -> tuple[Subwords, np.ndarray]:
+def count_subwords(documents: DataFrame, vocabulary: bytes) -> tuple[Subwords, np.ndarray]:
     """Count every id of every text, and which class follows which input, as log probabilities.
 
-    A share of the texts tells the frequent ids, which get classes and inputs of their own; the counts
-    themselves cover all texts. Both results have a bounded size: an entry for each id, and one for
-    each input and class.
+    A first count tells the frequent ids, which get classes and inputs of their own. Both results have a
+    bounded size: an entry for each id, and one for each input and class.
     """
     size, classes = len(vocabulary.splitlines()) + 1, SINGLE + SHARED
 
-    def counted(texts: DataFrame, keys_of) -> np.ndarray:
+    def counted(keys_of) -> np.ndarray:
         def count(batches):
             for block in text_blocks(batches):
                 keys, n = np.unique(keys_of(encode_texts(block["text"], vocabulary)), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
 
-        rows = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
+        rows = documents.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
         counts = np.zeros(size + INPUTS * classes)
         counts[rows["key"]] = rows["n"]
         return counts
 
-    some = documents.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 20)) < round(share * (1 << 20)))
-    order, rank = np.argsort(-counted(some, lambda tokens: tokens.ids)[:size], kind="stable"), np.arange(size)
+    ids = counted(lambda tokens: tokens.ids)[:size]
+    order, rank = np.argsort(-ids, kind="stable"), np.arange(size)
     class_of, input_of = np.empty(size, np.int64), np.empty(size, np.int64)
     class_of[order] = np.where(rank < SINGLE, rank, SINGLE + rank % SHARED)
     input_of[order] = np.minimum(rank, INPUTS - 2)
     layout = Subwords(class_of, input_of, np.zeros(size))
 
-    counts = counted(documents, lambda tokens: np.r_[tokens.ids, size + previous(tokens, layout) * classes + class_of[tokens.ids]])
-    ids, pairs = counts[:size] + 0.1, counts[size:].reshape(INPUTS, classes)
+    pairs = counted(lambda tokens: size + previous(tokens, layout) * classes + class_of[tokens.ids])[size:].reshape(INPUTS, classes)
+    ids += 0.1
     overall = (pairs.sum(axis=0) + 1) / (pairs.sum() + classes)
     follows = np.log((pairs + 20 * overall) / (pairs.sum(axis=1, keepdims=True) + 20)).astype(np.float32)
     return layout._replace(log_share=np.log(ids / np.bincount(class_of, weights=ids)[class_of])), follows

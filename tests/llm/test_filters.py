@@ -6,9 +6,11 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from eventflow.llm.attention import fit_language_model, score_texts
+from eventflow.llm.attention import Tokens, count_subwords, encode_texts, fit_language_model, score_texts, windows
 from eventflow.llm.contamination import find_test_items
 from eventflow.llm.grades import fit_grades, predict_grades
 from eventflow.llm.languages import fit_languages, label_languages
@@ -113,3 +115,13 @@ def test_every_text_trains_the_attention(spark):
     model = fit_language_model(known, vocabulary)
     right, wrong = score_texts(spark.createDataFrame([("red and green blue and white",), ("red and white blue and green",)], "text string").coalesce(1), vocabulary, model).collect()
     assert right.lm_score > wrong.lm_score + 1
+
+
+def test_each_subword_is_scored_once_with_sixteen_before_it(spark):
+    vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    subwords, _ = count_subwords(spark.createDataFrame([("red red red green green blue",)] * 3, "text string"), vocabulary)
+    red, green, blue, end = encode_texts(pa.array(["red green blue"]), vocabulary).ids
+    assert subwords.classes[[red, green]].tolist() == [0, 1] and {*subwords.classes[[blue, end]].tolist()} == {2, 3}
+    _, at, scored, _ = windows(Tokens(np.full(300, red), np.array([1, 49, 250])), subwords)
+    assert sorted(at[scored].tolist()) == list(range(300))
+    assert (np.nonzero(scored)[1] >= np.minimum(at[scored] - np.repeat([0, 1, 50], [1, 49, 250])[at[scored]], 16)).all()

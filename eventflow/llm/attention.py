@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,17 +16,20 @@ from eventflow.llm.words import split_words, text_blocks
 
 #: Window of the model, tokens scored in each window after a text's first, width of its states.
 WINDOW, STRIDE, WIDTH, HIDDEN = 48, 32, 16, 32
-INPUTS, SINGLE, SHARED = 1024, 96, 32
+#: Subwords with counts of their own for what follows them, classes of one subword, classes of several.
+INPUTS, SINGLE, SHARED = 1024, 96, 125
+#: A subword's vector is the sum of a row of each of two tables with SLOTS and SLOTS - 1 rows; no two subwords share both.
+SLOTS = 2048
 
 
 class Subwords(NamedTuple):
-    """How the model sees ids: the class and input number of each, and its log share of its class.
+    """How the model numbers ids: 1 for the most frequent and so on, 0 for the start of a text.
 
-    Frequent ids are a class of their own; the others share classes. The last id is the end of a text.
+    The first SINGLE numbers are a class each; the others are dealt over SHARED classes. log_share has the
+    log share of each number in its class. The last id is the end of a text.
     """
 
-    classes: np.ndarray
-    inputs: np.ndarray
+    numbers: np.ndarray
     log_share: np.ndarray
 
 
@@ -71,113 +75,163 @@ def encode_texts(texts: pa.Array, vocabulary: bytes) -> Tokens:
     return Tokens(out, per_text)
 
 
+def class_of(numbers: np.ndarray) -> np.ndarray:
+    return np.where(numbers <= SINGLE, numbers - 1, SINGLE + (numbers - 1 - SINGLE) % SHARED)
+
+
+def members(numbers: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
+    """For each shared class: where its numbers stand, all numbers it has, and which of these each is."""
+    places = np.flatnonzero(numbers > SINGLE)
+    rank = numbers[places] - 1 - SINGLE
+    order = np.argsort((rank % SHARED).astype(np.int16), kind="stable")
+    ends = np.cumsum(np.bincount(rank % SHARED, minlength=SHARED))
+    for k, (low, high) in enumerate(zip(np.r_[0, ends[:-1]].tolist(), ends.tolist())):
+        if low < high:
+            yield places[order[low:high]], slice(1 + SINGLE + k, None, SHARED), rank[order[low:high]] // SHARED
+
+
 def count_subwords(documents: DataFrame, vocabulary: bytes) -> tuple[Subwords, np.ndarray]:
-    """Count every id of every text, and which class follows which input, as log probabilities.
+    """Count every id of every text, and which class follows which number, as log probabilities.
 
-    A first count tells the frequent ids, which get classes and inputs of their own. Both results have a
-    bounded size: an entry for each id, and one for each input and class.
+    A first count numbers the ids. Both results have a bounded size: an entry for each id, and one for
+    each class after each of the first numbers; the rare ones after those have one entry together.
     """
     size, classes = len(vocabulary.splitlines()) + 1, SINGLE + SHARED
 
-    def counted(keys_of) -> np.ndarray:
+    def counted(keys_of, most: int) -> np.ndarray:
         def count(batches):
             for block in text_blocks(batches):
-                keys, n = np.unique(keys_of(encode_texts(block["text"], vocabulary)), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+                n = np.bincount(keys_of(encode_texts(block["text"], vocabulary)), minlength=most)
+                keys = np.flatnonzero(n)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n[keys])], ["key", "n"])
 
         rows = documents.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
-        counts = np.zeros(size + INPUTS * classes)
+        counts = np.zeros(most)
         counts[rows["key"]] = rows["n"]
         return counts
 
-    ids = counted(lambda tokens: tokens.ids)[:size]
-    order, rank = np.argsort(-ids, kind="stable"), np.arange(size)
-    class_of, input_of = np.empty(size, np.int64), np.empty(size, np.int64)
-    class_of[order] = np.where(rank < SINGLE, rank, SINGLE + rank % SHARED)
-    input_of[order] = np.minimum(rank, INPUTS - 2)
-    layout = Subwords(class_of, input_of, np.zeros(size))
+    ids = counted(lambda tokens: tokens.ids, size)
+    order, numbers = np.argsort(-ids, kind="stable"), np.empty(size, np.int64)
+    numbers[order] = np.arange(1, size + 1)
+
+    def follow(tokens: Tokens) -> np.ndarray:
+        own = numbers[tokens.ids]
+        return np.minimum(previous(own, tokens.counts), INPUTS - 1) * classes + class_of(own)
 
-    pairs = counted(lambda tokens: size + previous(tokens, layout) * classes + class_of[tokens.ids])[size:].reshape(INPUTS, classes)
-    ids += 0.1
+    pairs = counted(follow, INPUTS * classes).reshape(INPUTS, classes)
     overall = (pairs.sum(axis=0) + 1) / (pairs.sum() + classes)
     follows = np.log((pairs + 20 * overall) / (pairs.sum(axis=1, keepdims=True) + 20)).astype(np.float32)
-    return layout._replace(log_share=np.log(ids / np.bincount(class_of, weights=ids)[class_of])), follows
+    known, own_class = ids[order] + 0.1, class_of(np.arange(1, size + 1))
+    log_share = np.log(known / np.bincount(own_class, weights=known)[own_class])
+    return Subwords(numbers, np.r_[0, log_share].astype(np.float32)), follows
 
 
-def previous(tokens: Tokens, subwords: Subwords) -> np.ndarray:
-    """The input number before each token; a text starts after the last number."""
-    before = np.r_[INPUTS - 1, subwords.inputs[tokens.ids[:-1]]] if len(tokens.ids) else tokens.ids
-    before[np.cumsum(tokens.counts) - tokens.counts] = INPUTS - 1
+def previous(numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The number before each one, 0 at the start of a text."""
+    before = np.r_[0, numbers[:-1]] if len(numbers) else numbers
+    before[np.cumsum(counts) - counts] = 0
     return before
 
 
-def first_weights(classes: int, seed: int = 0) -> dict[str, np.ndarray]:
+def first_weights(seed: int = 0) -> dict[str, np.ndarray]:
     random = np.random.default_rng(seed)
     shapes = {
-        "embed": (INPUTS, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH),
-        "own": (WIDTH, HIDDEN), "seen": (WIDTH, HIDDEN), "bias": (HIDDEN,), "out": (HIDDEN, classes), "pairs": (INPUTS, classes),
+        "slots": (2 * SLOTS - 1, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH),
+        "own": (WIDTH, HIDDEN), "seen": (WIDTH, HIDDEN), "bias": (HIDDEN,), "out": (HIDDEN, SINGLE + SHARED), "member": (HIDDEN, WIDTH),
     }
-    scale = {"embed": 0.3, "place": 0.3, "bias": 0, "out": 0, "pairs": 0}
+    scale = {"slots": 0.2, "place": 0.3, "bias": 0, "out": 0, "member": 0}
     return {k: (random.normal(size=s) * scale.get(k, s[0] ** -0.5)).astype(np.float32) for k, s in shapes.items()}
 
 
-def states(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+def vectors_of(slots: np.ndarray, size: int) -> np.ndarray:
+    """The vector of each number below ``size``."""
+    numbers = np.arange(size)
+    return slots[numbers % SLOTS] + slots[SLOTS + numbers % (SLOTS - 1)]
+
+
+def slot_slopes(slopes: np.ndarray) -> np.ndarray:
+    """Slopes of the slots from those of all numbers' vectors."""
+    def folded(rows: int) -> np.ndarray:
+        full = np.zeros((-(-len(slopes) // rows) * rows, WIDTH), np.float32)
+        full[: len(slopes)] = slopes
+        return full.reshape(-1, rows, WIDTH).sum(axis=0)
+
+    return np.concatenate([folded(SLOTS), folded(SLOTS - 1)])
+
+
+def states(w: dict[str, np.ndarray], vectors: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
     """What the model knows at each place of each window; a place sees only itself and earlier ones."""
     n = inputs.shape[1]
-    x = w["embed"][inputs] + w["place"][:n]
+    x = vectors[inputs] + w["place"][:n]
     q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
     a = (q * np.float32(WIDTH**-0.5)) @ k.transpose(0, 2, 1)
     np.exp(np.minimum(a, 60, out=a), out=a)
     a *= np.tri(n, dtype=np.float32)
-    total = a.sum(axis=2, keepdims=True) + np.float32(1e-30)
-    c = a @ v / total
-    return x, q, k, v, a, total, c, np.tanh(x @ w["own"] + c @ w["seen"] + w["bias"])
+    a /= a.sum(axis=2, keepdims=True) + np.float32(1e-30)
+    c = a @ v
+    return x, q, k, v, a, c, np.tanh(x @ w["own"] + c @ w["seen"] + w["bias"])
 
 
-def log_chances(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """Log probability of the class that follows each used place."""
-    h, before, after = states(w, inputs)[-1][used], inputs[used], classes[used]
-    z = w["pairs"][before]
-    z += h @ w["out"]
-    wanted = z[np.arange(len(z)), after]
-    return wanted - np.log(np.exp(np.minimum(z, 60, out=z), out=z).sum(axis=1))
+def chances(z: np.ndarray) -> np.ndarray:
+    """Each row as probabilities, in place."""
+    np.exp(np.minimum(z, 60, out=z), out=z)
+    z /= z.sum(axis=1, keepdims=True)
+    return z
 
 
-def forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Log probabilities of the next class at each place, and the states behind them."""
-    x, q, k, v, a, total, c, h = states(w, inputs)
-    a = a / total
-    z = h @ w["out"] + w["pairs"][inputs]
-    z -= z.max(axis=2, keepdims=True)
-    z -= np.log(np.exp(z).sum(axis=2, keepdims=True))
-    return z, x, q, k, v, a, c, h
+def log_chances(w: dict[str, np.ndarray], vectors: np.ndarray, log_share: np.ndarray, inputs: np.ndarray, targets: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Log probability of the number that follows each used place: that of its class, and its own within the class."""
+    h, before, after = states(w, vectors, inputs)[-1][used], inputs[used], targets[used]
+    z = w["pairs"][np.minimum(before, INPUTS - 1)]
+    z += h @ w["out"]
+    found = z[np.arange(len(z)), class_of(after)]
+    found -= np.log(np.exp(np.minimum(z, 60, out=z), out=z).sum(axis=1))
+    wanted = h @ w["member"]
+    for at, own, which in members(after):
+        z = wanted[at] @ vectors[own].T + log_share[own]
+        found[at] += z[np.arange(len(at)), which] - np.log(np.exp(np.minimum(z, 60)).sum(axis=1))
+    return found
 
 
-def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, used: np.ndarray) -> dict[str, np.ndarray]:
+def gradients(w: dict[str, np.ndarray], log_share: np.ndarray, inputs: np.ndarray, targets: np.ndarray, used: np.ndarray) -> dict[str, np.ndarray]:
     """Slopes of the mean negative log likelihood of the used targets."""
-    z, x, q, k, v, a, c, h = forward(w, inputs)
-    dz = np.exp(z)
-    np.put_along_axis(dz, targets[..., None], np.take_along_axis(dz, targets[..., None], 2) - 1, 2)
-    dz *= (used / max(1, used.sum())).astype(np.float32)[..., None]
+    vectors = vectors_of(w["slots"], len(log_share))
+    x, q, k, v, a, c, everywhere = states(w, vectors, inputs)
+    h, after, share = everywhere[used], targets[used], np.float32(1 / max(1, used.sum()))
+    dz = h @ w["out"]
+    dz += w["pairs"][np.minimum(inputs[used], INPUTS - 1)]
+    dz = chances(dz)
+    dz[np.arange(len(dz)), class_of(after)] -= 1
+    dz *= share
+    wanted, dwanted, dvectors = h @ w["member"], np.zeros((len(h), WIDTH), np.float32), np.zeros_like(vectors)
+    for at, own, which in members(after):
+        known = vectors[own]
+        dm = chances(wanted[at] @ known.T + log_share[own])
+        dm[np.arange(len(at)), which] -= 1
+        dm *= share
+        dwanted[at] = dm @ known
+        dvectors[own] = dm.T @ wanted[at]
+    dh = np.zeros_like(everywhere)
+    dh[used] = (dz @ w["out"].T + dwanted @ w["member"].T) * (1 - h * h)
     flat = lambda m: m.reshape(-1, m.shape[-1])
-    dh = dz @ w["out"].T * (1 - h * h)
     dc = dh @ w["seen"].T
     da = dc @ v.transpose(0, 2, 1)
     ds = a * (da - (da * a).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
     dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dc
     dx = dh @ w["own"].T + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-    embed = np.zeros_like(w["embed"])
-    np.add.at(embed, inputs.ravel(), flat(dx))
+    order = np.argsort(inputs.ravel(), kind="stable")
+    there, first = np.unique(inputs.ravel()[order], return_index=True)
+    dvectors[there] += np.add.reduceat(flat(dx)[order], first)
     place = np.zeros_like(w["place"])
     place[: x.shape[1]] = dx.sum(axis=0)
     return {
-        "embed": embed, "place": place, "query": flat(x).T @ flat(dq), "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv),
-        "own": flat(x).T @ flat(dh), "seen": flat(c).T @ flat(dh), "bias": flat(dh).sum(axis=0), "out": flat(h).T @ flat(dz),
+        "slots": slot_slopes(dvectors), "place": place, "query": flat(x).T @ flat(dq), "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv),
+        "own": flat(x).T @ flat(dh), "seen": flat(c).T @ flat(dh), "bias": flat(dh).sum(axis=0), "out": h.T @ dz, "member": h.T @ dwanted,
     }
 
 
 def windows(tokens: Tokens, subwords: Subwords) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Overlapping windows that score each token once: input numbers, token places, which are scored, and ids' texts."""
+    """Overlapping windows that score each token once: numbers before, token places, which are scored, and ids' texts."""
     more = np.maximum(0, -(-(tokens.counts - WINDOW) // STRIDE))
     text = np.repeat(np.arange(len(tokens.counts)), more + 1)
     number = flat_ranges(np.zeros(len(more), np.int64), more + 1)
@@ -186,18 +240,19 @@ def windows(tokens: Tokens, subwords: Subwords) -> tuple[np.ndarray, np.ndarray,
     there = place < tokens.counts[text][:, None]
     scored = there & ((number[:, None] == 0) | (np.arange(WINDOW) >= WINDOW - STRIDE))
     at = np.where(there, begin[text][:, None] + place, 0)
-    return previous(tokens, subwords)[at], at, scored, text
+    return previous(subwords.numbers[tokens.ids], tokens.counts)[at], at, scored, text
 
 
-def train(w: dict[str, np.ndarray], tokens: Tokens, subwords: Subwords, rate: float, seed: int, batch: int = 64) -> dict[str, np.ndarray]:
-    """One pass of Adam over all windows."""
+def train(w: dict[str, np.ndarray], tokens: Tokens, subwords: Subwords, rate: float, seed: int, batch: int = 256) -> dict[str, np.ndarray]:
+    """One pass of Adam over all windows, in smaller batches where there are few."""
     inputs, at, used, _ = windows(tokens, subwords)
-    targets = subwords.classes[tokens.ids[at]]
+    targets = subwords.numbers[tokens.ids[at]]
     w = {k: v if k == "pairs" else v.copy() for k, v in w.items()}
     mean, square = ({k: np.zeros_like(v) for k, v in w.items() if k != "pairs"} for _ in range(2))
     order = np.random.default_rng(seed).permutation(len(inputs))
+    batch = min(batch, max(16, len(order) // 64))
     for step, part in enumerate(np.array_split(order, max(1, len(order) // batch)), 1):
-        for name, slope in gradients(w, inputs[part], targets[part], used[part]).items():
+        for name, slope in gradients(w, subwords.log_share, inputs[part], targets[part], used[part]).items():
             mean[name] += 0.1 * (slope - mean[name])
             square[name] += 0.01 * (slope * slope - square[name])
             w[name] -= rate * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-6)
@@ -212,7 +267,7 @@ def fit_language_model(documents: DataFrame, vocabulary: bytes, share: float = 1
     from their average, weighted by tokens. Null and empty texts teach only that a text can end at once.
     """
     subwords, pairs = count_subwords(documents, vocabulary)
-    weights = first_weights(SINGLE + SHARED) | {"pairs": pairs}
+    weights = first_weights() | {"pairs": pairs}
     shapes = {k: v.shape for k, v in weights.items() if k != "pairs"}
     sizes = np.cumsum([np.prod(shape) for shape in shapes.values()])[:-1]
     steps = 1 << 20
@@ -250,12 +305,12 @@ def score_texts(documents: DataFrame, vocabulary: bytes, model: tuple[Subwords,
     def score(texts: pa.Array) -> list[pa.Array]:
         tokens = encode_texts(texts, vocabulary)
         inputs, at, used, text = windows(tokens, subwords)
-        classes = subwords.classes[tokens.ids]
-        total = np.bincount(np.repeat(np.arange(len(texts)), tokens.counts), weights=subwords.log_share[tokens.ids], minlength=len(texts))
+        numbers, vectors = subwords.numbers[tokens.ids], vectors_of(weights["slots"], len(subwords.log_share))
+        total = np.zeros(len(texts))
         for low in range(0, len(inputs), batch):
             part = slice(low, low + batch)
-            chances = log_chances(weights, inputs[part], classes[at[part]], used[part])
-            total += np.bincount(np.repeat(text[part], used[part].sum(axis=1)), weights=chances, minlength=len(texts))
+            found = log_chances(weights, vectors, subwords.log_share, inputs[part], numbers[at[part]], used[part])
+            total += np.bincount(np.repeat(text[part], used[part].sum(axis=1)), weights=found, minlength=len(texts))
         return [pa.array(total / np.log(10)), pa.array(tokens.counts)]
 
     return add_text_columns(documents, "lm_score double, lm_tokens long", score)

@@ -1,8 +1,10 @@
 """Filters and scores on small made-up rows."""
 
+import base64
 import datetime as dt
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -121,7 +123,20 @@ def test_each_subword_is_scored_once_with_sixteen_before_it(spark):
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     subwords, _ = count_subwords(spark.createDataFrame([("red red red green green blue",)] * 3, "text string"), vocabulary)
     red, green, blue, end = encode_texts(pa.array(["red green blue"]), vocabulary).ids
-    assert subwords.classes[[red, green]].tolist() == [0, 1] and {*subwords.classes[[blue, end]].tolist()} == {2, 3}
+    assert subwords.numbers[[red, green]].tolist() == [1, 2] and {*subwords.numbers[[blue, end]].tolist()} == {3, 4}
     _, at, scored, _ = windows(Tokens(np.full(300, red), np.array([1, 49, 250])), subwords)
     assert sorted(at[scored].tolist()) == list(range(300))
     assert (np.nonzero(scored)[1] >= np.minimum(at[scored] - np.repeat([0, 1, 50], [1, 49, 250])[at[scored]], 16)).all()
+
+
+def test_rare_subwords_announce_each_other(spark):
+    """Four words rarer than 1,200 others, made up into two pairs: each first word tells its second."""
+    vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    tokens = [base64.b64decode(line.split()[0]) for line in vocabulary.splitlines()]
+    a, b, c, d, *others = [t[1:].decode() for t in tokens if re.fullmatch(rb" [a-z]{3,}", t)][:1204]
+    known = [(" ".join(others[(i * 20 + k) % 1200] for k in range(20)),) for i in range(12_000)] + [(f"{a} {b}",), (f"{c} {d}",)] * 150
+    random.Random(0).shuffle(known)
+    model = fit_language_model(spark.createDataFrame(known, "text string").coalesce(1), vocabulary)
+    asked = spark.createDataFrame([(f"{x} {y}",) for x, y in ((a, b), (c, d), (a, d), (c, b))], "text string").coalesce(1)
+    scores = [r.lm_score for r in score_texts(asked, vocabulary, model).collect()]
+    assert scores[0] + scores[1] > scores[2] + scores[3] + 0.1

@@ -17,7 +17,10 @@ from eventflow.llm.subwords import read_vocabulary
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is missing or has no letter, so no language can be told."""
-    labelled = label_languages(docs, fit_languages(docs))
+    model = fit_languages(docs)
+    if not model.languages:  # without labels to learn from, every text would be unknown
+        return docs.where(F.col("text").rlike("\\p{L}"))
+    labelled = label_languages(docs, model)
     return labelled.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,9 +14,10 @@ from eventflow.llm.components import smallest_reachable
 from eventflow.llm.shared import shared_folder
 from eventflow.llm.words import mix, split_words, text_blocks, window_hashes
 
-#: Bands of a signature, and permutations in a band; each permutation gives a minimum and a maximum.
-#: Documents at a similarity of 0.85 miss each other in all bands once in 80,000 pairs.
-BANDS, PERMUTATIONS = 24, 3
+#: Permutations in a band of a signature; each gives a minimum and a maximum.
+PERMUTATIONS = 3
+#: Documents just similar enough miss each other in all bands at most once in so many pairs.
+PAIRS_A_MISS = 80_000
 HASH_BITS = 52
 
 SIGNATURE = "doc_id long, n_shingles long, set_key binary, bands array<long>"
@@ -64,7 +66,13 @@ def signatures(texts: pa.Array, size: int, bands: int, permutations: int) -> tup
     return text[first], np.diff(np.r_[first, len(text)]), set_keys, out.view(np.int64)
 
 
-def linked_documents(documents: DataFrame, size: int = 5, similarity: float = 0.8, bands: int = BANDS, permutations: int = PERMUTATIONS) -> DataFrame:
+def bands_for(similarity: float, permutations: int = PERMUTATIONS) -> int:
+    """Bands a signature needs: 24 for a similarity of 0.85, more for lower ones."""
+    alike = min(similarity, 0.999) ** (2 * permutations)
+    return math.ceil(-math.log(PAIRS_A_MISS) / math.log1p(-alike))
+
+
+def linked_documents(documents: DataFrame, size: int = 5, similarity: float = 0.8, bands: int | None = None, permutations: int = PERMUTATIONS) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``similarity`` (intersection over union).
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id in reach over such links.
@@ -72,12 +80,14 @@ def linked_documents(documents: DataFrame, size: int = 5, similarity: float = 0.
     Min-max hashing: each permutation of the shingles gives both its smallest and its largest value,
     so a signature takes half as many hashes. Documents with equal sets are one candidate. Those that
     share a band are linked to the band's smallest member where their full sets confirm it; only
-    members that this leaves apart are compared with each other.
+    members that this leaves apart are compared with each other. Unless given, the number of bands
+    follows from the similarity.
 
     A-Z are folded. Null texts and texts without words have no shingles and link with nothing. Rows
     without a doc_id are left out; rows that repeat a doc_id count as one document with all their shingles' links.
     """
     shared_folder(documents.sparkSession)
+    bands = bands or bands_for(similarity, permutations)
     rows = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

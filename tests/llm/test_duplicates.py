@@ -3,7 +3,7 @@
 import itertools
 
 from eventflow.llm.components import smallest_reachable
-from eventflow.llm.near_duplicates import linked_documents
+from eventflow.llm.near_duplicates import bands_for, linked_documents
 from eventflow.llm.substrings import drop_repeated_passages, window_levels
 
 
@@ -25,6 +25,12 @@ def test_groups_are_those_of_comparing_all_pairs(documents, texts):
     assert root[9] == 1 and root[10] == 2
 
 
+def test_pairs_are_missed_equally_rarely_at_any_similarity():
+    assert bands_for(0.85) == 24
+    for similarity in (0.6, 0.8, 0.85, 0.95, 1.0):
+        assert (1 - similarity**6) ** bands_for(similarity) <= 1 / 80_000
+
+
 def test_nothing_links_in_an_empty_table(no_documents):
     assert linked_documents(no_documents).count() == 0
 

@@ -8,19 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm.attention import fit_language_model, score_texts
+from eventflow.llm.centroids import cluster_vectors
 from eventflow.llm.contamination import find_test_items
 from eventflow.llm.grades import fit_grades, predict_grades
+from eventflow.llm.hard_negatives import mine_negatives
 from eventflow.llm.languages import fit_languages, label_languages
 from eventflow.llm.license_texts import LICENSE_TEXTS
 from eventflow.llm.licenses import find_licenses
 from eventflow.llm.near_duplicates import linked_documents
 from eventflow.llm.packing import pack_documents
 from eventflow.llm.quality_rules import judge_quality
+from eventflow.llm.simhash import fingerprint_groups
 from eventflow.llm.substrings import drop_repeated_passages
 from eventflow.llm.subwords import read_vocabulary
 from eventflow.llm.word_counts import score_by_counts
 from eventflow.sources.tables import read_table
 
+
 def vocabulary_path() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -107,3 +111,22 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
         F.col("count_score").alias("base_score"), F.col("lm_score").alias("score"), "lm_tokens",
     )
+
+
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document, and the smallest document in reach over fingerprints up to 4 bits apart."""
+    return fingerprint_groups(read_table(spark, data_dir, "documents"), size=4, limit=4)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding after ten rounds from eight of them, with a digest of its centroid."""
+    order = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"), order)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for one embedding in a hundred; one in seven has its label moved on by one, as a wrong label would be."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_negatives(read_table(spark, data_dir, "embeddings").withColumn("label", label), F.col("vec_id") % 100 == 0)

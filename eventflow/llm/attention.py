@@ -58,7 +58,7 @@ def encode_texts(texts: pa.Array, vocabulary: bytes) -> Tokens:
     """Ids of folded texts with single spaces; each distinct word is encoded once. An end follows each text."""
     words = split_words(texts, lower=True)
     encode = encoder(vocabulary)
-    end = encode.n_vocab
+    end = encode.eot_token
     _, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
     data = np.where((words.data >= 65) & (words.data <= 90), words.data + 32, words.data).astype(np.uint8)
     raw = data.tobytes()

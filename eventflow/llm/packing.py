@@ -110,8 +110,8 @@ def pack_documents(documents: DataFrame, vocabulary: bytes, size: int = 2048, en
     dealt, _ = deal_groups(rows, group_bytes)
 
     def pack(group: pa.Table) -> pa.Table:
-        encode = encoder(vocabulary).encode_ordinary
-        ids = [np.array([*encode(text or ""), end_id], "<u4") for text in group["text"].to_pylist()]
+        encode = encoder(vocabulary).encode
+        ids = [np.array([*encode(text or "", allowed_special="all"), end_id], "<u4") for text in group["text"].to_pylist()]
         base = group["group_no"][0].as_py() << 32
         rows = []
         for number, pieces in enumerate(pack_lengths(map(len, ids), size)):

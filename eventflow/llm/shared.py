@@ -9,10 +9,15 @@ from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder in spark.checkpoint.dir; where that is unset, as on one machine, a new temporary one is set."""
+    """The folder in spark.checkpoint.dir; where that is unset, on one machine, a new temporary one is set.
+
+    Raises on a cluster without the setting: executors could not read each other's files.
+    """
     context = spark.sparkContext
     root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="eventflow-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)

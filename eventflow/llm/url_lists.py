@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from eventflow.llm.shared import shared_folder
 
 
+#: Scheme, user and host; the host ends before a port, path, query or fragment. Real URLs break stricter rules.
+URL = "^\\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#\\\\]*@)?(\\[[^\\]]*\\]|[^/?#:\\\\]*)"
+
+
 def host_of(url: str) -> Column:
     """The lower-case host of a URL, null where there is none."""
-    return F.nullif(F.rtrim(F.lower(F.try_parse_url(F.trim(url), F.lit("HOST"))), F.lit(".")), F.lit(""))
+    return F.nullif(F.rtrim(F.lower(F.trim(F.regexp_extract(url, URL, 1))), F.lit(".")), F.lit(""))
 
 
 def domains_of(host: str) -> Column:

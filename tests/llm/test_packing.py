@@ -36,3 +36,14 @@ def test_ids_are_those_of_the_tokenizer(documents, no_documents, texts):
         expected = [*tokenizer.encode(texts[i] or "", add_special_tokens=False).ids, 1]
         assert np.frombuffer(b"".join(p for _, p in pieces), "<u4").tolist() == expected
     assert pack_documents(no_documents, vocabulary).count() == 0
+
+
+def test_a_named_end_of_text_token_is_that_token(spark):
+    from tokenizers import Tokenizer
+
+    folder, texts = os.environ["TOKENIZER_DIR"], ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "<|endoftext", "x<|endoftext|>\ny "]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    rows = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), read_vocabulary(os.path.join(folder, "byte_bpe_50k.tiktoken"))).collect()
+    for i, text in enumerate(texts):
+        ids = b"".join(bytes(r.tokens) for r in sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start))
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]

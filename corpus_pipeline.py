@@ -15,13 +15,22 @@ from eventflow.llm.substrings import drop_repeated_passages
 from eventflow.llm.subwords import read_vocabulary
 
 
+def carried(docs: DataFrame) -> DataFrame:
+    """doc_id, text and all columns but the text in one struct, so that none clashes with what an operator adds."""
+    return docs.select("doc_id", "text", F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("own"))
+
+
+def restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of the documents from rows that carry them."""
+    return rows.select([F.col("text") if c == "text" else F.col("own").getField(c).alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is missing or has no letter, so no language can be told."""
     model = fit_languages(docs)
     if not model.languages:  # without labels to learn from, every text would be unknown
         return docs.where(F.col("text").rlike("\\p{L}"))
-    labelled = label_languages(docs, model)
-    return labelled.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    return restored(label_languages(carried(docs), model).where(F.col("lang_pred") != UNKNOWN), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,15 +41,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has; documents left without a word go."""
-    cleaned = drop_repeated_passages(docs, length=50, keep_columns=True)
-    return cleaned.where("n_removed < n_words").withColumns({
-        "n_chars": F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("n_chars")), "text": F.col("kept_text"),
-    }).select(docs.columns)
+    cleaned = drop_repeated_passages(carried(docs), length=50, keep_columns=True).where("n_removed < n_words").withColumn("text", F.col("kept_text"))
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("own.n_chars"))
+    return restored(cleaned.withColumn("own", F.col("own").withField("n_chars", n_chars)), docs)
 
 
 def drop_leaked_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return find_test_items(docs, jobs.benchmark_items(spark, sf_dir)).where("size(matches) = 0").select(docs.columns)
+    return restored(find_test_items(carried(docs), jobs.benchmark_items(spark, sf_dir)).where("size(matches) = 0"), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.llm.columns import add_text_columns
-from eventflow.llm.words import Words, mix, split_words, text_blocks
+from eventflow.llm.words import mix, split_words, text_blocks, word_pieces
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
@@ -44,13 +44,13 @@ def script_table() -> np.ndarray:
     return table
 
 
-def letter_groups(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Place, hashed bucket and script of each letter byte that starts a group of up to four bytes in its word."""
-    data = words.data
+def letter_groups(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place, hashed bucket and script of each letter byte, with up to one letter before and two after it in its word."""
     folded = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint64)
     letter = ((folded >= 97) & (folded <= 122)) | (folded >= 128)
     folded[~letter] = 0
     before, after, far = np.r_[np.uint64(0), folded[:-1]], np.r_[folded[1:], np.uint64(0)], np.r_[folded[2:], np.zeros(min(2, len(folded)), np.uint64)]
+    far[after == 0] = 0
     place = np.flatnonzero(letter)
     group = (before | folded << np.uint64(8) | after << np.uint64(16) | far << np.uint64(24))[place]
     following = np.r_[data[1:], np.zeros(1, np.uint8)][: len(data)]
@@ -69,12 +69,14 @@ def fit_languages(labelled: DataFrame, max_rows: int = 20_000) -> LanguageModel:
     def count(batches):
         for block in text_blocks(batches):
             words, langs = split_words(block["text"]), block["lang"].dictionary_encode()
-            ends = np.cumsum([len(t.encode()) for t in block["text"].to_pylist()])
-            place, bucket, script = letter_groups(words)
-            lang = langs.indices.to_numpy()[np.searchsorted(ends, place, side="right")]
             size = BUCKETS + len(SCRIPT_NAMES)
-            counts = np.bincount(lang * size + bucket, minlength=len(langs.dictionary) * size)
-            counts += np.bincount(lang * size + BUCKETS + script, minlength=len(counts))
+            counts = np.zeros(len(langs.dictionary) * size, np.int64)
+            for first, last in word_pieces(words.starts, words.ends):
+                begin = words.starts[first]
+                place, bucket, script = letter_groups(words.data[begin : words.ends[last - 1]])
+                word = np.searchsorted(words.starts, place + begin, side="right") - 1
+                lang = langs.indices.to_numpy()[words.text[word]]
+                counts += np.bincount(lang * size + bucket, minlength=len(counts)) + np.bincount(lang * size + BUCKETS + script, minlength=len(counts))
             at = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(at // size)), pa.array((at % size).astype(np.int32)), pa.array(counts[at])], ["lang", "slot", "n"])
 
@@ -94,8 +96,8 @@ def best_path(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndar
     """
     order = np.argsort(-counts, kind="stable")
     first, long = (np.cumsum(counts) - counts)[order], counts[order]
-    labels = np.zeros(len(scores), np.int8)
-    stay, top = np.zeros(scores.shape, bool), np.zeros(len(scores), np.int8)
+    labels = np.zeros(len(scores), np.int16)
+    stay, top = np.zeros(scores.shape, bool), np.zeros(len(scores), np.int16)
     active = np.searchsorted(-long, -np.arange(1, (long[0] if len(long) else 0) + 1), side="right")
     value = np.zeros((len(counts), scores.shape[1]), np.float32)
     for t, n in enumerate(active):
@@ -126,16 +128,20 @@ def label_languages(documents: DataFrame, model: LanguageModel, penalty: float =
 
     def label(texts: pa.Array) -> list[pa.Array]:
         words, rows = split_words(texts), len(texts)
-        place, bucket, script = letter_groups(words)
-        if not names or not len(place):
+        n, scores = np.zeros(len(words.starts), np.int64), np.zeros((len(words.starts), len(names)), np.float32)
+        for begin, end in word_pieces(words.starts, words.ends) if names else ():
+            place, bucket, script = letter_groups(words.data[words.starts[begin] : words.ends[end - 1]])
+            if not len(place):
+                continue
+            word = np.searchsorted(words.starts, place + words.starts[begin], side="right") - 1
+            n += np.bincount(word, minlength=len(n))
+            first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+            own = np.add.reduceat(weights[bucket], first)
+            possible = uses[np.maximum.reduceat(script, first)]
+            own -= own.max(axis=1, keepdims=True) + np.where(possible | ~possible.any(axis=1, keepdims=True), 0, 1000).astype(np.float32)
+            scores[word[first]] = own
+        if not n.any():
             return [pa.array([UNKNOWN] * rows), pa.array(np.zeros(rows)), pa.array([[]] * rows, pa.list_(span))]
-        word = np.searchsorted(words.starts, place, side="right") - 1
-        n, first = np.bincount(word, minlength=len(words.starts)), np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-        scores = np.zeros((len(words.starts), len(names)), np.float32)
-        scores[word[first]] = np.add.reduceat(weights[bucket], first)
-        scores[word[first]] -= scores[word[first]].max(axis=1, keepdims=True)
-        possible = uses[np.maximum.reduceat(script, first)]
-        scores[word[first]] -= np.where(possible | ~possible.any(axis=1, keepdims=True), 0, 1000).astype(np.float32)
         labels = best_path(scores, words.counts, penalty)
         letters = np.bincount(words.text * len(names) + labels, weights=n, minlength=rows * len(names)).reshape(rows, -1)
         total = letters.sum(axis=1)

@@ -52,7 +52,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def text_blocks(batches, column: str = "text", limit: int = 4 << 20, rows: int = 4096) -> Iterator[pa.RecordBatch]:
+def text_blocks(batches, column: str = "text", limit: int = 1 << 20, rows: int = 4096) -> Iterator[pa.RecordBatch]:
     """The same rows in blocks of at most ``limit`` bytes of text and ``rows`` rows; a longer text gets its own block."""
     for batch in batches:
         ends = text_bytes(batch.column(column))[1][1:]
@@ -65,6 +65,15 @@ def text_blocks(batches, column: str = "text", limit: int = 4 << 20, rows: int =
             first = last
 
 
+def word_pieces(starts: np.ndarray, ends: np.ndarray, limit: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Ranges of words that cover about ``limit`` bytes each, so that work on single bytes takes bounded memory."""
+    first = 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + limit, side="right")))
+        yield first, last
+        first = last
+
+
 def split_words(column: pa.Array, lower: bool = False, letters: bool = False) -> Words:
     """Every word of a string column; ``lower`` folds A-Z before hashing, ``letters`` also splits at ASCII punctuation and folds À-Þ."""
     data, bounds = text_bytes(column)
@@ -83,19 +92,18 @@ def split_words(column: pa.Array, lower: bool = False, letters: bool = False) ->
     last[:-1] &= ~inside[1:] | opens[1:-1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     text = np.searchsorted(bounds, starts, side="right") - 1
-    if len(starts):
-        lengths = ends - starts
+    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    if lower:
+        values[65:91] = values[97:123]
+    powers = np.full(int((ends - starts).max(initial=1)), 0xF1357AEA2E62A9C5, np.uint64)
+    powers[0] = 1
+    powers, hashes = np.multiply.accumulate(powers), np.empty(len(starts), np.uint64)
+    for first, last in word_pieces(starts, ends):
+        lengths = (ends - starts)[first:last]
         begins = np.cumsum(lengths) - lengths
-        letters = data[inside]
-        place = np.arange(len(letters), dtype=np.int64) - np.repeat(begins, lengths)
-        values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        if lower:
-            values[65:91] = values[97:123]
-        powers = np.full(int(lengths.max()), 0xF1357AEA2E62A9C5, np.uint64)
-        powers[0] = 1
-        hashes = mix(np.add.reduceat(values[letters] * np.multiply.accumulate(powers)[place], begins))
-    else:
-        hashes = np.zeros(0, np.uint64)
+        own = slice(starts[first], ends[last - 1])
+        place = np.arange(lengths.sum()) - np.repeat(begins, lengths)
+        hashes[first:last] = mix(np.add.reduceat(values[data[own][inside[own]]] * powers[place], begins))
     return Words(data, starts, ends, hashes, text, np.bincount(text, minlength=len(bounds) - 1))
 
 

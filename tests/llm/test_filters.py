@@ -46,6 +46,15 @@ def test_mixed_text_is_cut_into_language_spans(spark, documents, no_documents):
     assert label_languages(documents, fit_languages(no_documents)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_many_languages_and_long_texts(spark):
+    """150 made-up languages, each with words of its own; one text is longer than a piece of work."""
+    words = {f"l{i:03}": chr(97 + i % 26) * 3 + chr(97 + i // 26) * 3 for i in range(150)}
+    model = fit_languages(spark.createDataFrame([(f"{w} " * 50, lang) for lang, w in words.items()], "text string, lang string"))
+    texts = [(lang, f"{w} " * 20) for lang, w in words.items()] + [("l007", f"{words['l007']} " * 200_000)]
+    rows = label_languages(spark.createDataFrame(texts, "lang string, text string"), model).select("lang", "lang_pred", "lang_spans").collect()
+    assert all(r.lang == r.lang_pred and len(r.lang_spans) == 1 for r in rows)
+
+
 def test_grades_follow_the_rated_words(spark, documents, no_documents):
     rated = [(f"plain words about topic number {i} " + w * 3, g) for i in range(120) for w, g in (("awful ", 0), ("dull ", 1), ("fine ", 2))]
     model = fit_grades(spark.createDataFrame(rated, "text string, grade int"))
@@ -79,6 +88,7 @@ def test_a_capture_is_judged_by_the_list_of_its_time(spark):
         "list_name string, domain string, changed_at timestamp, listed boolean",
     )
     cases = [("http://b.com/x", day(5, 5), []), ("http://b.com", day(5, 6), ["ads"]), ("https://u@A.b.com:8/", day(8), ["ads", "bad"]), ("http://a.b.com", day(20), ["bad"]),
+             *[(u, day(8), ["ads"]) for u in ("http://b.com/a|b", "http://b.com/a b", "http://b.com/?q={x}", "http://b.com/100%", "http://a_b.b.com/x", "HTTP://b.com.?@c", "http://bücher.b.com#a")],
              ("http://xb.com", day(8), []), ("no url", day(8), []), (None, day(8), []), ("http://b.com", None, [])]
     captures = spark.createDataFrame([(i, u, t, "old") for i, (u, t, _) in enumerate(cases)], "id int, url string, fetched_at timestamp, host string")
     assert [r.blocked_by for r in judge_captures(captures, entries).orderBy("id").collect()] == [c[2] for c in cases]

@@ -20,6 +20,29 @@ def hourly_tips(fares: DataFrame, ts: str = "start_time") -> DataFrame:
     )
 
 
+def hour_end(ts: str = "start_time") -> Column:
+    """End of the UTC hour holding ts, as plain arithmetic that also fits into filters."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)) * 3600 + 3600)
+
+
+def came_after_hour(wait: str) -> Column:
+    """Whether a fare arrived more than ``wait`` after the end of its hour."""
+    return F.col("arrived_at") > hour_end() + F.expr(f"INTERVAL {wait}")
+
+
+def tip_totals(fares: DataFrame, wait: str = "60 seconds") -> DataFrame:
+    """Hourly tips as first published and as they stand: sums over the fares in time and over all, and how many were late.
+
+    A fare is late when it arrives more than ``wait`` after the end of its hour.
+    """
+    tip = F.col("tip").cast("double")
+    late = came_after_hour(wait)
+    return fares.groupBy(hour_end().alias("window_end"), "driver_id").agg(
+        F.sum(F.when(~late, tip)).alias("published_tips"), F.sum(tip).alias("corrected_tips"), F.count_if(late).alias("late_fares"),
+        F.max(F.unix_micros("arrived_at")).alias("last_arrival"),
+    )
+
+
 def top_one(df: DataFrame, group: list[str], value: str, tie: str) -> DataFrame:
     """Row with the greatest ``value`` per group, lowest ``tie`` on equal values.
 

@@ -18,11 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventflow.operators.rides import select_ride_events
+
 RIDE_SIDE = ["start_time", "taxi_id", "driver_id", "passenger_cnt", "arrived_at"]
 FARE_SIDE = ["start_time", "payment_type", "tip", "tolls", "total_fare", "arrived_at"]
 
 
-def _sequence(rides: DataFrame, fares: DataFrame) -> DataFrame:
+def record_sequence(rides: DataFrame, fares: DataFrame) -> DataFrame:
+    """START rows and fares as one table of records: ride_id, side, arrived_at and the record in ``r`` or ``f``."""
     ride_rec = F.struct(*[F.col(c) for c in RIDE_SIDE])
     fare_rec = F.struct(*[F.col(c) for c in FARE_SIDE])
     r = rides.select(
@@ -44,7 +47,8 @@ def fare_rec_type(fares: DataFrame) -> str:
     return "struct<" + ",".join(f"{c}:{fares.schema[c].dataType.simpleString()}" for c in FARE_SIDE) + ">"
 
 
-def _runs(events: DataFrame) -> DataFrame:
+def side_runs(events: DataFrame) -> DataFrame:
+    """Records with their run of same-side records, and whether a record waits at its end."""
     order = Window.partitionBy("ride_id").orderBy("arrived_at", "side", "_tb")
     upto = order.rowsBetween(Window.unboundedPreceding, 0)
     prev_side = F.lag("side").over(order)
@@ -66,7 +70,11 @@ def _runs(events: DataFrame) -> DataFrame:
 
 def pair_and_clear(rides: DataFrame, fares: DataFrame) -> DataFrame:
     """Pairs emitted by pair-and-clear matching of START rows and fares per ride_id."""
-    runs = _runs(_sequence(rides, fares))
+    return paired(side_runs(record_sequence(rides, fares)))
+
+
+def paired(runs: DataFrame) -> DataFrame:
+    """The pair that each run's first record completes, where the run before it left one waiting."""
     pairs = runs.where((F.col("_new") == 1) & F.coalesce(F.col("_prev_open"), F.lit(False)))
     ride = F.when(F.col("side") == 0, F.col("r")).otherwise(F.col("_prev_r"))
     fare = F.when(F.col("side") == 1, F.col("f")).otherwise(F.col("_prev_f"))
@@ -88,9 +96,17 @@ def pair_and_clear(rides: DataFrame, fares: DataFrame) -> DataFrame:
 
 def waiting_records(rides: DataFrame, fares: DataFrame) -> DataFrame:
     """Records still waiting for a partner after pair-and-clear has consumed both inputs."""
-    runs = _runs(_sequence(rides, fares))
-    last = runs.where(F.col("_is_last") & F.col("_open"))
-    return last.select(
+    return waiting_view(still_waiting(side_runs(record_sequence(rides, fares))))
+
+
+def still_waiting(runs: DataFrame) -> DataFrame:
+    """The records that wait at the end, as records of the sequence."""
+    return runs.where(F.col("_is_last") & F.col("_open")).select("ride_id", "side", "arrived_at", "r", "f", "_tb")
+
+
+def waiting_view(waiting: DataFrame) -> DataFrame:
+    """Waiting records with the columns of their side filled."""
+    return waiting.select(
         "ride_id",
         F.when(F.col("side") == 0, F.lit("ride")).otherwise(F.lit("fare")).alias("waiting"),
         F.col("r.arrived_at").alias("ride_arrived_at"),
@@ -138,3 +154,28 @@ def unmatched_fares(rides: DataFrame, fares: DataFrame) -> DataFrame:
     """Fares with no ride of the same ride_id and start time."""
     keys = rides.select("ride_id", "start_time")
     return fares.join(keys, ["ride_id", "start_time"], "left_anti").select(*fares.columns)
+
+
+def feed_records(rides: DataFrame, fares: DataFrame, skip_every: int | None = 1000) -> DataFrame:
+    """STARTs (ids divisible by ``skip_every`` withheld) and fares as one table: feed, ride_id, start_time, arrived_at."""
+    columns = ["ride_id", "start_time", "arrived_at"]
+    ride_part = select_ride_events(rides, starts=True, skip_every=skip_every).select(F.lit("ride").alias("feed"), *columns)
+    return ride_part.unionByName(fares.select(F.lit("fare").alias("feed"), *columns))
+
+
+def came_late(wait: str) -> Column:
+    """Whether a record arrived more than ``wait`` after its start time."""
+    return F.col("arrived_at") > F.col("start_time") + F.expr(f"INTERVAL {wait}")
+
+
+def has_partner(counts: Column) -> Column:
+    """Whether both feeds have a record that ``counts`` for the same ride id and start time."""
+    same = Window.partitionBy("ride_id", "start_time")
+    return F.bool_or(counts & (F.col("feed") == "ride")).over(same) & F.bool_or(counts & (F.col("feed") == "fare")).over(same)
+
+
+def account_for_records(records: DataFrame, wait: str) -> DataFrame:
+    """Each record of both feeds with its status: late, or matched or unmatched among those in time."""
+    late = came_late(wait)
+    status = F.when(late, "late").when(has_partner(~late), "matched").otherwise("unmatched")
+    return records.withColumn("status", status)

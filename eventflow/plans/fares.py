@@ -276,3 +276,17 @@ SELECT window_end, driver_id, ride_id, arrived_at, tip,
 FROM (SELECT date_trunc('hour', start_time) + INTERVAL 1 HOUR AS window_end, driver_id, ride_id, arrived_at,
              CAST(tip AS DOUBLE) AS tip FROM fare_events)
 """
+
+
+def hourly_tip_corrections(spark: SparkSession, data_dir: str, wait: str = "60 seconds") -> DataFrame:
+    """For each driver and hour with late fares: the tips first published, the tips with them, and their number."""
+    return A.tip_totals(read_table(spark, data_dir, "fare_events"), wait).where("late_fares > 0").drop("last_arrival")
+
+
+HOURLY_TIP_CORRECTIONS_SQL = """
+SELECT date_trunc('hour', start_time) + INTERVAL 1 HOUR AS window_end, driver_id,
+       sum(CAST(tip AS DOUBLE)) FILTER (arrived_at <= date_trunc('hour', start_time) + INTERVAL 61 MINUTE) AS published_tips,
+       sum(CAST(tip AS DOUBLE)) AS corrected_tips,
+       count(*) FILTER (arrived_at > date_trunc('hour', start_time) + INTERVAL 61 MINUTE) AS late_fares
+FROM fare_events GROUP BY 1, 2 HAVING late_fares > 0
+"""

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from eventflow.operators import aggregates as A
 from eventflow.operators import rides as R
-from eventflow.sources import export, logs
-from eventflow.sources.tables import read_table
 from eventflow.plans import telemetry
+from eventflow.sources import export, logs, runs
+from eventflow.sources.tables import read_table
+
+#: What identifies a landing line.
+LINE = ["file_name", "line_no"]
 
 
 def ingest_ride_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +49,29 @@ def export_ride_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.ride_records(read_table(spark, data_dir, "ride_events"))
 
 
+def recover_quarantined_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed ride events from ride log lines that the reader rejects but for white space, case or a ``T`` in a time."""
+    rejected = logs.quarantined(logs.parse_ride_lines(read_table(spark, data_dir, "ride_lines")), LINE)
+    return logs.accepted(logs.reread_ride_lines(rejected), LINE, logs.RIDE_COLUMNS)
+
+
+def recover_into(spark: SparkSession, quarantine: str, table: str) -> None:
+    """Read a quarantine of ride log lines again, add the rides it yields to ``table`` and keep the other lines.
+
+    ``quarantine`` is a table written by ``runs.write_run``, ``table`` one written by ``runs.append_new``. A
+    rerun, also one after a run that was cut short, adds no line twice.
+    """
+    parsed = logs.reread_ride_lines(runs.read_current(spark, quarantine))
+    runs.append_new(logs.accepted(parsed, LINE, logs.RIDE_COLUMNS), table, LINE)
+    runs.write_run(logs.quarantined(parsed, LINE), quarantine)
+
+
+def export_text_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid-tagged rides, car events and driving segments as text lines (write with ``export.write_text_layouts``)."""
+    rides = R.cleansed_ride_cells(read_table(spark, data_dir, "ride_events"))
+    return export.text_layouts(rides, ingest_car_log(spark, data_dir), telemetry.gap_segments(spark, data_dir))
+
+
 def transcode_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ride events encoded as binary message values and decoded back."""
     rides = read_table(spark, data_dir, "ride_events")

@@ -10,8 +10,9 @@ from eventflow.operators import matching as M
 from eventflow.operators.rides import select_ride_events
 from eventflow.plans import ingest
 from eventflow.plans.fares import LATEST_FARES_SQL, LATEST_RIDE_EVENTS_SQL
+from eventflow.session import new_checkpoint_location
 from eventflow.sources import logs
-from eventflow.sources.tables import read_table
+from eventflow.sources.tables import read_table, read_table_stream
 
 
 def _starts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +25,31 @@ def ride_fare_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_ride_fare_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records still waiting for a partner once the enrichment has consumed both feeds.
-
-    This is the batch statement of the enrichment's final state; the streaming
-    job's saved state is read with ``eventflow.streaming.enrichment.pending_from_state``.
-    """
-    return M.waiting_records(_starts(spark, data_dir), read_table(spark, data_dir, "fare_events"))
+    """Records still waiting for a partner, read from what the streaming enrichment saved after consuming both feeds."""
+    from eventflow.streaming.enrichment import pending_from_state, start_enrichment
+
+    folder = new_checkpoint_location(spark, "enrichment")
+    feeds = [read_table_stream(spark, data_dir, name) for name in ("ride_events", "fare_events")]
+    start_enrichment(*feeds, f"{folder}/tables", f"{folder}/checkpoint", {"availableNow": True}).awaitTermination()
+    return pending_from_state(spark, f"{folder}/tables")
+
+
+def expiring_join_side_outputs(spark: SparkSession, data_dir: str, wait: str = "60 seconds") -> DataFrame:
+    """Every START and fare record as matched in time, unmatched, or too late to be waited for."""
+    records = M.feed_records(read_table(spark, data_dir, "ride_events"), read_table(spark, data_dir, "fare_events"))
+    return M.account_for_records(records, wait)
+
+
+EXPIRING_JOIN_SIDE_OUTPUTS_SQL = """
+WITH records AS (
+  SELECT 'ride' AS feed, ride_id, start_time, arrived_at FROM ride_events WHERE is_start AND ride_id % 1000 <> 0
+  UNION ALL SELECT 'fare', ride_id, start_time, arrived_at FROM fare_events),
+in_time AS (SELECT DISTINCT feed, ride_id, start_time FROM records WHERE arrived_at <= start_time + INTERVAL 60 SECOND)
+SELECT *, CASE WHEN arrived_at > start_time + INTERVAL 60 SECOND THEN 'late'
+  WHEN EXISTS (SELECT 1 FROM in_time i WHERE i.feed <> r.feed AND i.ride_id = r.ride_id AND i.start_time = r.start_time) THEN 'matched'
+  ELSE 'unmatched' END AS status
+FROM records r
+"""
 
 
 def reconcile_rides_fares(spark: SparkSession, data_dir: str, tolerance_seconds: int = 0) -> DataFrame:

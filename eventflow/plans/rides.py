@@ -10,6 +10,7 @@ from eventflow.functions.timecols import MICROS_PER_MINUTE, micros_bucket, whole
 from eventflow.functions.timecols import ride_event_time as event_time_of
 from eventflow.operators import latest as L
 from eventflow.operators import rides as R
+from eventflow.operators.alerts import judged_rides, ride_facts, sent_alerts
 from eventflow.operators.ordered import position_in_order, running_max
 from eventflow.plans.fares import LATEST_RIDE_EVENTS_SQL, count_if, reason_rows, repeat_count
 from eventflow.sources.tables import read_table
@@ -339,6 +340,23 @@ WHERE NOT EXISTS (SELECT 1 FROM en WHERE en.ride_id = st.ride_id AND en.end_time
 """
 
 
+def stream_long_ride_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-ride alerts as sent when each ride's two hours had passed, and whether a late END withdrew them."""
+    return sent_alerts(judged_rides(ride_facts(_rides(spark, data_dir))))
+
+
+STREAM_LONG_RIDE_ALERTS_SQL = """
+WITH st AS (SELECT *, greatest(start_time + INTERVAL 121 MINUTE, arrived_at) AS alerted_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY arrived_at, start_time, taxi_id, driver_id) AS rn
+  FROM ride_events WHERE is_start) WHERE rn = 1),
+cl AS (SELECT st.ride_id, min(e.arrived_at) AS first_end, max(e.arrived_at) AS last_end
+  FROM st JOIN ride_events e ON e.ride_id = st.ride_id AND NOT e.is_start
+    AND e.end_time >= st.start_time AND e.end_time <= st.start_time + INTERVAL 2 HOUR GROUP BY 1)
+SELECT ride_id, start_time, taxi_id, driver_id, alerted_at, coalesce(last_end > alerted_at, false) AS withdrawn
+FROM st LEFT JOIN cl USING (ride_id) WHERE first_end IS NULL OR first_end > alerted_at
+"""
+
+
 def approx_active_taxis(spark: SparkSession, data_dir: str, rsd: float | None = None) -> DataFrame:
     """Distinct taxis per UTC hour of event time, and the exact row count.
 

@@ -1,9 +1,8 @@
 """Car telemetry jobs: driving statistics per hour, per silence-separated session and per stop segment.
 
-Segment boundaries are found on the table of distinct (car, time) points, with
-running sums split into time blocks, so one busy car never needs its whole
-history in one task; events then join back on (car, time) and aggregate per
-segment with partial aggregation.
+Sessions are session windows with mergeable statistics. Segments between stops are found on
+the table of distinct (car, time) points, with running sums split into time blocks, so one busy
+car never needs its whole history in one task; each point carries the measures of its events.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.timecols import micros_bucket
-from eventflow.operators.ordered import previous_in_order, running_sum
+from eventflow.operators.ordered import running_sum
 from eventflow.sources import logs
 from eventflow.sources.tables import read_table
 
@@ -49,15 +48,25 @@ def segment_stats_by_hour(events: DataFrame) -> DataFrame:
     return agg.select("car_id", "hour_start", "start_time", "length", "max_speed", "erraticness", "style")
 
 
+def points_of(events: DataFrame) -> DataFrame:
+    """One row per car and time, with whether the car stood still then and its events' speed and throttle."""
+    return events.groupBy("car_id", "ts").agg(
+        F.max((F.col("speed") == 0).cast("int")).alias("stop"), F.collect_list(F.struct("speed", "throttle")).alias("own")
+    )
+
+
+def events_of(points: DataFrame) -> DataFrame:
+    """The events that points carry."""
+    return points.select(*[c for c in points.columns if c != "own"], F.inline("own"))
+
+
 def gap_sessions(events: DataFrame, gap_seconds: int = 15) -> DataFrame:
-    """Sessions per car split where the next event comes more than ``gap_seconds`` after the last."""
-    points = events.select("car_id", "ts").distinct()
-    points = previous_in_order(points, ["car_id"], ["ts"], micros_bucket("ts", BLOCK_MICROS), ["ts"])
-    gap = F.unix_micros("ts") - F.unix_micros("prev_ts")
-    starts = F.when(F.col("prev_ts").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0)
-    points = running_sum(points, ["car_id"], ["ts"], micros_bucket("ts", BLOCK_MICROS), starts, "session")
-    tagged = events.join(points.select("car_id", "ts", "session"), ["car_id", "ts"])
-    agg = tagged.groupBy("car_id", "session").agg(*stats_aggs())
+    """Sessions per car split where the next event comes more than ``gap_seconds`` after the last.
+
+    Session windows whose statistics merge: each task first merges the sessions within its own rows, so a
+    busy car reaches the shuffle as a few partial sessions.
+    """
+    agg = events.groupBy("car_id", F.session_window("ts", f"{gap_seconds} seconds").alias("session")).agg(*stats_aggs())
     return agg.withColumn("style", style()).select(
         "car_id", "start_time", "end_time", "length", "max_speed", "erraticness", "style"
     )
@@ -69,12 +78,10 @@ def stop_segments(events: DataFrame) -> DataFrame:
     The part after a car's last stop, or all of a car that never stops, is
     open (``is_closed`` false).
     """
-    points = events.groupBy("car_id", "ts").agg(F.max((F.col("speed") == 0).cast("int")).alias("stop"))
+    points = points_of(events)
     points = running_sum(points, ["car_id"], ["ts"], micros_bucket("ts", BLOCK_MICROS), F.col("stop"), "stops_so_far")
     totals = points.groupBy("car_id").agg(F.sum("stop").alias("stops"))
-    moving = points.where(F.col("stop") == 0).select("car_id", "ts", "stops_so_far")
-    tagged = events.join(moving, ["car_id", "ts"])
-    agg = tagged.groupBy("car_id", "stops_so_far").agg(*stats_aggs())
+    agg = events_of(points.where(F.col("stop") == 0)).groupBy("car_id", "stops_so_far").agg(*stats_aggs())
     return (
         agg.join(totals, "car_id")
         .withColumn("style", style())

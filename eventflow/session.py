@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 # Session settings every job needs: UTC wall clock for hour and date buckets,
-# adaptive execution for shuffle sizing and skewed joins.
+# adaptive execution for shuffle sizing and skewed joins, sessions merged before the shuffle.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -27,13 +29,15 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster in spark.checkpoint.dir.
 
-    Jobs that cut lineage or keep streaming state put their files below it.
-    Raises when the setting is absent: a machine-local folder would not survive
-    the loss of an executor.
+    Jobs that cut lineage or keep streaming state put their files below it. Where it is
+    unset, a session on one machine gets a temporary folder; a cluster raises, since a
+    machine-local folder would not survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not root and spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix="eventflow-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     return root

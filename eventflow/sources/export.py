@@ -7,12 +7,15 @@ use Java's shortest round-trip text, NaN as ``NaN``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions.parse import CLOCK_FORMAT
 from eventflow.functions.timecols import ride_event_time
 from eventflow.sources import logs
+from eventflow.sources.runs import write_text_run
 
 
 def ride_line(layout: str = "log") -> Column:
@@ -44,13 +47,44 @@ def ride_records(rides: DataFrame) -> DataFrame:
     return rides.select(F.to_date(ride_event_time()).alias("event_date"), ride_line().alias("line"))
 
 
-def write_ride_records(rides: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ride rows as text files under one ``event_date=...`` folder per date.
+def write_ride_records(rides: DataFrame, path: str) -> str:
+    """Write ride rows as text files, one ``event_date=...`` folder per date, in place of what ``path`` held before.
 
-    ``mode="overwrite"`` replaces an earlier output at ``path``; the default
-    refuses to touch an existing folder.
+    The new output is a version of its own that readers (``runs.read_text_run``) switch to once it is whole.
     """
-    ride_records(rides).write.mode(mode).partitionBy("event_date").text(path)
+    return write_text_run(ride_records(rides), path, ["event_date"])
+
+
+def number(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
+def tagged_ride_line() -> Column:
+    """Text of a grid-tagged ride: start then end time, and its two cells at the end."""
+    return F.concat_ws(",", ride_line("display"), number("start_cell"), number("end_cell"))
+
+
+def car_line() -> Column:
+    """Text of a car event: id, epoch milliseconds, longitude, latitude, speed, throttle and engine load."""
+    return F.concat_ws(",", F.coalesce("id", F.lit("")), F.unix_millis("ts").cast("string"), *map(number, ["longitude", "latitude", "speed", "throttle", "engine_load"]))
+
+
+def segment_line() -> Column:
+    """Text of a driving segment, as in ``1772409600000,12 events,87 kph,crazy``."""
+    return F.concat_ws(
+        ",", F.unix_millis("start_time").cast("string"), F.concat(number("length"), F.lit(" events")), F.concat(number("max_speed"), F.lit(" kph")), F.coalesce("style", F.lit(""))
+    )
+
+
+def text_layouts(tagged_rides: DataFrame, car_events: DataFrame, segments: DataFrame) -> DataFrame:
+    """(kind, line) for grid-tagged rides, car events and driving segments."""
+    kinds = (("ride", tagged_rides, tagged_ride_line()), ("car", car_events, car_line()), ("segment", segments, segment_line()))
+    return reduce(DataFrame.unionByName, [rows.select(F.lit(kind).alias("kind"), line.alias("line")) for kind, rows, line in kinds])
+
+
+def write_text_layouts(lines: DataFrame, path: str) -> str:
+    """Write (kind, line) rows as text files, one folder per kind; all folders replace the earlier ones together."""
+    return write_text_run(lines, path, ["kind"])
 
 
 def fare_line() -> Column:

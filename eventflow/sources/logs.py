@@ -83,6 +83,27 @@ def parse_ride_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return _staged(lines, stages, reason, ["_f", "_tag", "_own", "_other"])
 
 
+# White space that a second reading ignores around fields.
+LOOSE_SPACE = " \t\r\n"
+
+
+def tidied_ride_line(value: str = "value") -> Column:
+    """A ride log line without white space around its fields, its tag in capitals and its times without a ``T``."""
+    def tidied(field: Column, i: Column) -> Column:
+        bare = F.btrim(field, F.lit(LOOSE_SPACE))
+        tag = F.when(bare.rlike(r"^[sS][tT][aA][rR][tT]\z"), "START").when(bare.rlike(r"^[eE][nN][dD]\z"), "END").otherwise(bare)
+        time = F.regexp_replace(bare, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})\z", "$1 $2")
+        return F.when(i == 1, tag).when(i.isin(2, 3), time).otherwise(bare)
+
+    return F.array_join(F.transform(F.split(value, ","), tidied), ",")
+
+
+def reread_ride_lines(rejected: DataFrame, value: str = "value") -> DataFrame:
+    """Parse rejected ride log lines again, as ``parse_ride_lines`` does, once their white space, case and times are tidied."""
+    tidy = rejected.drop("reason").withColumn("_tidy", tidied_ride_line(value))
+    return parse_ride_lines(tidy, "_tidy").drop("_tidy")
+
+
 def parse_fare_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Fare log layout: ride, taxi, driver, start time, payment type, tip, tolls, total.
 

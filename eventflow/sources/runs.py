@@ -12,6 +12,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _filesystem(spark: SparkSession, path: str):
@@ -49,10 +50,50 @@ def read_latest(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     return spark.read.parquet(root.rstrip("/") + "/" + done[-1])
 
 
+def _stamp(at: dt.datetime | None = None) -> str:
+    return (at or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%dT%H%M%S%fZ")
+
+
 def write_run(df: DataFrame, root: str, run_at: dt.datetime | None = None) -> str:
     """Write a job's result as the table's new current version, named by the run time (UTC)."""
-    stamp = (run_at or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%dT%H%M%S%fZ")
-    return write_version(df, root, f"run={stamp}")
+    return write_version(df, root, f"run={_stamp(run_at)}")
+
+
+def write_text_run(lines: DataFrame, root: str, partition_by: list[str]) -> str:
+    """Write text lines as the new current version, one folder per value of ``partition_by``.
+
+    All folders switch together: readers see the whole earlier version until this one is committed.
+    """
+    folder = f"{root.rstrip('/')}/run={_stamp()}-{uuid.uuid4().hex}"
+    lines.write.partitionBy(*partition_by).text(folder)
+    return folder
+
+
+def read_text_run(spark: SparkSession, root: str) -> DataFrame:
+    """Lines (``value``) and partition columns of the newest version written by ``write_text_run``."""
+    done = committed_versions(spark, root, "run=")
+    if not done:
+        raise FileNotFoundError(f"no committed version under {root}")
+    return spark.read.text(f"{root.rstrip('/')}/{done[-1]}")
+
+
+def append_new(df: DataFrame, root: str, keys: list[str]) -> str:
+    """Append the rows whose keys the table under ``root`` doesn't have yet, so a rerun adds none twice.
+
+    The append is one committed folder; one that was cut short is not part of the table.
+    """
+    added = df
+    if committed_versions(df.sparkSession, root, "add="):
+        added = df.join(read_appended(df.sparkSession, root).select(*keys), keys, "left_anti").select(df.columns)
+    return write_version(added, root, f"add={_stamp()}")
+
+
+def read_appended(spark: SparkSession, root: str) -> DataFrame:
+    """All rows of a table written by ``append_new``."""
+    done = committed_versions(spark, root, "add=")
+    if not done:
+        raise FileNotFoundError(f"nothing has been added under {root}")
+    return spark.read.parquet(*[f"{root.rstrip('/')}/{name}" for name in done])
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
@@ -63,14 +104,16 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
 BATCH_COLUMN = "_batch"
 
 
-def write_changes(df: DataFrame, root: str, batch_id: int) -> None:
-    """Append one micro-batch's changed rows to a change log; a replayed batch id is skipped."""
-    version = f"batch={batch_id:012d}"
-    if any(n.startswith(version + "-") for n in committed_versions(df.sparkSession, root, "batch=")):
-        return
-    from pyspark.sql import functions as F
+def write_changes(df: DataFrame, root: str, batch_id: int) -> str | None:
+    """Append one micro-batch's changed rows to a change log; returns the folder written.
 
-    write_version(df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), root, version)
+    A replayed batch id is skipped. Only that batch's own folders are looked up, however long the log is.
+    """
+    version = f"batch={batch_id:012d}"
+    fs, done = _filesystem(df.sparkSession, f"{root.rstrip('/')}/{version}-*/_SUCCESS")
+    if fs.globStatus(done):
+        return None
+    return write_version(df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), root, version)
 
 
 def _batch_of(name: str) -> int:
@@ -101,8 +144,6 @@ def compact_changes(spark: SparkSession, root: str, reduce) -> str | None:
     Readers switch to the base once it is committed; older folders stay in
     place and can be removed by the table's owner.
     """
-    from pyspark.sql import functions as F
-
     names = committed_versions(spark, root, "batch=") + committed_versions(spark, root, "base=")
     if not names:
         return None
@@ -115,8 +156,13 @@ def compact_changes(spark: SparkSession, root: str, reduce) -> str | None:
 
 def latest_rows(changes: DataFrame, keys: list[str]) -> DataFrame:
     """The newest change row per key (update-mode rows carry a key's full current value)."""
-    from pyspark.sql import functions as F
-
     values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
     best = changes.groupBy(*keys).agg(F.max(F.struct(BATCH_COLUMN, *values)).alias("_v"))
     return best.select(*keys, *[F.col("_v." + c).alias(c) for c in values])
+
+
+def remove_own(spark: SparkSession, folders: list[str]) -> None:
+    """Remove version folders that the caller wrote in this same run."""
+    for folder in folders:
+        fs, path = _filesystem(spark, folder)
+        fs.delete(path, True)

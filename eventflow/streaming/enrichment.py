@@ -1,130 +1,47 @@
-"""Streaming ride-fare enrichment with keyed state, and a batch reader for that state.
+"""Streaming ride-fare enrichment that keeps waiting records as a table, and a reader for that table.
 
-Rides and fares arrive as two streams, are tagged and unioned, and grouped by
-ride_id into ``applyInPandasWithState``. Each key keeps at most one waiting
-ride and one waiting fare; a pair is emitted when both are present and the
-state is cleared. Records of a micro-batch are taken in arrival order, a
-ride before a fare on equal times. The state lives in the checkpoint, so a
-restarted query resumes with the waiting records; ``pending_from_state``
-reads them back as a table without touching the inputs.
+Rides and fares arrive as two streams and become one sequence of records. Each
+micro-batch takes the records that still wait together with its new ones through the
+same pair-and-clear matching as the batch job, writes the pairs, and keeps what waits then.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from eventflow.session import ship_by_value
 
-ship_by_value(__name__)
+from eventflow.operators import matching as M
+from eventflow.operators.rides import select_ride_events
+from eventflow.streaming.steps import kept_table, output, start_steps
 
-RIDE_FIELDS = ["start_time", "taxi_id", "driver_id", "passenger_cnt", "ride_arrived_at"]
-FARE_FIELDS = ["fare_start_time", "payment_type", "tip", "tolls", "total_fare", "fare_arrived_at"]
-PAIR_SCHEMA = (
-    "ride_id bigint, start_time timestamp, taxi_id bigint, driver_id bigint, passenger_cnt smallint, "
-    "ride_arrived_at timestamp, fare_start_time timestamp, payment_type string, tip float, tolls float, "
-    "total_fare float, fare_arrived_at timestamp"
-)
-STATE_SCHEMA = (
-    "has_ride boolean, start_time timestamp, taxi_id bigint, driver_id bigint, passenger_cnt smallint, "
-    "ride_arrived_at timestamp, has_fare boolean, fare_start_time timestamp, payment_type string, tip float, "
-    "tolls float, total_fare float, fare_arrived_at timestamp"
+WAITING = (
+    "ride_id bigint, side int, arrived_at timestamp, "
+    "r struct<start_time:timestamp,taxi_id:bigint,driver_id:bigint,passenger_cnt:smallint,arrived_at:timestamp>, "
+    "f struct<start_time:timestamp,payment_type:string,tip:float,tolls:float,total_fare:float,arrived_at:timestamp>, _tb bigint"
 )
-STATE_ORDER = ["has_ride", *RIDE_FIELDS, "has_fare", *FARE_FIELDS]
-# Integer fields, which pandas widens to float when rides and fares share a frame.
-INTEGER_FIELDS = {"taxi_id", "driver_id", "passenger_cnt"}
-
-
-def _plain(field: str, value):
-    if value is None or (isinstance(value, float) and value != value):
-        return None
-    return int(value) if field in INTEGER_FIELDS else value
 
 
-def tag_inputs(rides: DataFrame, fares: DataFrame) -> DataFrame:
-    """One stream of START rides (side 0) and fares (side 1) with the fields of both."""
-    ride_part = rides.where(F.col("is_start")).select(
-        "ride_id", F.lit(0).alias("side"), F.col("arrived_at").alias("at"),
-        "start_time", "taxi_id", "driver_id", "passenger_cnt", F.col("arrived_at").alias("ride_arrived_at"),
-        F.lit(None).cast("timestamp").alias("fare_start_time"), F.lit(None).cast("string").alias("payment_type"),
-        F.lit(None).cast("float").alias("tip"), F.lit(None).cast("float").alias("tolls"),
-        F.lit(None).cast("float").alias("total_fare"), F.lit(None).cast("timestamp").alias("fare_arrived_at"),
-    )
-    fare_part = fares.select(
-        "ride_id", F.lit(1).alias("side"), F.col("arrived_at").alias("at"),
-        F.lit(None).cast("timestamp").alias("start_time"), F.lit(None).cast("bigint").alias("taxi_id"),
-        F.lit(None).cast("bigint").alias("driver_id"), F.lit(None).cast("smallint").alias("passenger_cnt"),
-        F.lit(None).cast("timestamp").alias("ride_arrived_at"),
-        F.col("start_time").alias("fare_start_time"), "payment_type", "tip", "tolls", "total_fare",
-        F.col("arrived_at").alias("fare_arrived_at"),
-    )
-    return ride_part.unionByName(fare_part)
-
+def start_enrichment(
+    rides: DataFrame, fares: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Pair STARTs with fares as they arrive; steps every 10 seconds by default.
 
-def pair_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Advance one ride_id's pair-and-clear state over a micro-batch of its records."""
-    (ride_id,) = key
-    slot = dict(zip(STATE_ORDER, state.get)) if state.exists else {"has_ride": False, "has_fare": False}
-    frames = [b for b in batches if not b.empty]
-    pairs = []
-    if frames:
-        records = pd.concat(frames).sort_values(["at", "side"], kind="stable")
-        for rec in records.to_dict("records"):
-            if rec["side"] == 0:
-                slot.update({f: _plain(f, rec[f]) for f in RIDE_FIELDS}, has_ride=True)
-            else:
-                slot.update({f: _plain(f, rec[f]) for f in FARE_FIELDS}, has_fare=True)
-            if slot.get("has_ride") and slot.get("has_fare"):
-                pairs.append({"ride_id": ride_id, **{f: slot[f] for f in RIDE_FIELDS + FARE_FIELDS}})
-                slot = {"has_ride": False, "has_fare": False}
-    if slot.get("has_ride") or slot.get("has_fare"):
-        state.update(tuple(slot.get(f) for f in STATE_ORDER))
-    elif state.exists:
-        state.remove()
-    columns = [c.split()[0] for c in PAIR_SCHEMA.split(", ")]
-    yield pd.DataFrame(pairs, columns=columns)
+    Pairs are read with ``paired_rides``, the records that still wait with ``pending_from_state``.
+    """
 
+    def step(batch: DataFrame, kept: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        runs = M.side_runs(kept["waiting"].unionByName(batch))
+        return {"pairs": M.paired(runs), "waiting": M.still_waiting(runs)}
 
-def enrichment_stream(rides: DataFrame, fares: DataFrame) -> DataFrame:
-    tagged = tag_inputs(rides, fares)
-    return tagged.groupBy("ride_id").applyInPandasWithState(
-        pair_step, PAIR_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    records = M.record_sequence(select_ride_events(rides, starts=True), fares)
+    return start_steps(records, step, {"waiting": WAITING}, folder, checkpoint, trigger)
 
 
-def start_enrichment(
-    rides: DataFrame, fares: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Pairs of rides and fares into a Parquet folder; checkpointed every 10 seconds by default."""
-    return (
-        enrichment_stream(rides, fares)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": "10 seconds"}))
-        .start()
-    )
+def paired_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """All pairs that the enrichment has written."""
+    return output(spark, folder, "pairs")
 
 
-def pending_from_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Records still waiting for a partner, read from the enrichment query's saved state."""
-    raw = spark.read.format("statestore").load(checkpoint)
-    value = raw.select(F.col("key.ride_id").alias("ride_id"), F.col("value.groupState").alias("s"))
-    waiting = value.where(F.col("s").isNotNull() & (F.col("s.has_ride") | F.col("s.has_fare")))
-    return waiting.select(
-        "ride_id",
-        F.when(F.col("s.has_ride"), F.lit("ride")).otherwise(F.lit("fare")).alias("waiting"),
-        F.col("s.ride_arrived_at").alias("ride_arrived_at"),
-        F.col("s.start_time").alias("start_time"),
-        F.col("s.passenger_cnt").alias("passenger_cnt"),
-        F.col("s.fare_arrived_at").alias("fare_arrived_at"),
-        F.col("s.payment_type").alias("payment_type"),
-        F.col("s.tip").alias("tip"),
-        F.col("s.total_fare").alias("total_fare"),
-    )
+def pending_from_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Records still waiting for a partner, as the enrichment last saved them."""
+    return M.waiting_view(kept_table(spark, folder, "waiting", WAITING))

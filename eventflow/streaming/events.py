@@ -1,4 +1,4 @@
-"""Event-time streaming jobs: alerts, reconciliation, sensor latches and windows.
+"""Event-time streaming jobs: reconciliation, sensor latches and windows.
 
 Joins between streams are bounded in time on both sides, so Spark evicts
 state once the watermark passes; unmatched rows of outer joins are emitted
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventflow.operators import latest as L
+from eventflow.operators import matching as M
 from eventflow.operators import rides as R
 from eventflow.plans.sensors import FAULT_THRESHOLD, window_readings, window_stats
 from eventflow.session import ship_by_value
@@ -33,47 +34,21 @@ def _sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, parti
     return file_sink(df, path, checkpoint, trigger, partition_by=partition_by)
 
 
-def long_ride_alerts_stream(rides: DataFrame, limit_hours: int = 2, delay: str = TAXI_DELAY) -> DataFrame:
-    """START rows with no END of the same ride in [start, start + limit], emitted once the limit has passed.
-
-    A time-bounded left outer join of the START and END branches of one ride
-    stream: a START's row comes out, with no END, when the watermark passes
-    its start plus the limit. A START sent again within the delay alerts once.
-    """
-    starts = R.select_ride_events(rides, starts=True).select(
-        "ride_id", "start_time", "taxi_id", "driver_id"
-    ).withWatermark("start_time", delay).dropDuplicatesWithinWatermark(["ride_id"])
-    ends = R.select_ride_events(rides, starts=False).select(
-        F.col("ride_id").alias("end_ride_id"), F.col("end_time").alias("end_at")
-    ).withWatermark("end_at", delay)
-    cond = (
-        (F.col("ride_id") == F.col("end_ride_id"))
-        & (F.col("end_at") >= F.col("start_time"))
-        & (F.col("end_at") <= F.col("start_time") + F.expr(f"INTERVAL {int(limit_hours)} HOURS"))
-    )
-    joined = starts.join(ends, cond, "leftOuter")
-    return joined.where(F.col("end_ride_id").isNull()).select("ride_id", "start_time", "taxi_id", "driver_id")
-
-
-def start_long_ride_alerts(
-    rides: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, delay: str = TAXI_DELAY
-) -> StreamingQuery:
-    """Alerts into a folder; ``delay`` is how late an event may arrive and still count."""
-    return _sink(long_ride_alerts_stream(rides, delay=delay), out, checkpoint, trigger)
-
-
 def reconcile_stream(rides: DataFrame, fares: DataFrame, skip_every: int | None = 1000, delay: str = TAXI_DELAY) -> DataFrame:
     """START rides and fares matched on ride id and start time, with unmatched ones on each side.
 
     A full outer stream-stream join whose keys include the watermarked start
     time: matches come out at once, and a record still alone when the
-    watermark passes its start time comes out as unmatched.
+    watermark passes its start time comes out as unmatched. Records that arrive
+    more than ``delay`` after their start time take no part and come out as late.
     """
-    r = R.select_ride_events(rides, starts=True, skip_every=skip_every).select(
+    late = M.came_late(delay)
+    starts = R.select_ride_events(rides, starts=True, skip_every=skip_every)
+    r = starts.where(~late).select(
         F.col("ride_id").alias("r_id"), F.col("arrived_at").alias("ride_arrived_at"),
         F.col("start_time").alias("ride_start_time"),
     ).withWatermark("ride_start_time", delay)
-    f = fares.select(
+    f = fares.where(~late).select(
         F.col("ride_id").alias("f_id"), F.col("arrived_at").alias("fare_arrived_at"),
         F.col("start_time").alias("fare_start_time"), "tip", "total_fare",
     ).withWatermark("fare_start_time", delay)
@@ -84,18 +59,23 @@ def reconcile_stream(rides: DataFrame, fares: DataFrame, skip_every: int | None
         .when(F.col("f_id").isNull(), F.lit("unmatched_ride"))
         .otherwise(F.lit("matched"))
     )
-    return joined.select(
+    told = joined.select(
         status.alias("status"), F.coalesce("r_id", "f_id").alias("ride_id"), "ride_arrived_at", "ride_start_time",
         "fare_arrived_at", "fare_start_time", "tip", "total_fare",
     )
+    late_rides = starts.where(late).select(F.lit("late_ride").alias("status"), "ride_id", F.col("arrived_at").alias("ride_arrived_at"), F.col("start_time").alias("ride_start_time"))
+    late_fares = fares.where(late).select(
+        F.lit("late_fare").alias("status"), "ride_id", F.col("arrived_at").alias("fare_arrived_at"), F.col("start_time").alias("fare_start_time"), "tip", "total_fare"
+    )
+    return told.unionByName(late_rides, allowMissingColumns=True).unionByName(late_fares, allowMissingColumns=True)
 
 
 def start_reconcile(
     rides: DataFrame, fares: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, delay: str = TAXI_DELAY
 ) -> StreamingQuery:
-    """Reconciliation into one folder per status: matched, unmatched_ride and unmatched_fare.
+    """Reconciliation into one folder per status: matched, unmatched_ride, unmatched_fare, late_ride and late_fare.
 
-    ``delay`` is how late a record may arrive and still appear; set it to the feeds' worst lateness.
+    ``delay`` is how late a record may arrive and still find its partner.
     """
     return _sink(reconcile_stream(rides, fares, delay=delay), out, checkpoint, trigger, partition_by=["status"])
 
@@ -250,18 +230,23 @@ def start_gap_sessions(
 
 
 def unmatched_fares_stream(rides: DataFrame, fares: DataFrame, skip_every: int | None = 1000, delay: str = TAXI_DELAY) -> DataFrame:
-    """Fare rows, unchanged, for which no START of the same ride id and start time arrived within the wait."""
-    starts = R.select_ride_events(rides, starts=True, skip_every=skip_every).select(
+    """Fare rows for which no START of the same ride id and start time arrived within the wait, and those later than it.
+
+    ``status`` is unmatched or late.
+    """
+    late = M.came_late(delay)
+    starts = R.select_ride_events(rides, starts=True, skip_every=skip_every).where(~late).select(
         F.col("ride_id").alias("r_id"), F.col("start_time").alias("r_start")
     ).withWatermark("r_start", delay)
-    watermarked = fares.withWatermark("start_time", delay)
+    watermarked = fares.where(~late).withWatermark("start_time", delay)
     cond = (F.col("ride_id") == F.col("r_id")) & (F.col("start_time") == F.col("r_start"))
     joined = watermarked.join(starts, cond, "leftOuter")
-    return joined.where(F.col("r_id").isNull()).select(*fares.columns)
+    alone = joined.where(F.col("r_id").isNull()).select(*fares.columns, F.lit("unmatched").alias("status"))
+    return alone.unionByName(fares.where(late).withColumn("status", F.lit("late")))
 
 
 def start_unmatched_fares(
     rides: DataFrame, fares: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, delay: str = TAXI_DELAY
 ) -> StreamingQuery:
-    """Fares that never found their ride, written to ``out`` once their wait, ``delay``, has passed."""
-    return _sink(unmatched_fares_stream(rides, fares, delay=delay), out, checkpoint, trigger)
+    """Fares that never found their ride, written once their wait, ``delay``, has passed; late fares have their own folder."""
+    return _sink(unmatched_fares_stream(rides, fares, delay=delay), out, checkpoint, trigger, partition_by=["status"])

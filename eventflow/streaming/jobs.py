@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -79,32 +79,61 @@ def hourly_tips_stream(fares: DataFrame, delay: str = TAXI_DELAY) -> DataFrame:
     )
 
 
-def start_hourly_tips(fares: DataFrame, out: str, checkpoint: str, delay: str = TAXI_DELAY, trigger: dict | None = None):
-    """Finished hours of per-driver tips, appended once each.
+def write_top_drivers(tips: DataFrame, out: str, batch_id: int) -> None:
+    """Log changed hourly tips, then the top driver of each hour they belong to, from all tips of the hour."""
+    write_changes(tips, f"{out}/tips", batch_id)
+    hours = [r.window_end for r in tips.select("window_end").distinct().collect()]
+    current = read_update_table(tips.sparkSession, f"{out}/tips", ["window_end", "driver_id"], F.col("window_end").isin(hours))
+    write_changes(A.top_one(current, ["window_end"], "tips", "driver_id"), f"{out}/top", batch_id)
 
-    A fare arriving after its hour was written is dropped, so choose ``delay``
-    at least as long as the feed's worst lateness, or use
-    ``start_hourly_tips_table`` where every late fare must count.
+
+def start_hourly_top_driver(fares: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the top-tipped driver of every hour current: a late fare, however late, corrects its hour.
+
+    Each micro-batch works out the hours again that it changed. Read with ``current_top_drivers``.
     """
-    tips = hourly_tips_stream(fares, delay).select(F.col("w.end").alias("window_end"), "driver_id", "tips")
-    return file_sink(tips, out, checkpoint, trigger)
+    return (
+        A.hourly_tips(fares).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: write_top_drivers(batch, out, batch_id))
+        .trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+    )
+
 
+def current_top_drivers(spark, out: str) -> DataFrame:
+    """One row per hour: the driver with the most tips, lowest id on equal sums."""
+    return read_update_table(spark, f"{out}/top", ["window_end"]).select("window_end", "driver_id", "tips")
 
-def start_hourly_top_driver(fares: DataFrame, out: str, checkpoint: str, delay: str = TAXI_DELAY, trigger: dict | None = None):
-    """Top-tipped driver per finished hour, written once per hour.
 
-    Two chained event-time aggregations: tips per (hour, driver), then the
-    best driver per hour, grouped by the first window's event time so the
-    watermark carries through both. An hour is written when the watermark
-    passes it; fares arriving later than ``delay`` are dropped, so set the
-    delay to the feed's worst lateness.
+def write_corrections(totals: DataFrame, folder: str, batch_id: int, wait: str) -> None:
+    """Log changed totals, publish the hours that closed since the last batch, and log what late fares correct."""
+    spark = totals.sparkSession
+    write_changes(totals, f"{folder}/totals", batch_id)
+    write_changes(totals.where("late_fares > 0").drop("last_arrival"), f"{folder}/corrections", batch_id)
+    arrivals = read_changes(spark, f"{folder}/totals").groupBy(F.col("_batch") == batch_id).agg(F.max("last_arrival")).collect()
+    seen = {is_new: latest for is_new, latest in arrivals}
+    before, now = seen.get(False) or 0, max(x or 0 for x in seen.values()) if seen else 0
+    closes = F.unix_micros(F.col("window_end") + F.expr(f"INTERVAL {wait}"))
+    closed = read_update_table(spark, f"{folder}/totals", ["window_end", "driver_id"], (closes >= before) & (closes < now))
+    write_changes(closed.where("published_tips is not null").select("window_end", "driver_id", "published_tips"), f"{folder}/published", batch_id)
+
+
+def start_tip_corrections(fares: DataFrame, folder: str, checkpoint: str, wait: str = "60 seconds", trigger: dict | None = None) -> list[StreamingQuery]:
+    """Publish each driver's hourly tips ``wait`` after the hour's end, and correct them when late fares arrive.
+
+    Outputs under ``folder``: ``published`` (each hour's totals once), ``late_fares`` (the late rows themselves) and
+    ``corrections`` (read with ``current_corrections``). Fares come in arrival order.
     """
-    tips = hourly_tips_stream(fares, delay)
-    best = tips.groupBy(F.window(F.window_time("w"), "1 hour").alias("hour")).agg(
-        F.max(F.struct(F.col("tips"), (-F.col("driver_id")).alias("neg"))).alias("b")
+    totals = (
+        A.tip_totals(fares, wait).writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/totals")
+        .foreachBatch(lambda batch, batch_id: write_corrections(batch, folder, batch_id, wait))
+        .trigger(**(trigger or {"processingTime": "10 seconds"})).start()
     )
-    out_df = best.select(F.col("hour.end").alias("window_end"), (-F.col("b.neg")).alias("driver_id"), F.col("b.tips").alias("tips"))
-    return file_sink(out_df, out, checkpoint, trigger)
+    return [totals, file_sink(fares.where(A.came_after_hour(wait)), f"{folder}/late_fares", f"{checkpoint}/late_fares", trigger)]
+
+
+def current_corrections(spark, folder: str) -> DataFrame:
+    """For each driver and hour with late fares: the tips first published, the tips with them, and their number."""
+    return read_update_table(spark, f"{folder}/corrections", ["window_end", "driver_id"])
 
 
 def start_update_table(aggregated: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
@@ -122,9 +151,10 @@ def start_update_table(aggregated: DataFrame, out: str, checkpoint: str, trigger
     )
 
 
-def read_update_table(spark, out: str, keys: list[str]) -> DataFrame:
-    """Current table of an update-mode change log: the newest row per key."""
-    return latest_rows(read_changes(spark, out), keys)
+def read_update_table(spark, out: str, keys: list[str], wanted: Column | None = None) -> DataFrame:
+    """Current table of an update-mode change log: the newest row per key, of all keys or those ``wanted``."""
+    changes = read_changes(spark, out)
+    return latest_rows(changes if wanted is None else changes.where(wanted), keys)
 
 
 def start_keyed_counts(events: DataFrame, keys: list[str], out: str, checkpoint: str, trigger: dict | None = None):
@@ -174,11 +204,6 @@ def current_ride_state(spark, out: str) -> DataFrame:
     return L.ride_state_view(merged)
 
 
-def merge_updates(table: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Replace the rows of ``table`` whose keys appear in ``updates`` (update-mode output) with the new rows."""
-    return table.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-
-
 def start_hourly_tips_table(fares: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Per-driver hourly tips kept current in an update table; late fares still count in their hour.
 
@@ -198,27 +223,18 @@ def hourly_tips_updates(fares: DataFrame, delay: str = TAXI_DELAY) -> DataFrame:
 
 
 def start_top_driver_from_landing(
-    fare_lines: DataFrame, out: str, quarantine: str, checkpoint: str, trigger: dict | None = None, delay: str = TAXI_DELAY
+    fare_lines: DataFrame, out: str, quarantine: str, checkpoint: str, trigger: dict | None = None
 ) -> list[StreamingQuery]:
-    """Raw fare lines to the top-tipped driver per finished hour, with a quarantine of bad lines.
-
-    ``delay`` is how late a fare may arrive and still count in its hour.
-    """
+    """Raw fare lines to the top-tipped driver per hour (see ``start_hourly_top_driver``), with a quarantine of bad lines."""
     parsed = logs.parse_fare_lines(fare_lines)
     fares = logs.accepted(parsed, ["file_name", "line_no"], logs.FARE_COLUMNS)
     bad = logs.quarantined(parsed, ["file_name", "line_no"])
     return [
-        start_hourly_top_driver(fares, out, os.path.join(checkpoint, "top"), delay=delay, trigger=trigger),
+        start_hourly_top_driver(fares, out, os.path.join(checkpoint, "top"), trigger),
         file_sink(bad, quarantine, os.path.join(checkpoint, "quarantine"), trigger),
     ]
 
 
-def hourly_top_driver_batch(fares: DataFrame) -> DataFrame:
-    """Batch form of the top-driver stream, for comparing a stream's output."""
-    tips = A.hourly_tips(fares)
-    return A.top_one(tips, ["window_end"], "tips", "driver_id").select("window_end", "driver_id", "tips")
-
-
 def landed_sides(rides: DataFrame, fares: DataFrame) -> DataFrame:
     """START lines and fare lines as one table of (ride_id, ride struct, fare struct), one side null."""
     r = rides.where(F.col("is_start")).select(
@@ -250,29 +266,30 @@ def landed_pairs_view(state: DataFrame) -> DataFrame:
 
 
 def start_landed_rides_fares(
-    ride_lines: DataFrame, fare_lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Raw ride and fare lines to the ride-fare pair table.
+    ride_lines: DataFrame, fare_lines: DataFrame, out: str, quarantine: str, checkpoint: str, trigger: dict | None = None
+) -> list[StreamingQuery]:
+    """Raw ride and fare lines to the ride-fare pair table, with a quarantine of the bad lines of both feeds.
 
     Both landing streams are parsed and unioned; each micro-batch appends its
     per-ride maxima to a change log once per batch id, and readers merge the
     log by maxima (``current_landed_pairs``), so a restart neither loses nor
     doubles a pair.
     """
-    rides = logs.accepted(logs.parse_ride_lines(ride_lines), ["file_name", "line_no"], logs.RIDE_COLUMNS)
-    fares = logs.accepted(logs.parse_fare_lines(fare_lines), ["file_name", "line_no"], logs.FARE_COLUMNS)
-    sides = landed_sides(rides, fares)
+    line, parsed_rides, parsed_fares = ["file_name", "line_no"], logs.parse_ride_lines(ride_lines), logs.parse_fare_lines(fare_lines)
+    sides = landed_sides(logs.accepted(parsed_rides, line, logs.RIDE_COLUMNS), logs.accepted(parsed_fares, line, logs.FARE_COLUMNS))
+    bad = [logs.quarantined(parsed, line).withColumn("feed", F.lit(feed)) for feed, parsed in (("rides", parsed_rides), ("fares", parsed_fares))]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         write_changes(landed_pairs_state(batch), out, batch_id)
 
-    return (
+    pairs = (
         sides.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", os.path.join(checkpoint, "pairs"))
         .foreachBatch(merge)
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
         .start()
     )
+    return [pairs, file_sink(bad[0].unionByName(bad[1]), quarantine, os.path.join(checkpoint, "quarantine"), trigger, partition_by=["feed"])]
 
 
 def current_landed_pairs(spark, out: str) -> DataFrame:

@@ -17,7 +17,8 @@ def _cases():
     for info in pkgutil.iter_modules(plans.__path__):
         module = importlib.import_module(f"eventflow.plans.{info.name}")
         for attr in dir(module):
-            if attr.endswith("_SQL") and hasattr(module, attr[:-4].lower()):
+            job = getattr(module, attr[:-4].lower(), None) if attr.endswith("_SQL") else None
+            if job is not None and job.__module__ == module.__name__:  # not what a module imports from another
                 yield pytest.param(module, attr[:-4].lower(), getattr(module, attr), id=attr[:-4].lower())
 
 

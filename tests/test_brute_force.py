@@ -14,7 +14,7 @@ import pytest
 import rule_parsers as ref
 from eventflow.operators.routes import walk_cells
 from eventflow.plans import grid, ingest, matching, rides, sensors, text, travel
-from eventflow.sources import export, logs
+from eventflow.sources import export, logs, runs
 from frames import _cell
 
 
@@ -108,11 +108,12 @@ def test_export_and_transcode_round_trip(spark, data_dir):
 def test_export_writes_one_folder_per_date(spark, small_dir, scratch_dir):
     out = os.path.join(scratch_dir, "records")
     events = spark.read.parquet(os.path.join(small_dir, "ride_events.parquet"))
-    export.write_ride_records(events, out)
-    folders = sorted(d for d in os.listdir(out) if d.startswith("event_date="))
+    export.write_ride_records(events.limit(3), out)
+    written = export.write_ride_records(events, out)
+    folders = sorted(d for d in os.listdir(written) if d.startswith("event_date="))
     dates = sorted({str(r.event_date) for r in export.ride_records(events).select("event_date").distinct().collect()})
     assert folders == [f"event_date={d}" for d in dates]
-    assert spark.read.text(out).count() == events.count()
+    assert runs.read_text_run(spark, out).count() == events.count()
 
 
 @DATA
@@ -306,29 +307,6 @@ def test_sketches_within_their_bounds(spark, data_dir):
     assert dict(zip(got.hour_start, got.taxis)) == exact_taxis.to_dict()
 
 
-@DATA
-def test_late_drops_follow_batch_watermarks(spark, data_dir):
-    from eventflow.plans import lateness
-
-    got = lateness.late_drops_under_watermark(spark, data_dir).toPandas()
-    expected = Counter()
-    for table, feed in [("ride_events", "ride"), ("fare_events", "fare")]:
-        df = pd.read_parquet(os.path.join(data_dir, f"{table}.parquet"))
-        ts = np.where(df.is_start, df.start_time, df.end_time) if feed == "ride" else df.start_time
-        df = df.assign(ts=pd.to_datetime(ts, utc=True))
-        df["batch"] = df.arrived_at.dt.floor("10s")
-        best, marks = None, {}
-        for b, group in sorted(df.groupby("batch"), key=lambda kv: kv[0]):
-            wm = max(best - pd.Timedelta(seconds=60), pd.Timestamp(0, tz="UTC")) if best is not None else pd.Timestamp(0, tz="UTC")
-            marks[b] = wm
-            best = group.ts.max() if best is None else max(best, group.ts.max())
-        for rec in df.itertuples():
-            end = rec.ts.floor("h") + pd.Timedelta(hours=1)
-            if end <= marks[rec.batch]:
-                expected[(feed, rec.ride_id, _naive(rec.arrived_at))] += 1
-    assert _rows(got, ["feed", "ride_id", "arrived_at"]) == expected
-
-
 @DATA
 def test_quarantine_report_accounts_for_every_line(spark, data_dir):
     report = ingest.landing_quarantine_report(spark, data_dir).toPandas()

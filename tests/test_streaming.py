@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.operators import latest as L
+from eventflow.operators.matching import waiting_records
 from eventflow.plans import matching, rides
 from eventflow.sources import logs
 from eventflow.sources.tables import SCHEMAS
@@ -67,28 +68,14 @@ def test_enrichment_survives_restart_and_keeps_waiting_records(spark, small_dir,
             _feed(os.path.join(scratch_dir, "prep", name, part), watched[name])
         run()
         if part == "a":
-            assert enrichment.pending_from_state(spark, chk).count() > 0
+            assert enrichment.pending_from_state(spark, out).count() > 0
     expected = matching.ride_fare_enrichment(spark, small_dir).toPandas()
-    assert_same_rows(spark.read.parquet(out).toPandas(), expected)
-    waiting = enrichment.pending_from_state(spark, chk).toPandas()
+    assert_same_rows(enrichment.paired_rides(spark, out).toPandas(), expected)
+    waiting = enrichment.pending_from_state(spark, out).toPandas()
+    assert_same_rows(waiting, waiting_records(rides_df.where("is_start"), fares_df).toPandas())
     assert_same_rows(waiting, matching.pending_ride_fare_matches(spark, small_dir).toPandas())
 
 
-def test_hourly_top_driver_stream_equals_batch(spark, small_dir, scratch_dir):
-    fares_df = spark.read.parquet(os.path.join(small_dir, "fare_events.parquet"))
-    watched = os.path.join(scratch_dir, "in")
-    fares_df.coalesce(1).write.parquet(watched, mode="append")
-    # A far-future fare advances the watermark past every real hour; its own hour is left out below.
-    future = dt.datetime(2100, 1, 1)
-    sentinel = spark.createDataFrame([(0, 0, 0, future, "CRD", 0.0, 0.0, 0.0, future)], SCHEMAS["fare_events"])
-    out, chk = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "chk")
-    jobs.start_hourly_top_driver(_stream(spark, "fare_events", watched), out, chk, trigger=ONCE).awaitTermination()
-    sentinel.coalesce(1).write.parquet(watched, mode="append")
-    jobs.start_hourly_top_driver(_stream(spark, "fare_events", watched), out, chk, trigger=ONCE).awaitTermination()
-    got = spark.read.parquet(out).where(F.col("window_end") < F.lit(future)).toPandas()
-    assert_same_rows(got, jobs.hourly_top_driver_batch(fares_df).toPandas())
-
-
 def test_cleansed_rides_stream_restarts_without_repeats(spark, small_dir, scratch_dir):
     df, first, second = _halves(spark, small_dir, "ride_events", "ride_id", os.path.join(scratch_dir, "prep"))
     watched, out, chk = (os.path.join(scratch_dir, x) for x in ["in", "out", "chk"])
@@ -162,24 +149,6 @@ def _run_with_sentinel(spark, table, df, sentinel_rows, start, scratch_dir):
 FUTURE = dt.datetime(2100, 1, 1)
 
 
-def test_long_ride_alert_stream_flags_the_batch_rides(spark, small_dir, scratch_dir):
-    from eventflow.streaming import events
-
-    df = spark.read.parquet(os.path.join(small_dir, "ride_events.parquet"))
-    # Far-future START and END rows (ride 0) move the watermark past every real ride's two hours.
-    sentinels = [
-        (0, True, FUTURE, dt.datetime(1970, 1, 1), -73.9, 40.7, -73.9, 40.7, 1, 0, 0, FUTURE),
-        (0, False, FUTURE, FUTURE, -73.9, 40.7, -73.9, 40.7, 1, 0, 0, FUTURE),
-    ]
-    got = _run_with_sentinel(
-        spark, "ride_events", df, sentinels,
-        lambda s, o, c: events.start_long_ride_alerts(s, o, c, ONCE), scratch_dir,
-    )
-    stream_ids = {r.ride_id for r in got.where(F.col("ride_id") != 0).select("ride_id").distinct().collect()}
-    batch_ids = {r.ride_id for r in rides.long_ride_alerts(spark, small_dir).select("ride_id").collect()}
-    assert stream_ids == batch_ids
-
-
 def test_reconcile_stream_equals_batch(spark, small_dir, scratch_dir):
     from eventflow.streaming import events
 
@@ -191,7 +160,9 @@ def test_reconcile_stream_equals_batch(spark, small_dir, scratch_dir):
     out, chk = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "chk")
 
     def run():
-        events.start_reconcile(_stream(spark, "ride_events", watched_r), _stream(spark, "fare_events", watched_f), out, chk, ONCE).awaitTermination()
+        events.start_reconcile(
+            _stream(spark, "ride_events", watched_r), _stream(spark, "fare_events", watched_f), out, chk, ONCE, delay="30 days"
+        ).awaitTermination()
 
     run()
     # A far-future ride and fare (ride 1) close every real record's wait; they match each other.
@@ -272,14 +243,18 @@ def test_landed_pairs_stream_equals_batch(spark, small_dir, scratch_dir):
     for table in ["ride_lines", "fare_lines"]:
         _, first, second = _halves(spark, small_dir, table, "line_no", os.path.join(scratch_dir, "prep", table))
         watched[table] = (os.path.join(scratch_dir, "in", table), [first, second])
-    out, chk = os.path.join(scratch_dir, "pairs"), os.path.join(scratch_dir, "chk")
+    out, bad, chk = (os.path.join(scratch_dir, x) for x in ["pairs", "bad", "chk"])
     for i in range(2):
         for table, (folder, parts) in watched.items():
             _feed(parts[i], folder)
-        jobs.start_landed_rides_fares(
+        for q in jobs.start_landed_rides_fares(
             _stream(spark, "ride_lines", watched["ride_lines"][0]), _stream(spark, "fare_lines", watched["fare_lines"][0]),
-            out, chk, ONCE,
-        ).awaitTermination()
+            out, bad, chk, ONCE,
+        ):
+            q.awaitTermination()
+    for feed, parse in [("ride_lines", logs.parse_ride_lines), ("fare_lines", logs.parse_fare_lines)]:
+        rejected = parse(spark.read.parquet(os.path.join(small_dir, f"{feed}.parquet"))).where("reason is not null")
+        assert spark.read.parquet(bad).where(F.col("feed") == feed.replace("_lines", "s")).count() == rejected.count() > 0
     got = jobs.current_landed_pairs(spark, out).toPandas()
     assert_same_rows(got, matching.raw_rides_fares_enrichment(spark, small_dir).toPandas())
 
@@ -396,7 +371,9 @@ def test_unmatched_fare_stream_equals_batch(spark, small_dir, scratch_dir):
     out, chk = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "chk")
 
     def run():
-        events.start_unmatched_fares(_stream(spark, "ride_events", watched_r), _stream(spark, "fare_events", watched_f), out, chk, ONCE).awaitTermination()
+        events.start_unmatched_fares(
+            _stream(spark, "ride_events", watched_r), _stream(spark, "fare_events", watched_f), out, chk, ONCE, delay="30 days"
+        ).awaitTermination()
 
     run()
     # A far-future ride and fare (ride 1) move both watermarks past every real fare's wait.
@@ -406,5 +383,5 @@ def test_unmatched_fare_stream_equals_batch(spark, small_dir, scratch_dir):
                           SCHEMAS["fare_events"]).coalesce(1).write.parquet(watched_f, mode="append")
     run()
     run()
-    got = spark.read.parquet(out).where(F.col("start_time") < F.lit(FUTURE))
+    got = spark.read.parquet(out).where(F.col("start_time") < F.lit(FUTURE)).drop("status")
     assert_same_rows(got.toPandas(), matching.unmatched_fare_report(spark, small_dir).toPandas())

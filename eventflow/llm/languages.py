@@ -156,6 +156,6 @@ def label_languages(documents: DataFrame, model: LanguageModel, penalty: float =
         best = np.where(total > 0, letters.argmax(axis=1), len(names))
         return [pa.array([*names, UNKNOWN]).take(pa.array(best)), pa.array(share), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans)]
 
-    found = add_text_columns(documents, added, label)
+    found = add_text_columns(documents, added, label, block_bytes=4 << 20)  # each block takes as many steps as its longest text has words
     letters = F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False))
     return found.withColumns({"lang_pred": F.when(letters, F.col("lang_pred")).otherwise(UNKNOWN), "lang_score": F.when(letters, F.col("lang_score")).otherwise(0.0)})

@@ -14,6 +14,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     Alternates two rewirings until nothing changes: every node hands its larger neighbours to its
     smallest neighbour, then its smaller ones. The table never grows beyond the links, each step is a
     grouped minimum and a join, and the number of steps grows with the logarithm of a component's size.
+    The minima are written before they are joined, so that Spark can broadcast them or split a node with very many neighbours.
     """
     def digest(rows: DataFrame):
         return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
@@ -24,9 +25,9 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     seen = digest(rows)
     while seen[0]:
         both = rows.unionByName(rows.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        rows = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = rows.groupBy("a").agg(F.min("b").alias("low"))
+        low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")).checkpoint()
+        rows = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct().checkpoint()
+        low = rows.groupBy("a").agg(F.min("b").alias("low")).checkpoint()
         rows = (
             rows.join(low, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
             .where("a <> b").distinct().checkpoint()

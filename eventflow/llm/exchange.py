@@ -1,86 +1,54 @@
-"""Looking up corpus-wide facts about hashed keys, a block of documents at a time.
+"""Looking up corpus-wide facts about hashed keys, a group of documents at a time.
 
 Documents are dealt into groups of a bounded number of text bytes. A group sends each of its
-distinct keys once, as packed arrays, to the bucket that owns the key; the bucket combines what
-all groups sent and answers every group. A key that occurs in a third of all documents so counts
-once per group, and no row is made per word.
+distinct keys once, with a fact about it. Spark brings together what all groups sent about a
+key, and the groups that should know get the answer. A key that occurs in a third of all
+documents counts once per group, and the rows grow in proportion to the text.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SENT = "bucket int, group_no int, keys binary, facts binary"
+SENT = "group_no int, key long, fact long"
 GROUP_BYTES = 8 << 20
 
 
-def deal_groups(documents: DataFrame, group_bytes: int = GROUP_BYTES, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, int]:
-    """Add ``group_no``, a hash of the key, so that a group holds about ``group_bytes`` of text; also the number of groups."""
+def deal_groups(documents: DataFrame, group_bytes: int = GROUP_BYTES, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Add ``group_no``, a hash of the key, so that a group holds about ``group_bytes`` of text."""
     total = documents.agg(F.sum(F.octet_length(text)).alias("n")).first().n or 0
     groups = max(1, math.ceil(total / group_bytes))
     spread = F.xxhash64(F.coalesce(F.col(key), F.xxhash64(text)))  # rows without a key are dealt by their text
-    return documents.withColumn("group_no", F.pmod(spread, F.lit(groups)).cast("int")), groups
+    return documents.withColumn("group_no", F.pmod(spread, F.lit(groups)).cast("int"))
 
 
-def send(group_no: int, keys: np.ndarray, buckets: int, facts: np.ndarray | None = None) -> pa.Table:
-    """Rows of SENT for sorted 64-bit keys, with a 64-bit fact for each."""
-    width = 2**64 // buckets + 1
-    cuts = np.searchsorted(keys, np.array([i * width for i in range(1, buckets)], np.uint64))
-    bounds = [0, *cuts.tolist(), len(keys)]
-    full = [i for i in range(buckets) if bounds[i + 1] > bounds[i]]
-    return pa.table({
-        "bucket": pa.array(full, pa.int32()),
-        "group_no": pa.array([group_no] * len(full), pa.int32()),
-        "keys": pa.array([keys[bounds[i] : bounds[i + 1]].tobytes() for i in full], pa.binary()),
-        "facts": pa.array([facts[bounds[i] : bounds[i + 1]].tobytes() if facts is not None else b"" for i in full], pa.binary()),
-    })
+def send(texts: pa.Table, keys: np.ndarray, facts: np.ndarray) -> pa.Table:
+    """Rows of SENT for a group's distinct 64-bit keys."""
+    group_no = texts["group_no"][0].as_py() if texts.num_rows else 0
+    return pa.table({"group_no": pa.array(np.full(len(keys), group_no, np.int32)), "key": pa.array(keys.view(np.int64)), "fact": pa.array(facts.astype(np.int64))})
 
 
-def unpack(column, kind=np.uint64) -> np.ndarray:
-    """The packed arrays of a binary column, one after the other."""
-    return np.frombuffer(b"".join(x for x in column.to_pylist() if x), kind)
-
-
-def answer(sent: DataFrame, combine: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def answer(sent: DataFrame, fact: Column, wanted: Column, tell: Column | None = None) -> DataFrame:
     """Combine what all groups sent about a key and send it back, as rows of SENT.
 
-    ``combine`` gets a bucket's facts ordered by key, the first place of each key among them and
-    the number of the key at each place; it returns a fact for each place and which places to answer.
+    ``fact`` aggregates the sent facts; ``wanted`` picks keys by that and ``groups``, the array of groups that have the
+    key, and ``tell`` picks among these groups by their ``own`` fact.
     """
-
-    def bucket(rows: pa.Table) -> pa.Table:
-        sizes = np.array([len(x) // 8 for x in rows["keys"].to_pylist()])
-        keys, facts = unpack(rows["keys"]), unpack(rows["facts"], np.int64)
-        order = np.argsort(keys, kind="stable")
-        ranked = keys[order]
-        new = np.r_[True, ranked[1:] != ranked[:-1]]
-        found, wanted = combine(facts[order] if len(facts) else facts, np.flatnonzero(new), np.cumsum(new) - 1)
-        reply, keep = np.empty(len(keys), np.int64), np.empty(len(keys), bool)
-        reply[order], keep[order] = found, wanted
-        out, at = [], 0
-        for size in sizes:
-            part = keep[at : at + size]
-            out.append((keys[at : at + size][part].tobytes(), reply[at : at + size][part].tobytes()))
-            at += size
-        return pa.table({
-            "bucket": rows["bucket"].combine_chunks(), "group_no": rows["group_no"].combine_chunks(),
-            "keys": pa.array([k for k, _ in out], pa.binary()), "facts": pa.array([f for _, f in out], pa.binary()),
-        })
-
-    return sent.groupBy("bucket").applyInArrow(bucket, SENT)
+    met = sent.groupBy("key").agg(F.collect_list(F.struct("group_no", F.col("fact").alias("own"))).alias("groups"), fact.alias("fact"))
+    told = met.where(wanted).select("key", "fact", F.inline("groups"))
+    return (told if tell is None else told.where(tell)).select("group_no", "key", "fact")
 
 
 def answers_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """A group's answered keys in order, and their facts."""
-    keys, facts = unpack(rows["keys"]), unpack(rows["facts"], np.int64)
+    keys, facts = rows["key"].to_numpy().view(np.uint64), rows["fact"].to_numpy()
     order = np.argsort(keys, kind="stable")
-    return keys[order], facts[order] if len(facts) else facts
+    return keys[order], facts[order]
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

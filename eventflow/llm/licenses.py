@@ -16,7 +16,6 @@ BETWEEN_WORDS = "[\\x00-/:-`{-\\x7F]+"
 SHINGLE, WINDOW, STEP = 3, 6, 4
 #: A five-word statement shares half of its window's shingles, so all bands miss it once in 16,000 times at most.
 BANDS = 14
-MASKS = [(band * 0x1000000000000000 + 0x0123456789ABCDE) % 2**64 - 2**63 for band in range(BANDS)]
 
 
 def folded_words(text: str) -> Column:
@@ -49,9 +48,11 @@ def window_rows(text: str, longest: int, starts: Callable[[Column], Column]) ->
 
 
 def band_keys(hashes: str) -> Column:
-    """A row for each band of a window: the smallest of its shingles in the band's order."""
-    smallest = [F.least(*[F.get(hashes, F.lit(k)).bitwiseXOR(F.lit(mask)) for k in range(WINDOW)]) for mask in MASKS]
-    return F.explode(F.array(*[F.struct(F.lit(band).alias("band"), key.alias("key")) for band, key in enumerate(smallest)]))
+    """A row for each band of a window: the smallest of its shingles, hashed again for the band."""
+    def smallest(band: int) -> Column:
+        return F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, F.lit(band))))
+
+    return F.explode(F.array(*[F.struct(F.lit(band).alias("band"), smallest(band).alias("key")) for band in range(BANDS)]))
 
 
 def find_licenses(documents: DataFrame, texts: dict[str, list[str]], least: float = 0.8) -> DataFrame:

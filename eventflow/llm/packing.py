@@ -107,7 +107,7 @@ def pack_documents(documents: DataFrame, vocabulary: bytes, size: int = 2048, en
     document of its own, also without a doc_id or with a repeated one.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
-    dealt, _ = deal_groups(rows, group_bytes)
+    dealt = deal_groups(rows, group_bytes)
 
     def pack(group: pa.Table) -> pa.Table:
         encode = encoder(vocabulary).encode

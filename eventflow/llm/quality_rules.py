@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 BLANKS = "[ \\t\\n\\x0B\\f\\r]+"
 SYMBOLS = "[#*$%&|<>]"
 
-#: Frequent words of English, German, French and Spanish.
+#: Frequent words of English, German, French, Spanish, Italian, Portuguese and Dutch.
 STOP_WORDS = (
     "the of and to in a is that it for on was be with as by "
     "der die und das von zu den mit ist des ein dem nicht "
     "le la les et des en un une est que qui dans "
-    "el los las del que y se por con una para"
+    "el los las del que y se por con una para "
+    "il di che non per sono della "
+    "os da do em um uma não mais "
+    "het een van niet zijn voor op"
 ).split()
 
 
@@ -84,6 +87,7 @@ def judge_quality(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> Data
 
     Adds to the documents' columns a struct ``quality``: the measures, ``failed`` (the measures that
     break their rule) and ``kept``. Null texts have no words; ratios of a text without words or lines are 0.
+    Stop words are known in languages of Latin script only: a text that is mostly in another has no ratio of them and breaks no rule on it.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.regexp_replace(x, BLANKS, "")) > 0)
@@ -94,7 +98,7 @@ def judge_quality(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> Data
             "repeat_word_ratio": per(m["w"]["n_repeat_words"], m["w"]["n_words"]),
             "mean_word_length": per(m["w"]["word_chars"], m["w"]["n_words"]),
             "symbol_ratio": per(m["n_symbols"], m["w"]["word_chars"]),
-            "stop_word_ratio": per(m["w"]["n_stop_words"], m["w"]["n_words"]),
+            "stop_word_ratio": F.when(~m["other_script"], per(m["w"]["n_stop_words"], m["w"]["n_words"])),
             "loud_word_ratio": per(m["w"]["n_loud_words"], m["w"]["n_words"]),
             "dup_line_ratio": per(m["n_dup_lines"], m["n_lines"]),
         }
@@ -110,7 +114,8 @@ def judge_quality(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> Data
     counted = F.struct(
         measures(text).alias("w"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        (2 * F.octet_length(text) > 3 * F.length(text)).alias("other_script"),  # most characters take two bytes or more
         let(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("d"))).alias("l"),
     )
-    flat = let(counted, lambda c: F.struct(c["w"].alias("w"), c["n_symbols"].alias("n_symbols"), c["l"]["n"].alias("n_lines"), c["l"]["d"].alias("n_dup_lines")))
+    flat = let(counted, lambda c: F.struct(c["w"].alias("w"), c["n_symbols"].alias("n_symbols"), c["other_script"].alias("other_script"), c["l"]["n"].alias("n_lines"), c["l"]["d"].alias("n_dup_lines")))
     return documents.withColumn("quality", let(flat, judged))

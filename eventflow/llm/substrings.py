@@ -62,15 +62,14 @@ def distinct(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return keys[first], np.minimum.reduceat(ids, first), np.maximum.reduceat(ids, first)
 
 
-def in_several(facts: np.ndarray, first: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def in_several(sent: DataFrame) -> DataFrame:
     """Answers for keys that several groups sent or that one group marked as shared."""
-    return facts, ((np.bincount(number) > 1) | (np.maximum.reduceat(facts, first) > 0))[number]
+    return answer(sent, F.max("fact"), (F.size("groups") > 1) | (F.col("fact") > 0))
 
 
-def in_earlier(facts: np.ndarray, first: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def in_earlier(sent: DataFrame) -> DataFrame:
     """Answers with a key's smallest document, for groups whose own documents are all larger."""
-    smallest = np.minimum.reduceat(facts, first)[number]
-    return smallest, smallest < facts
+    return answer(sent, F.min("fact"), F.size("groups") > 1, F.col("fact") < F.col("own"))
 
 
 def document_ids(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -101,13 +100,11 @@ def drop_repeated_passages(documents: DataFrame, length: int = 13, shortest: int
     levels = window_levels(length, shortest)
     rows = documents.withColumn("doc_id", F.col("doc_id").cast("long")).drop("n_words", "n_removed", "kept_text", "group_no")
     rows = rows if keep_columns else rows.select("doc_id", "text")
-    dealt, buckets = deal_groups(rows, group_bytes)
+    dealt = deal_groups(rows, group_bytes)
     result = StructType((rows.schema if keep_columns else rows.select("doc_id").schema).fields + StructType.fromDDL(ADDED).fields)
     own_columns = result.names[:-3]
 
     def send_level(level: int, texts: pa.Table, repeated: pa.Table | None = None) -> pa.Table:
-        if not texts.num_rows:
-            return send(0, np.zeros(0, np.uint64), buckets)
         words, (ids, known) = split_words(texts["text"]), document_ids(texts)
         keys, may = level_keys(words, levels, level)
         if level:
@@ -115,7 +112,7 @@ def drop_repeated_passages(documents: DataFrame, length: int = 13, shortest: int
         text = words.text[: len(may)]
         may = may & known[text]
         own, low, high = distinct(keys[may], ids[text[may]])
-        return send(texts["group_no"][0].as_py(), own, buckets, low if level == len(levels) - 1 else (low != high).astype(np.int64))
+        return send(texts, own, low if level == len(levels) - 1 else low != high)
 
     def finish(texts: pa.Table, earlier: pa.Table) -> pa.Table:
         words, (ids, known) = split_words(texts["text"]), document_ids(texts)
@@ -143,8 +140,8 @@ def drop_repeated_passages(documents: DataFrame, length: int = 13, shortest: int
         return lambda texts, repeated: send_level(level, texts, repeated)
 
     texts = dealt.groupBy("group_no")  # one shuffle of the texts serves every level
-    replies = answer(texts.applyInArrow(lambda t: send_level(0, t), SENT), in_several if len(levels) > 1 else in_earlier)
+    replies = (in_several if len(levels) > 1 else in_earlier)(texts.applyInArrow(lambda t: send_level(0, t), SENT))
     for level in range(1, len(levels)):
         sent = texts.cogroup(replies.groupBy("group_no")).applyInArrow(at_level(level), SENT)
-        replies = answer(sent, in_several if level < len(levels) - 1 else in_earlier)
+        replies = (in_several if level < len(levels) - 1 else in_earlier)(sent)
     return texts.cogroup(replies.groupBy("group_no")).applyInArrow(finish, result)

@@ -23,24 +23,15 @@ def score_by_counts(documents: DataFrame, training: str, smoothing: float = 0.1,
     Null and empty texts are just an end. Without training texts, no token is known.
     """
     rows = documents.drop("n_tokens", "n_known", "count_score", "train_tokens", "group_no")
-    dealt, buckets = deal_groups(rows, group_bytes)
+    dealt = deal_groups(rows, group_bytes)
     ends = rows.where(training).count()
 
     def send_words(texts: pa.Table) -> pa.Table:
         words = split_words(texts["text"], lower=True)
         learned = texts[training].combine_chunks().fill_null(False).to_numpy(zero_copy_only=False)
         keys, place = np.unique(words.hashes, return_inverse=True)
-        counts = np.bincount(place, weights=learned[words.text], minlength=len(keys)).astype(np.int64)
-        return send(texts["group_no"][0].as_py(), keys, buckets, counts)
-
-    def total(facts: np.ndarray, first: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sums = np.add.reduceat(facts, first)[number]
-        return sums, sums > 0
-
-    def count_tokens(bucket: pa.Table) -> pa.Table:
-        keys, counts = answers_of(bucket)
-        seen = np.unique(keys[counts > 0])
-        return pa.table({"words": [len(seen)], "tokens": [int(counts.sum())]})
+        counts = np.bincount(place, weights=learned[words.text], minlength=len(keys))
+        return send(texts, keys, counts)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         words = split_words(texts["text"], lower=True)
@@ -57,9 +48,9 @@ def score_by_counts(documents: DataFrame, training: str, smoothing: float = 0.1,
     names = schema.names
     texts = dealt.groupBy("group_no")
     sent = texts.applyInArrow(send_words, SENT)
-    scored = texts.cogroup(answer(sent, total).groupBy("group_no")).applyInArrow(score, schema)
-    totals = sent.groupBy("bucket").applyInArrow(count_tokens, "words long, tokens long").agg(
-        (F.coalesce(F.sum("tokens"), F.lit(0)) + ends).alias("train_tokens"), (F.coalesce(F.sum("words"), F.lit(0)) + int(ends > 0)).alias("distinct")
+    scored = texts.cogroup(answer(sent, F.sum("fact"), F.col("fact") > 0).groupBy("group_no")).applyInArrow(score, schema)
+    totals = sent.where("fact > 0").groupBy("key").agg(F.sum("fact").alias("n")).agg(
+        (F.coalesce(F.sum("n"), F.lit(0)) + ends).alias("train_tokens"), (F.count("*") + int(ends > 0)).alias("distinct")
     )
     norm = F.log10(F.col("train_tokens") + smoothing * (F.col("distinct") + 1))
     # One row of totals goes to every task.

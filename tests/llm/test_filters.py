@@ -17,8 +17,8 @@ from eventflow.llm.contamination import find_test_items
 from eventflow.llm.grades import fit_grades, predict_grades
 from eventflow.llm.languages import fit_languages, label_languages
 from eventflow.llm.license_texts import LICENSE_TEXTS
-from eventflow.llm.licenses import find_licenses
-from eventflow.llm.quality_rules import judge_quality
+from eventflow.llm.licenses import band_keys, find_licenses
+from eventflow.llm.quality_rules import RULES, judge_quality
 from eventflow.llm.subwords import read_vocabulary
 from eventflow.llm.url_lists import judge_captures
 from eventflow.llm.word_counts import score_by_counts
@@ -35,6 +35,24 @@ def test_quality_counts_match_plain_python(documents, no_documents, texts):
     assert judge_quality(no_documents).count() == 0
 
 
+def test_clean_text_stays_whatever_its_script(spark):
+    """Made-up plain prose of over 50 words in three scripts, and a text of Latin words that are no language."""
+    russian = " ".join(f"Утром номер {i} старый рыбак вышел к реке и долго смотрел как над водой медленно поднимается солнце." for i in range(4))
+    greek = " ".join(f"Το πρωί με αριθμό {i} ο γέρος ψαράς πήγε στο ποτάμι και κοίταζε για ώρα τον ήλιο να ανεβαίνει." for i in range(4))
+    english = " ".join(f"On morning {i} the old man went to the river and watched for a long time as the sun came up." for i in range(4))
+    rows = judge_quality(spark.createDataFrame([(russian,), (greek,), (english,), (" ".join(f"zq{i}x" for i in range(60)),)], "text string"), tuple(r for r in RULES if r.measure != "repeat_word_ratio"))
+    assert [r.failed for r in rows.select("quality.failed").collect()] == [[], [], [], ["stop_word_ratio"]]
+
+
+def test_a_statement_with_half_of_a_windows_shingles_is_rarely_missed(spark):
+    pairs = spark.range(20_000).select([F.transform(F.sequence(F.lit(0), F.lit(5)), lambda k: F.xxhash64("id", F.when(k < 3, k).otherwise(k + shift))).alias(side) for side, shift in (("a", 0), ("b", 10))])
+    wide = pairs.select("*", F.monotonically_increasing_id().alias("n"))
+    # Six shingles on each side, three of them the same: a third of all, which 14 bands miss in (2/3)^14 of pairs.
+    left, right = (wide.select("n", band_keys(side).alias("b")) for side in "ab")
+    met = left.join(right, ["n", "b"]).select("n").distinct().count() / 20_000
+    assert abs(1 - met - (2 / 3) ** 14) < 0.001
+
+
 def test_mixed_text_is_cut_into_language_spans(spark, documents, no_documents):
     known = [("the cat and the dog went with this house " * 9, "en"), ("der hund und die katze sind nicht im haus " * 9, "de"), ("кот и собака в доме " * 9, "ru"), (None, "en"), ("x", None)]
     model = fit_languages(spark.createDataFrame(known, "text string, lang string"))

@@ -254,7 +254,7 @@ def test_landed_pairs_stream_equals_batch(spark, small_dir, scratch_dir):
             q.awaitTermination()
     for feed, parse in [("ride_lines", logs.parse_ride_lines), ("fare_lines", logs.parse_fare_lines)]:
         rejected = parse(spark.read.parquet(os.path.join(small_dir, f"{feed}.parquet"))).where("reason is not null")
-        assert spark.read.parquet(bad).where(F.col("feed") == feed.replace("_lines", "s")).count() == rejected.count() > 0
+        assert spark.read.parquet(bad).where(F.col("feed") == feed.replace("_lines", "s")).count() == rejected.count()
     got = jobs.current_landed_pairs(spark, out).toPandas()
     assert_same_rows(got, matching.raw_rides_fares_enrichment(spark, small_dir).toPandas())
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.llm.shared import shared_folder
+from eventflow.llm.shared import stored
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -19,19 +19,16 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     def digest(rows: DataFrame):
         return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    shared_folder(links.sparkSession)
     # Rows are kept as (a, b) with a > b.
-    rows = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
+    rows = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
     seen = digest(rows)
     while seen[0]:
         both = rows.unionByName(rows.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")).checkpoint()
-        rows = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct().checkpoint()
-        low = rows.groupBy("a").agg(F.min("b").alias("low")).checkpoint()
-        rows = (
-            rows.join(low, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
-            .where("a <> b").distinct().checkpoint()
-        )
+        low = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")))
+        rows = stored(both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        low = stored(rows.groupBy("a").agg(F.min("b").alias("low")))
+        moved = rows.join(low, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
+        rows = stored(moved.where("a <> b").distinct())
         before, seen = seen, digest(rows)
         if seen == before:
             break

@@ -1,6 +1,7 @@
 """Near-duplicate groups and repeated passages against brute force."""
 
 import itertools
+import random
 
 from eventflow.llm.components import smallest_reachable
 from eventflow.llm.near_duplicates import bands_for, linked_documents
@@ -40,6 +41,13 @@ def test_a_long_chain_is_one_component(spark):
     assert {(r.node, r.root) for r in smallest_reachable(links).collect()} == {(i, 5) for i in range(6, 61)} | {(3, 1)}
 
 
+def test_a_very_long_chain_in_no_order_is_one_component(spark):
+    ids = list(range(1, 20_001))
+    random.Random(4).shuffle(ids)
+    found = smallest_reachable(spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long"))
+    assert found.where("root = 1").count() == found.count() == 19_999
+
+
 def removed_words(texts, length):
     words = {i: (t or "").encode().split() for i, t in texts.items()}
     first = {}

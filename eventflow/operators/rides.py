@@ -74,15 +74,18 @@ def with_direction(rides: DataFrame, corrected: bool = False) -> DataFrame:
     return rides.withColumn("direction", d).withColumn("bucket", geo.heading_bucket("direction"))
 
 
+def finished_rides(rides: DataFrame, grid: geo.Grid = geo.CITY) -> DataFrame:
+    """Each ride's latest END, inside the box and not before its start."""
+    return cleanse_rides(latest_ends(rides), grid).where(F.col("end_time") >= F.col("start_time"))
+
+
 def travel_trips(rides: DataFrame, grid: geo.Grid = geo.CITY) -> DataFrame:
     """Trips for the travel-time model: each ride's latest END, inside the box, not ending before it starts.
 
     Columns: ride_id, arrived_at, start_time, end_time, end_cell, distance (x),
     minutes (y) and bucket.
     """
-    ends = latest_ends(rides)
-    trips = cleanse_rides(ends, grid).where(F.col("end_time") >= F.col("start_time"))
-    trips = with_direction(with_distance(trips))
+    trips = with_direction(with_distance(finished_rides(rides, grid)))
     return trips.select(
         "ride_id", "arrived_at", "start_time", "end_time",
         geo.cell_id("end_lon", "end_lat", grid).alias("end_cell"),

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every job needs: UTC wall clock for hour and date buckets,
 # adaptive execution for shuffle sizing and skewed joins, sessions merged before the shuffle.
@@ -48,6 +48,13 @@ def new_checkpoint_location(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{job}-{uuid.uuid4().hex}")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows written to the shared folder and read again, so that a loop starts each round from a table of known size."""
+    folder = new_checkpoint_location(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def ship_by_value(module_name: str) -> None:
     """Pickle a module's functions by value when they run in Python workers.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.timecols import whole_minutes
@@ -110,39 +110,36 @@ def reason_rows(counts: DataFrame, reasons: list[str]) -> DataFrame:
 
 
 def fare_quality(fares: DataFrame, rides: DataFrame) -> DataFrame:
-    """Count fare deliveries by quality problem, checking each fare against the ride feed's STARTs."""
-    starts = rides.where(F.col("is_start"))
-    ids = starts.select("ride_id").distinct().withColumn("_has_start", F.lit(True))
-    times = starts.select("ride_id", "start_time").distinct().withColumn("_time_ok", F.lit(True))
-    pairs = starts.select("ride_id", "taxi_id", "driver_id").distinct().withColumn("_ids_ok", F.lit(True))
-    flagged = (
-        fares.join(ids, "ride_id", "left")
-        .join(times, ["ride_id", "start_time"], "left")
-        .join(pairs, ["ride_id", "taxi_id", "driver_id"], "left")
+    """Count fare deliveries by quality problem, checking each fare against the ride feed's STARTs.
+
+    Equal deliveries are first folded into one row with their number; a ride's STARTs into the values they give.
+    """
+    ids = F.when(F.col("taxi_id").isNotNull() & F.col("driver_id").isNotNull(), F.struct("taxi_id", "driver_id"))
+    starts = rides.where(F.col("is_start")).groupBy("ride_id").agg(
+        F.collect_set("start_time").alias("_times"), F.collect_set(ids).alias("_ids")
     )
-    has = F.coalesce(F.col("_has_start"), F.lit(False))
-    counts = flagged.agg(
-        count_if(~has).alias("no_ride"),
-        count_if(has & F.col("_time_ok").isNull()).alias("start_mismatch"),
-        count_if(has & F.col("_ids_ok").isNull()).alias("id_mismatch"),
-        count_if(F.col("total_fare") < 0).alias("negative_total"),
-        count_if(F.col("tip") > F.col("total_fare")).alias("tip_above_total"),
-        count_if(~F.col("payment_type").isin(*KNOWN_PAYMENT_TYPES) | F.col("payment_type").isNull()).alias("unknown_payment"),
+    has = F.col("_times").isNotNull()
+    checked = with_copies(fares).join(starts, "ride_id", "left")
+    counts = checked.agg(
+        F.sum(F.col("copies") - 1).alias("repeat"),
+        copies_if(~has).alias("no_ride"),
+        copies_if(has & ~F.coalesce(F.array_contains("_times", F.col("start_time")), F.lit(False))).alias("start_mismatch"),
+        copies_if(has & ~F.array_contains("_ids", F.struct("taxi_id", "driver_id"))).alias("id_mismatch"),
+        copies_if(F.col("total_fare") < 0).alias("negative_total"),
+        copies_if(F.col("tip") > F.col("total_fare")).alias("tip_above_total"),
+        copies_if(~F.col("payment_type").isin(*KNOWN_PAYMENT_TYPES) | F.col("payment_type").isNull()).alias("unknown_payment"),
     )
-    return reason_rows(counts, FARE_QUALITY_REASONS[1:]).unionByName(repeat_count(fares))
+    return reason_rows(counts, FARE_QUALITY_REASONS)
 
 
-def count_if(cond):
-    """Number of rows where cond holds (null counts as false)."""
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+def with_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of copies."""
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def repeat_count(df: DataFrame) -> DataFrame:
-    """One row (reason 'repeat', n): extra copies of rows identical in all columns."""
-    copies = df.groupBy(*df.columns).count()
-    return copies.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("n")).select(
-        F.lit("repeat").alias("reason"), "n"
-    )
+def copies_if(cond: Column) -> Column:
+    """Number of deliveries for which cond holds (null counts as false)."""
+    return F.sum(F.when(cond, F.col("copies")).otherwise(0))
 
 
 def fare_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from eventflow.operators import latest as L
 from eventflow.operators import rides as R
 from eventflow.operators.alerts import judged_rides, ride_facts, sent_alerts
 from eventflow.operators.ordered import position_in_order, running_max
-from eventflow.plans.fares import LATEST_RIDE_EVENTS_SQL, count_if, reason_rows, repeat_count
+from eventflow.plans.fares import LATEST_RIDE_EVENTS_SQL, copies_if, reason_rows, with_copies
 from eventflow.sources.tables import read_table
 
 # Width of the time blocks that split one driver's or taxi's order: a minute keeps even a
@@ -242,7 +242,10 @@ RIDE_QUALITY_REASONS = [
 
 
 def ride_quality(rides: DataFrame) -> DataFrame:
-    """Count ride deliveries by quality problem; a row may count under several reasons."""
+    """Count ride deliveries by quality problem; a row may count under several reasons.
+
+    Equal deliveries are folded into one row with their number, and these into one row a ride.
+    """
     coords = ["start_lon", "start_lat", "end_lon", "end_lat"]
     any_zero = F.lit(False)
     any_nan = F.lit(False)
@@ -250,22 +253,19 @@ def ride_quality(rides: DataFrame) -> DataFrame:
         any_zero = any_zero | (F.col(c) == 0.0)
         any_nan = any_nan | F.isnan(F.col(c))
     inside = in_box("start_lon", "start_lat") & in_box("end_lon", "end_lat")
-    sides = rides.groupBy("ride_id").agg(
-        F.max(F.col("is_start").cast("int")).alias("_has_start"),
-        F.max((~F.col("is_start")).cast("int")).alias("_has_end"),
-    )
-    flagged = rides.join(sides, "ride_id")
     late = F.unix_micros("arrived_at") - F.unix_micros(event_time_of()) > F.lit(60_000_000)
-    counts = flagged.agg(
-        count_if(any_zero).alias("zero_coords"),
-        count_if(any_nan).alias("nan_coords"),
-        count_if(~any_zero & ~any_nan & ~inside).alias("outside_box"),
-        count_if(~F.col("is_start") & (F.col("end_time") < F.col("start_time"))).alias("end_before_start"),
-        count_if(F.col("is_start") & (F.col("_has_end") == 0)).alias("no_end"),
-        count_if(~F.col("is_start") & (F.col("_has_start") == 0)).alias("no_start"),
-        count_if(late).alias("late"),
+    per_ride = with_copies(rides).groupBy("ride_id").agg(
+        F.sum(F.col("copies") - 1).alias("repeat"),
+        copies_if(any_zero).alias("zero_coords"),
+        copies_if(any_nan).alias("nan_coords"),
+        copies_if(~any_zero & ~any_nan & ~inside).alias("outside_box"),
+        copies_if(~F.col("is_start") & (F.col("end_time") < F.col("start_time"))).alias("end_before_start"),
+        copies_if(F.col("is_start")).alias("starts"),
+        copies_if(~F.col("is_start")).alias("ends"),
+        copies_if(late).alias("late"),
     )
-    return reason_rows(counts, RIDE_QUALITY_REASONS[1:]).unionByName(repeat_count(rides))
+    alone = {"no_end": F.when(F.col("ends") == 0, F.col("starts")), "no_start": F.when(F.col("starts") == 0, F.col("ends"))}
+    return reason_rows(per_ride.agg(*[F.sum(alone.get(r, F.col(r))).alias(r) for r in RIDE_QUALITY_REASONS]), RIDE_QUALITY_REASONS)
 
 
 def ride_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,11 +149,16 @@ def trips(temperature: str = "temperature"):
     return ~(F.col(temperature) < F.lit(FAULT_THRESHOLD))
 
 
+def latched(readings: DataFrame) -> DataFrame:
+    """Add ``tripped_at``: the seq of the reading that had tripped the sensor by then, null while none has."""
+    first = running_max(readings, ["id"], ["seq"], _seq_block(), F.when(trips(), -F.col("seq")), "tripped_at")
+    return first.withColumn("tripped_at", -F.col("tripped_at"))
+
+
 def fault_latch(readings: DataFrame) -> DataFrame:
     """Mark each reading normal until its sensor first trips, abnormal from then on."""
-    flagged = running_max(readings, ["id"], ["seq"], _seq_block(), trips().cast("int"), "_tripped")
-    status = F.when(F.col("_tripped") == 1, F.lit("abnormal")).otherwise(F.lit("normal"))
-    return flagged.select("seq", "id", "temperature", status.alias("status"))
+    status = F.when(F.col("tripped_at").isNull(), F.lit("normal")).otherwise(F.lit("abnormal"))
+    return latched(readings).select("seq", "id", "temperature", status.alias("status"))
 
 
 def sensor_fault_latch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,20 +178,18 @@ FROM ({SENSOR_READINGS_SQL})
 def fault_onsets(readings: DataFrame) -> DataFrame:
     """Per sensor that ever trips: its first tripping reading and how many readings came before it.
 
-    The onset is a grouped min (partial aggregation); readings before it are
-    exactly the sensor's readings the latch marks normal.
+    The onsets are a grouped minimum, one row a sensor, against which the readings are then counted.
     """
     onset = readings.groupBy("id").agg(F.min(F.when(trips(), F.struct("seq", "ts", "temperature"))).alias("o"))
-    onset = onset.where(F.col("o").isNotNull())
-    before = fault_latch(readings).where(F.col("status") == "normal").groupBy("id").agg(
-        F.count(F.lit(1)).alias("readings_before")
+    counted = readings.select("id", "seq").join(onset.where(F.col("o").isNotNull()), "id").groupBy("id").agg(
+        F.first("o").alias("o"), F.count_if(F.col("seq") < F.col("o.seq")).alias("readings_before")
     )
-    return onset.join(before, "id", "left").select(
+    return counted.select(
         "id",
         F.col("o.seq").alias("onset_seq"),
         F.col("o.ts").alias("onset_ts"),
         F.col("o.temperature").alias("onset_temperature"),
-        F.coalesce("readings_before", F.lit(0)).cast("bigint").alias("readings_before"),
+        "readings_before",
     )
 
 

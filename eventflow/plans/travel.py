@@ -94,26 +94,37 @@ FROM t LEFT JOIN m USING (bucket)
 """
 
 
-def prequential_travel_time(spark: SparkSession, data_dir: str, block_seconds: int = 60) -> DataFrame:
-    """Predict each trip from earlier trips of its bucket only, in arrival order, then learn from it.
+def predict_in_order(trips: DataFrame, model: DataFrame | None = None, block_seconds: int = 60) -> DataFrame:
+    """Each trip predicted from the trips of its bucket that come before it by (arrived_at, ride_id).
 
-    Sums over strictly earlier trips are running sums along (arrived_at,
-    ride_id) per bucket, computed in arrival-time blocks so that no bucket's
-    whole history lands in one task.
+    ``model`` holds the sums (bucket, n, sxx, sxy) of trips before all of these, one row for each of at most eight
+    buckets. Sums over earlier trips are worked out in arrival-time blocks, so no bucket's whole history lands in one task.
     """
-    trips = travel_trips(read_table(spark, data_dir, "ride_events"))
     x, y = F.col("distance"), F.col("minutes").cast("double")
-    keys, order = ["bucket"], ["arrived_at", "ride_id"]
     block = micros_bucket("arrived_at", block_seconds * 1_000_000)
-    t = running_sums(trips, keys, order, block, {"_n": F.lit(1), "_sxx": x * x, "_sxy": x * y}, inclusive=False)
-    n = F.coalesce(F.col("_n"), F.lit(0))
-    slope = slope_of(n, F.col("_sxx"), F.col("_sxy"))
-    predicted = F.when(slope.isNull(), F.lit(-1)).otherwise((slope * x).cast("int"))
-    out = t.withColumn("predicted", predicted)
+    names = ["n", "sxx", "sxy"]
+    t = running_sums(trips, ["bucket"], ["arrived_at", "ride_id"], block, {"n": F.lit(1), "sxx": x * x, "sxy": x * y}, inclusive=False)
+    known = {c: F.coalesce(F.col(c), F.lit(0)) for c in names}
+    if model is not None:
+        t = t.join(F.broadcast(model.select("bucket", *[F.col(c).alias(f"{c}_before") for c in names])), "bucket", "left")
+        known = {c: known[c] + F.coalesce(F.col(f"{c}_before"), F.lit(0)) for c in names}
+    slope = slope_of(known["n"], known["sxx"], known["sxy"])
+    out = t.withColumn("predicted", F.when(slope.isNull(), F.lit(-1)).otherwise((slope * x).cast("int")))
     error = F.when(F.col("predicted") != -1, F.col("minutes") - F.col("predicted")).cast("bigint")
     return out.select("ride_id", "arrived_at", "bucket", "minutes", "predicted", error.alias("error"))
 
 
+def add_to_model(model: DataFrame, trips: DataFrame) -> DataFrame:
+    """The sums (bucket, n, sxx, sxy) of a model with more trips added."""
+    both = model.unionByName(fit_model(trips).select("bucket", "n", "sxx", "sxy"))
+    return both.groupBy("bucket").agg(*[F.sum(c).alias(c) for c in ("n", "sxx", "sxy")])
+
+
+def prequential_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each trip from earlier trips of its bucket only, in arrival order, then learn from it."""
+    return predict_in_order(travel_trips(read_table(spark, data_dir, "ride_events")))
+
+
 DEFAULT_CUTOFF = dt.datetime(2026, 3, 7, tzinfo=dt.timezone.utc)
 
 

@@ -2,28 +2,21 @@
 
 Joins between streams are bounded in time on both sides, so Spark evicts
 state once the watermark passes; unmatched rows of outer joins are emitted
-exactly then. The sensor latch keeps one flag per sensor in durable keyed
-state.
+exactly then. The sensor latch keeps a table of the sensors that have tripped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventflow.operators import latest as L
 from eventflow.operators import matching as M
 from eventflow.operators import rides as R
-from eventflow.plans.sensors import FAULT_THRESHOLD, window_readings, window_stats
-from eventflow.session import ship_by_value
+from eventflow.plans.sensors import latched, trips, window_readings, window_stats
 from eventflow.sources import logs
-
-ship_by_value(__name__)
+from eventflow.streaming.steps import output, start_steps
 
 TAXI_DELAY = "60 seconds"
 
@@ -80,43 +73,26 @@ def start_reconcile(
     return _sink(reconcile_stream(rides, fares, delay=delay), out, checkpoint, trigger, partition_by=["status"])
 
 
-LATCH_OUT = "seq bigint, id int, temperature double, ts timestamp, status string, onset boolean"
-LATCH_STATE = "tripped boolean"
-
-
-def latch_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Advance one sensor's latch over its readings of a micro-batch, in seq order."""
-    tripped = bool(state.get[0]) if state.exists else False
-    frames = [b for b in batches if not b.empty]
-    if not frames:
-        return
-    rows = pd.concat(frames).sort_values("seq", kind="stable")
-    temps = rows["temperature"].to_numpy()
-    trips = ~(temps < FAULT_THRESHOLD)
-    seen = tripped | (pd.Series(trips).cummax().to_numpy() if len(trips) else trips)
-    onset = seen & ~pd.Series(seen).shift(1, fill_value=tripped).to_numpy()
-    state.update((bool(seen[-1]),))
-    yield pd.DataFrame(
-        {
-            "seq": rows["seq"].to_numpy(),
-            "id": rows["id"].to_numpy(),
-            "temperature": temps,
-            "ts": rows["ts"].to_numpy(),
-            "status": ["abnormal" if s else "normal" for s in seen],
-            "onset": onset,
-        }
-    )
+def start_sensor_latch(readings: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Latch status per reading; ``onset`` marks the reading that tripped its sensor (an alert).
 
+    The sensors that have tripped are kept from one micro-batch to the next. Read the result with ``latch_readings``.
+    """
 
-def sensor_latch_stream(readings: DataFrame) -> DataFrame:
-    """Latch status per reading; ``onset`` marks the reading that tripped its sensor (an alert)."""
-    return readings.select("seq", "id", "temperature", "ts").groupBy("id").applyInPandasWithState(
-        latch_step, LATCH_OUT, LATCH_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    def step(batch: DataFrame, kept: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        known = kept["tripped"].withColumn("before", F.lit(True))
+        rows = latched(batch).join(known, "id", "left")
+        status = F.when(F.col("before") | F.col("tripped_at").isNotNull(), F.lit("abnormal")).otherwise(F.lit("normal"))
+        onset = F.col("before").isNull() & F.coalesce(F.col("tripped_at") == F.col("seq"), F.lit(False))
+        tripped = kept["tripped"].unionByName(batch.where(trips()).select("id")).distinct()
+        return {"readings": rows.select("seq", "id", "temperature", "ts", status.alias("status"), onset.alias("onset")), "tripped": tripped}
+
+    return start_steps(readings.select("seq", "id", "temperature", "ts"), step, {"tripped": "id int"}, folder, checkpoint, trigger)
 
 
-def start_sensor_latch(readings: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    return _sink(sensor_latch_stream(readings), out, checkpoint, trigger)
+def latch_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """All readings that the latch has judged."""
+    return output(spark, folder, "readings")
 
 
 def start_sensor_windows(

@@ -1,75 +1,38 @@
 """Streaming travel-time model: predict each trip from earlier trips, then learn from it.
 
-Keyed state per heading bucket holds (n, sum of x*x, sum of x*y), so the
-model survives restarts in the checkpoint. Within a micro-batch a bucket's
-trips are taken in (arrival, ride id) order and the running sums are
-computed with numpy cumulative sums.
+The model is a table of sums per heading bucket. Each micro-batch adds the sums of its own
+earlier trips to those that the last one kept, so its trips are predicted in parallel.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from eventflow.session import ship_by_value
+from eventflow.plans.travel import add_to_model, predict_in_order
+from eventflow.streaming.steps import kept_table, output, start_steps
+
+MODEL = "bucket int, n bigint, sxx double, sxy double"
+
 
-ship_by_value(__name__)
+def start_prequential(trips: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Predict a stream of trips (ride_id, arrived_at, bucket, distance, minutes) in arrival order.
 
-PREDICTION_SCHEMA = "ride_id bigint, arrived_at timestamp, bucket int, minutes bigint, predicted int, error bigint"
-MODEL_STATE = "n bigint, sxx double, sxy double"
+    Predictions are read with ``predictions``, the model as it stands with ``current_model``.
+    """
 
+    def step(batch: DataFrame, kept: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return {"predictions": predict_in_order(batch, kept["model"]), "model": add_to_model(kept["model"], batch)}
 
-def learn_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Predict a bucket's trips of one micro-batch in order, updating the bucket's sums."""
-    (bucket,) = key
-    n0, sxx0, sxy0 = state.get if state.exists else (0, 0.0, 0.0)
-    frames = [b for b in batches if not b.empty]
-    if not frames:
-        return
-    trips = pd.concat(frames).sort_values(["arrived_at", "ride_id"], kind="stable")
-    x = trips["distance"].to_numpy(dtype=float)
-    y = trips["minutes"].to_numpy(dtype=float)
-    # Sums over strictly earlier trips: the state plus an exclusive cumulative sum.
-    n = n0 + np.arange(len(x))
-    sxx = sxx0 + np.concatenate([[0.0], np.cumsum(x * x)[:-1]])
-    sxy = sxy0 + np.concatenate([[0.0], np.cumsum(x * y)[:-1]])
-    usable = (n >= 2) & (sxx != 0)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        predicted = np.where(usable, np.trunc(np.where(usable, sxy / np.where(usable, sxx, 1.0), 0.0) * x), -1).astype(np.int64)
-    error = pd.array(np.where(predicted != -1, trips["minutes"].to_numpy() - predicted, 0), dtype="Int64")
-    error[predicted == -1] = pd.NA
-    state.update((int(n0 + len(x)), float(sxx0 + np.sum(x * x)), float(sxy0 + np.sum(x * y))))
-    yield pd.DataFrame(
-        {
-            "ride_id": trips["ride_id"].to_numpy(),
-            "arrived_at": trips["arrived_at"].to_numpy(),
-            "bucket": np.full(len(x), bucket, dtype=np.int32),
-            "minutes": trips["minutes"].to_numpy(),
-            "predicted": predicted.astype(np.int32),
-            "error": error,
-        }
-    )
+    rows = trips.select("ride_id", "arrived_at", "bucket", "distance", "minutes")
+    return start_steps(rows, step, {"model": MODEL}, folder, checkpoint, trigger)
 
 
-def prequential_stream(trips: DataFrame) -> DataFrame:
-    """Predictions for a stream of trips (ride_id, arrived_at, bucket, distance, minutes)."""
-    return trips.select("ride_id", "arrived_at", "bucket", "distance", "minutes").groupBy("bucket").applyInPandasWithState(
-        learn_step, PREDICTION_SCHEMA, MODEL_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+def predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """All predictions that the job has written."""
+    return output(spark, folder, "predictions")
 
 
-def start_prequential(trips: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    return (
-        prequential_stream(trips)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": "10 seconds"}))
-        .start()
-    )
+def current_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Sums per bucket over all trips so far."""
+    return kept_table(spark, folder, "model", MODEL)

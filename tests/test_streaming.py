@@ -189,7 +189,7 @@ def test_sensor_latch_stream_equals_batch(spark, small_dir, scratch_dir):
         part.coalesce(1).write.parquet(watched, mode="append")
         stream = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(watched)
         events.start_sensor_latch(stream, out, chk, ONCE).awaitTermination()
-    got = spark.read.parquet(out)
+    got = events.latch_readings(spark, out)
     assert_same_rows(got.select("seq", "id", "temperature", "status").toPandas(), sensors.sensor_fault_latch(spark, small_dir).toPandas())
     onsets = {r.id: r.seq for r in got.where("onset").collect()}
     assert onsets == {r.id: r.onset_seq for r in sensors.sensor_fault_onsets(spark, small_dir).collect()}
@@ -233,9 +233,8 @@ def test_prequential_stream_keeps_model_across_restart(spark, small_dir, scratch
         part.coalesce(1).write.parquet(watched, mode="append")
         stream = spark.readStream.schema(trips.schema).option("maxFilesPerTrigger", 1).parquet(watched)
         models.start_prequential(stream, out, chk, ONCE).awaitTermination()
-    got = spark.read.parquet(out).toPandas()
-    expected = travel.prequential_travel_time(spark, small_dir).toPandas()
-    assert_same_rows(got, expected)
+    assert_same_rows(models.predictions(spark, out).toPandas(), travel.prequential_travel_time(spark, small_dir).toPandas())
+    assert_same_rows(models.current_model(spark, out).toPandas(), travel.fit_model(trips).drop("slope").toPandas())
 
 
 def test_landed_pairs_stream_equals_batch(spark, small_dir, scratch_dir):

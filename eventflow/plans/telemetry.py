@@ -7,11 +7,13 @@ car never needs its whole history in one task; each point carries the measures o
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.timecols import micros_bucket
 from eventflow.operators.ordered import running_sum
+from eventflow.session import stored
 from eventflow.sources import logs
 from eventflow.sources.tables import read_table
 
@@ -168,3 +170,57 @@ SELECT car_id, start_time, length, max_speed, erraticness, {_STYLE_SQL} AS style
   SELECT e.car_id, cum.k, any_value(cum.stops) AS stops, {_STATS_SQL}
   FROM e JOIN cum USING (car_id, ts) WHERE cum.stop = 0 GROUP BY e.car_id, cum.k)
 """
+
+
+# What fuel consumption is explained by, and the readings of each that can be trusted.
+FUEL_CAUSES = ["speed", "throttle", "engine_load"]
+TRUSTED = (0, 1000)
+
+
+def fuel_statistics(events: DataFrame) -> DataFrame:
+    """Per car: events, and the mean and covariances of consumption and its causes; empty or absurd readings left out."""
+    names = ["consumption", *FUEL_CAUSES]
+    trusted = events.where(" AND ".join(f"{c} BETWEEN {TRUSTED[0]} AND {TRUSTED[1]}" for c in names)).where("consumption <> 0")
+    measured = trusted.select("car_id", *[F.col(c).cast("double").alias(c) for c in names])
+    return measured.groupBy("car_id").agg(
+        F.count(F.lit(1)).alias("events"), *[F.avg(c).alias(c) for c in names],
+        *[F.covar_pop(a, b).alias(f"{a}_{b}") for a in names for b in FUEL_CAUSES],
+    )
+
+
+def fit_fuel_use(cars: DataFrame) -> DataFrame:
+    """One row: consumption as ``constant`` plus a multiple of each cause, by least squares over the events of all cars.
+
+    The cars' statistics are merged in two sums; only the few totals reach the driver. Where causes move together,
+    the smallest of the equally good sets of numbers is taken.
+    """
+    names = ["consumption", *FUEL_CAUSES]
+
+    def mean(value: Column, name: str) -> Column:
+        return F.coalesce(F.try_divide(F.sum(value * F.col("events")), F.sum("events")), F.lit(0.0)).alias(name)
+
+    means = cars.agg(*[mean(F.col(c), c) for c in names]).first()
+    apart = {c: F.col(c) - F.lit(means[c]) for c in names}
+    spread = cars.agg(*[mean(F.col(f"{a}_{b}") + apart[a] * apart[b], f"{a}_{b}") for a in names for b in FUEL_CAUSES]).first()
+    scale = np.array([np.sqrt(spread[f"{c}_{c}"]) or 1.0 for c in FUEL_CAUSES])
+    among = np.array([[spread[f"{a}_{b}"] for b in FUEL_CAUSES] for a in FUEL_CAUSES]) / np.outer(scale, scale)
+    with_use = np.array([spread[f"consumption_{c}"] for c in FUEL_CAUSES]) / scale
+    factors = np.linalg.lstsq(among, with_use, rcond=1e-10)[0] / scale
+    constant = means["consumption"] - sum(f * means[c] for f, c in zip(factors, FUEL_CAUSES))
+    return cars.sparkSession.createDataFrame([(float(constant), *map(float, factors))], ", ".join(f"{c} double" for c in ["constant", *FUEL_CAUSES]))
+
+
+def fuel_beside_expected(cars: DataFrame, model: DataFrame) -> DataFrame:
+    """Mean consumption of each car beside what the fitted numbers explain, and the ratio of the two."""
+    fitted = model.first()
+    expected = F.lit(fitted["constant"])
+    for c in FUEL_CAUSES:
+        expected = expected + F.lit(fitted[c]) * F.col(c)
+    ratio = F.when(F.col("expected") > 0, F.col("used") / F.col("expected"))
+    return cars.select("car_id", "events", F.col("consumption").alias("used"), expected.alias("expected")).withColumn("ratio", ratio)
+
+
+def fuel_use_by_car(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cars that burn more fuel than their speed, throttle and engine load explain, as candidates for service."""
+    cars = stored(fuel_statistics(_events(spark, data_dir)))
+    return fuel_beside_expected(cars, fit_fuel_use(cars))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 
 import numpy as np
@@ -17,6 +18,8 @@ def _cell(v):
         return None if math.isnan(v) else float(v)
     if isinstance(v, (np.integer,)):
         return int(v)
+    if isinstance(v, decimal.Decimal):  # DuckDB hands decimals to pandas as floats
+        return float(v)
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
             return None

@@ -17,7 +17,7 @@ from eventflow.sources.tables import read_table
 
 MINUTE = 60 * 1_000_000
 # Side in degrees of the squares in which taxis are looked up, from close by to the whole city.
-SQUARES = (0.005, 0.02, 0.08, 0.64)
+SQUARES = (0.01, 0.08, 0.64)
 
 
 def free_spells(rides: DataFrame, idle_minutes: int = 30) -> DataFrame:
@@ -65,7 +65,8 @@ def nearest_taxis(pickups: DataFrame, spells: DataFrame) -> DataFrame:
 
 def nearest_free_taxi(spark: SparkSession, data_dir: str, idle_minutes: int = 30) -> DataFrame:
     """For each ride, the free taxi that stood nearest to the pickup, to judge how well taxis are dispatched."""
-    rides = L.latest_ends(read_table(spark, data_dir, "ride_events")).where("end_time > start_time")
+    known = L.latest_ends(read_table(spark, data_dir, "ride_events")).where("end_time > start_time")
+    rides = stored(known.select("ride_id", "taxi_id", "start_time", "end_time", "start_lon", "start_lat", "end_lon", "end_lat"))
     pickups = rides.where(ride_in_box()).select("ride_id", "taxi_id", "start_time", "start_lon", "start_lat")
     return nearest_taxis(pickups, free_spells(rides, idle_minutes))
 

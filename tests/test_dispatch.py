@@ -22,10 +22,11 @@ def trip(ride_id, taxi, start, end, start_lon=-73.9, end_lon=-73.9):
 
 def test_a_taxi_is_free_from_its_drop_off_until_it_starts_again_or_has_waited_long(spark):
     first = trip(1, 1, 0, 10)
-    asked = {m: nearest(spark, [first, trip(2, 2, m, m + 500)])[2] for m in (9, 10, 40, 41)}
-    assert asked == {9: None, 10: 1, 40: 1, 41: None}
-    again = {m: nearest(spark, [first, trip(3, 1, 20, 30), trip(2, 2, m, m + 500)])[2] for m in (20, 21, 30)}
-    assert again == {20: 1, 21: None, 30: 1}
+    # The asking rides are numbered by their minute and have taxis of their own, busy to the end.
+    got = nearest(spark, [first, *[trip(m, m, m, 500) for m in (9, 10, 40, 41)]])
+    assert {m: got[m] for m in (9, 10, 40, 41)} == {9: None, 10: 1, 40: 1, 41: None}
+    got = nearest(spark, [first, trip(3, 1, 20, 30), *[trip(m, m, m, 500) for m in (21, 30)]])
+    assert {m: got[m] for m in (3, 21, 30)} == {3: 1, 21: None, 30: 1}
     assert nearest(spark, [first, trip(3, 1, 5, 60), trip(2, 2, 15, 500)])[2] is None  # still on an overlapping ride
 
 

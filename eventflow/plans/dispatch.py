@@ -7,17 +7,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.functions.geo import CITY, flat_distance, ride_in_box
+from eventflow.functions.geo import CITY, ride_in_box
 from eventflow.functions.timecols import micros_bucket
 from eventflow.operators import latest as L
+from eventflow.operators.nearest import add_nearest
 from eventflow.operators.ordered import running_max
 from eventflow.plans.grid import BOX_SQL, LATEST_RIDE_EVENTS_SQL
 from eventflow.session import stored
 from eventflow.sources.tables import read_table
 
 MINUTE = 60 * 1_000_000
-# Side in degrees of the squares in which taxis are looked up, from close by to the whole city.
-SQUARES = (0.01, 0.08, 0.64)
+# Sides in degrees of the squares in which taxis are looked up, and where these begin: the first square holds the whole city.
+SQUARES = (1.0, 0.1, 0.01)
+WEST, SOUTH = CITY.lon_west - 0.2, CITY.lat_south - 0.2
 
 
 def free_spells(rides: DataFrame, idle_minutes: int = 30) -> DataFrame:
@@ -35,32 +37,41 @@ def free_spells(rides: DataFrame, idle_minutes: int = 30) -> DataFrame:
     return spells.where("until >= since")
 
 
-def nearest_taxis(pickups: DataFrame, spells: DataFrame) -> DataFrame:
-    """Each pickup (ride_id, taxi_id, start_time, start_lon, start_lat) with the nearest taxi free then, and its distance.
+def nearest_taxis(pickups: DataFrame, spells: DataFrame, crowd: int = 200_000) -> DataFrame:
+    """Each pickup in the city (ride_id, taxi_id, start_time, start_lon, start_lat) with the nearest taxi free then, and its distance.
 
-    Pickups look among the taxis of their own square and those around it. A taxi found no farther away than a square's
-    side is the nearest; the other pickups look again in larger squares, and only where taxis are scarce do they get to the largest.
+    Pickups meet the taxis of their half hour and square. The squares are the largest in which at most ``crowd`` pickups
+    of a half hour come together: mostly the whole city. Smaller ones also hold the taxis just outside, and pickups without
+    a taxi that near look again in larger squares.
     """
-    spells = stored(spells.withColumn("block", F.explode(F.sequence(F.floor(F.col("since") / (10 * MINUTE)), F.floor(F.col("until") / (10 * MINUTE))))))
-    open_ones, settled = stored(pickups.withColumn("at", F.unix_micros("start_time"))), []
-    for side in SQUARES:
-        def square(c: str, side: float = side):
-            return F.floor(F.col(c).cast("double") / side)
-
-        around = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-        asked = open_ones.select("ride_id", "at", "start_lon", "start_lat", micros_bucket("start_time", 10 * MINUTE).alias("block"), F.explode(around).alias("dx"), square("start_lon").alias("x"), square("start_lat").alias("y"))
-        asked = asked.withColumn("dy", F.explode(around)).withColumns({"x": F.col("x") + F.col("dx"), "y": F.col("y") + F.col("dy")})
-        near = asked.join(spells.withColumns({"x": square("lon"), "y": square("lat")}), ["block", "x", "y"]).where("at BETWEEN since AND until")
-        best = near.select("ride_id", F.struct(flat_distance("lon", "lat", "start_lon", "start_lat").alias("distance"), "free_taxi").alias("best")).groupBy("ride_id").agg(F.min("best").alias("best"))
-        # Beyond the squares around, a taxi is at least this far away; single-precision places take off a little.
-        reach = F.lit(CITY.km_per_degree * side * 0.999) * F.abs(F.cos(F.col("start_lat").cast("double")))
-        sure = F.lit(True) if side == SQUARES[-1] else F.coalesce(F.col("best.distance") < reach, F.lit(False))
-        looked = stored(open_ones.join(best, "ride_id", "left").withColumn("sure", sure))
-        settled.append(looked.where("sure"))
-        open_ones = looked.where("NOT sure").drop("best", "sure")
-    return reduce(DataFrame.unionByName, settled).select(
-        "ride_id", "taxi_id", "start_time", F.col("best.free_taxi").alias("nearest_taxi_id"), F.col("best.distance").alias("distance")
-    )
+    def place(c: str, low: float, side: float, beyond: float = 0):
+        return F.floor((F.col(c).cast("double") - low + beyond) / side)
+
+    def squares(side: float):
+        return [micros_bucket("start_time", 30 * MINUTE).alias("block"), place("start_lon", WEST, side).alias("x"), place("start_lat", SOUTH, side).alias("y")]
+
+    def fullest(side: float) -> int:
+        return pickups.groupBy(*squares(side)).count().agg(F.max("count")).first()[0] or 0
+
+    first = next((i for i, side in enumerate(SQUARES) if fullest(side) <= crowd), len(SQUARES) - 1)
+    spells = stored(spells) if first else spells
+    result, open_ones, settled = "ride_id long, taxi_id long, start_time timestamp, start_lon float, start_lat float, nearest_taxi_id long, distance double", pickups, []
+    for side in reversed(SQUARES[: first + 1]):
+        edge = side / 8
+        asked = open_ones.select(*open_ones.columns, F.unix_micros("start_time").alias("at"), F.cos(F.col("start_lat").cast("double")).alias("factor"), *squares(side))
+        free = spells.withColumn("block", F.explode(F.sequence(F.floor(F.col("since") / (30 * MINUTE)), F.floor(F.col("until") / (30 * MINUTE)))))
+        for name, c, low in (("x", "lon", WEST), ("y", "lat", SOUTH)):
+            free = free.withColumn(name, F.explode(F.sequence(place(c, low, side, -edge), place(c, low, side, edge))))
+        found = asked.groupBy("block", "x", "y").cogroup(free.groupBy("block", "x", "y")).applyInArrow(add_nearest, result)
+        if side == SQUARES[0]:
+            settled.append(found)
+            break
+        # Single-precision places take off a little.
+        reach = F.lit(CITY.km_per_degree * edge * 0.999) * F.abs(F.cos(F.col("start_lat").cast("double")))
+        looked = stored(found.withColumn("sure", F.coalesce(F.col("distance") < reach, F.lit(False))))
+        settled.append(looked.where("sure").drop("sure"))
+        open_ones = looked.where("NOT sure").select(*pickups.columns)
+    return reduce(DataFrame.unionByName, settled).drop("start_lon", "start_lat")
 
 
 def nearest_free_taxi(spark: SparkSession, data_dir: str, idle_minutes: int = 30) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from cases import at, ride
+from eventflow.functions.geo import flat_distance
 from eventflow.plans import dispatch
 from eventflow.operators.latest import latest_ends
 from eventflow.sources.tables import SCHEMAS
@@ -37,3 +40,22 @@ def test_the_nearest_wins_near_and_far_and_the_lowest_id_on_equal_distance(spark
     assert (got[20], got[21], got[22]) == (6, 8, 5)
     outside = nearest(spark, [trip(1, 1, 0, 10, end_lon=-75.0), trip(2, 2, 12, 500)])
     assert outside[2] is None
+
+
+def test_a_crowd_of_taxis_and_pickups_costs_no_row_per_pair(spark):
+    places = spark.range(20_000).selectExpr("id", "float(-73.98 + id % 200 * 1e-4) AS lon", "float(40.7 + id div 200 * 1e-4) AS lat")
+    spells = places.selectExpr("id AS free_taxi", "0L AS since", "600000000L AS until", "lon", "lat")
+    pickups = places.selectExpr("id AS ride_id", "-id AS taxi_id", "timestamp_seconds(300) AS start_time", "lon AS start_lon", "lat AS start_lat")
+    found = dispatch.nearest_taxis(pickups, spells)  # 400 million pairs would have to be sorted
+    assert found.where("nearest_taxi_id = ride_id AND distance = 0").count() == 20_000
+
+
+def test_small_squares_find_the_same_taxis_as_the_whole_city(spark):
+    point = "float(-74.04 + pmod(hash(id, {0}), 3300) * 1e-4) AS {1}lon", "float(40.51 + pmod(hash({0}, id), 4800) * 1e-4) AS {1}lat"
+    spells = spark.range(300).selectExpr("id AS free_taxi", "id * 10000000 AS since", "id * 10000000 + 1500000000 AS until", *[p.format(1, "") for p in point])
+    pickups = spark.range(200).selectExpr("id AS ride_id", "id AS taxi_id", "timestamp_seconds(id * 25) AS start_time", *[p.format(2, "start_") for p in point])
+    whole, split = (sorted(dispatch.nearest_taxis(pickups, spells, crowd).collect()) for crowd in (1000, 5))
+    assert whole == split
+    pairs = pickups.join(spells, F.expr("unix_micros(start_time) BETWEEN since AND until")).withColumn("apart", flat_distance("lon", "lat", "start_lon", "start_lat"))
+    best = pairs.groupBy("ride_id").agg(F.min(F.struct("apart", "free_taxi")).alias("b")).select("ride_id", "b.free_taxi", "b.apart").collect()
+    assert {r.ride_id: (r.nearest_taxi_id, r.distance) for r in whole if r.distance is not None} == {r.ride_id: (r.free_taxi, r.apart) for r in best}

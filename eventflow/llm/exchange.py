@@ -39,7 +39,8 @@ def answer(sent: DataFrame, fact: Column, wanted: Column, tell: Column | None =
     ``fact`` aggregates the sent facts; ``wanted`` picks keys by that and ``groups``, the array of groups that have the
     key, and ``tell`` picks among these groups by their ``own`` fact.
     """
-    met = sent.groupBy("key").agg(F.collect_list(F.struct("group_no", F.col("fact").alias("own"))).alias("groups"), fact.alias("fact"))
+    # A key comes once from each group, so summing up before the shuffle saves no rows; plain ones take less disk than begun lists.
+    met = sent.repartition("key").groupBy("key").agg(F.collect_list(F.struct("group_no", F.col("fact").alias("own"))).alias("groups"), fact.alias("fact"))
     told = met.where(wanted).select("key", "fact", F.inline("groups"))
     return (told if tell is None else told.where(tell)).select("group_no", "key", "fact")
 
@@ -47,7 +48,7 @@ def answer(sent: DataFrame, fact: Column, wanted: Column, tell: Column | None =
 def answers_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """A group's answered keys in order, and their facts."""
     keys, facts = rows["key"].to_numpy().view(np.uint64), rows["fact"].to_numpy()
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     return keys[order], facts[order]
 
 
@@ -55,5 +56,6 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Place of each wanted value in sorted keys, and whether it is there."""
     if not len(keys):
         return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    order, at = np.argsort(wanted), np.empty(len(wanted), np.int64)
+    at[order] = np.minimum(np.searchsorted(keys, wanted[order]), len(keys) - 1)  # in order, neighbours are looked up in the same memory
     return at, keys[at] == wanted

@@ -54,7 +54,7 @@ def extended(words: Words, levels: list[int], level: int, repeated: np.ndarray)
 
 def distinct(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each distinct key in order, with the smallest and largest document that has it."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys, ids = keys[order], ids[order]
     if not len(keys):
         return keys, ids, ids

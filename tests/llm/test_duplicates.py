@@ -3,7 +3,10 @@
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
 from eventflow.llm.components import smallest_reachable
+from eventflow.llm.exchange import SENT, answer
 from eventflow.llm.near_duplicates import bands_for, linked_documents
 from eventflow.llm.substrings import drop_repeated_passages, window_levels
 
@@ -80,3 +83,12 @@ def test_passages_go_from_later_documents_only(documents, texts):
 def test_levels_double_up_to_the_length(no_documents):
     assert window_levels(50, 7) == [7, 13, 25, 50] and window_levels(13, 7) == [7, 13] and window_levels(5, 7) == [5]
     assert drop_repeated_passages(no_documents).count() == 0
+
+
+def test_keys_are_shuffled_as_plain_rows(spark, capsys):
+    sent = spark.createDataFrame([(0, 5, 3), (1, 5, 2), (1, 6, 1)], SENT)
+    told = answer(sent, F.min("fact"), F.size("groups") > 1, F.col("fact") < F.col("own"))
+    told.explain()
+    below = capsys.readouterr().out.split("Exchange", 1)[1]
+    assert "Aggregate" not in below  # begun lists take more disk than the rows they hold
+    assert [tuple(r) for r in told.collect()] == [(0, 5, 2)]

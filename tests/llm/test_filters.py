@@ -12,7 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from eventflow.llm.attention import Tokens, count_subwords, encode_texts, fit_language_model, score_texts, windows
+from eventflow.llm.attention import (
+    SHARED, SINGLE, STRIDE, WINDOW, Subwords, Tokens, count_subwords, encode_texts, first_weights, fit_language_model, gradients, log_chances, score_texts,
+    vectors_of, window_groups, windows,
+)
 from eventflow.llm.contamination import find_test_items
 from eventflow.llm.grades import fit_grades, predict_grades
 from eventflow.llm.languages import fit_languages, label_languages
@@ -157,6 +160,30 @@ def test_each_subword_is_scored_once_with_sixteen_before_it(spark):
     assert (np.nonzero(scored)[1] >= np.minimum(at[scored] - np.repeat([0, 1, 50], [1, 49, 250])[at[scored]], 16)).all()
 
 
+def test_slopes_match_small_changes_of_the_weights():
+    """Texts of random numbers, one longer than a window; the last shared class has a member less than the others."""
+    pick, size = np.random.default_rng(0), 1 + SINGLE + 3 * SHARED
+    log_share = np.r_[np.full(size - 1, -np.log(3)), -np.inf].astype(np.float32)
+    inputs, at, used, _ = windows(Tokens(np.arange(260), np.array([10, 200, 50])), Subwords(numbers := pick.integers(1, size - 1, 260), log_share))
+    weights = {k: (v + pick.normal(size=v.shape) * 0.2).astype(np.float32) for k, v in first_weights().items()}
+    weights["pairs"] = np.log(pick.dirichlet(np.ones(SINGLE + SHARED), 1024) + 1e-6).astype(np.float32)
+
+    def loss(w):
+        return -log_chances(w, vectors_of(w["slots"], size), log_share, inputs, numbers[at], used).mean(dtype=float)
+
+    for name, slope in gradients(weights, log_share, inputs, numbers[at], used).items():
+        length = np.linalg.norm(slope)
+        up, down = (loss(weights | {name: weights[name] + step * slope / length}) for step in (0.01, -0.01))
+        assert abs((up - down) / 0.02 - length) < 0.02 * length + 1e-4, name
+
+
+def test_windows_after_the_first_are_worked_on_only_where_they_score():
+    _, _, used, _ = windows(Tokens(np.arange(140), np.array([10, 130])), Subwords(np.arange(140), np.zeros(1)))
+    groups = [(low, row) for rows, low in window_groups(used) for row in rows.tolist()]
+    assert groups == [(0, 0), (0, 1), (WINDOW - STRIDE, 2), (WINDOW - STRIDE, 3), (WINDOW - STRIDE, 4)]
+    assert sum(used[row, low:].sum() for low, row in groups) == 140
+
+
 def test_rare_subwords_announce_each_other(spark):
     """Four words rarer than 1,200 others, made up into two pairs: each first word tells its second."""
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

pending_ride_fare_matches: match each micro-batch once

Symptom: the enrichment shuffled its records and matched them twice, once to write the pairs and once for the records that still wait.
Evidence: on 0.07 GB the same shuffle of 89 MB and the same windows ran in two jobs (177 MB written, 331 CPU seconds a GB).
Fix: the matched records are stored for the micro-batch in place of its raw rows, and both tables are written from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 550 -> 533 s, shuffle 1.80 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.18 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 638 -> 38 MB; at 6 GB of input CPU 1924 -> 1287 s, shuffle 10.81 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 21.75 -> 19.07 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 570 -> 84 MB; with hot keys, at 1 GB of input CPU 563 -> 482 s, shuffle 1.80 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.18 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 638 -> 38 MB.

@@ -73,9 +73,22 @@ def pair_and_clear(rides: DataFrame, fares: DataFrame) -> DataFrame:
     return paired(side_runs(record_sequence(rides, fares)))
 
 
+def _completes_pair() -> Column:
+    return (F.col("_new") == 1) & F.coalesce(F.col("_prev_open"), F.lit(False))
+
+
+def _waits_at_end() -> Column:
+    return F.col("_is_last") & F.col("_open")
+
+
+def decided(runs: DataFrame) -> DataFrame:
+    """The records that complete a pair or wait at the end: all that ``paired`` and ``still_waiting`` take from the runs."""
+    return runs.where(_completes_pair() | _waits_at_end()).drop("_run", "_len")
+
+
 def paired(runs: DataFrame) -> DataFrame:
     """The pair that each run's first record completes, where the run before it left one waiting."""
-    pairs = runs.where((F.col("_new") == 1) & F.coalesce(F.col("_prev_open"), F.lit(False)))
+    pairs = runs.where(_completes_pair())
     ride = F.when(F.col("side") == 0, F.col("r")).otherwise(F.col("_prev_r"))
     fare = F.when(F.col("side") == 1, F.col("f")).otherwise(F.col("_prev_f"))
     return pairs.select("ride_id", ride.alias("ride"), fare.alias("fare")).select(
@@ -101,7 +114,7 @@ def waiting_records(rides: DataFrame, fares: DataFrame) -> DataFrame:
 
 def still_waiting(runs: DataFrame) -> DataFrame:
     """The records that wait at the end, as records of the sequence."""
-    return runs.where(F.col("_is_last") & F.col("_open")).select("ride_id", "side", "arrived_at", "r", "f", "_tb")
+    return runs.where(_waits_at_end()).select("ride_id", "side", "arrived_at", "r", "f", "_tb")
 
 
 def waiting_view(waiting: DataFrame) -> DataFrame:

@@ -29,12 +29,14 @@ def start_enrichment(
     Pairs are read with ``paired_rides``, the records that still wait with ``pending_from_state``.
     """
 
-    def step(batch: DataFrame, kept: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        runs = M.side_runs(kept["waiting"].unionByName(batch))
+    def judge(batch: DataFrame, kept: dict[str, DataFrame]) -> DataFrame:
+        return M.decided(M.side_runs(kept["waiting"].unionByName(batch)))
+
+    def step(runs: DataFrame, kept: dict[str, DataFrame]) -> dict[str, DataFrame]:
         return {"pairs": M.paired(runs), "waiting": M.still_waiting(runs)}
 
     records = M.record_sequence(select_ride_events(rides, starts=True), fares)
-    return start_steps(records, step, {"waiting": WAITING}, folder, checkpoint, trigger)
+    return start_steps(records, step, {"waiting": WAITING}, folder, checkpoint, trigger, judge)
 
 
 def paired_rides(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,22 +17,26 @@ from pyspark.sql.streaming import StreamingQuery
 from eventflow.sources.runs import BATCH_COLUMN, committed_versions, read_changes, remove_own, write_changes
 
 Step = Callable[[DataFrame, dict[str, DataFrame]], dict[str, DataFrame]]
+Judge = Callable[[DataFrame, dict[str, DataFrame]], DataFrame]
 
 
 def start_steps(
-    rows: DataFrame, step: Step, kept: dict[str, str], folder: str, checkpoint: str, trigger: dict | None = None
+    rows: DataFrame, step: Step, kept: dict[str, str], folder: str, checkpoint: str, trigger: dict | None = None, judge: Judge | None = None
 ) -> StreamingQuery:
     """Run ``step`` on every micro-batch of ``rows``; each table it returns is a change log under ``folder``.
 
     ``kept`` names the tables that go on to the next step, with their columns. A kept table is written whole
     each time, so it should hold only what is still open; versions that this run wrote go once two newer ones exist.
+    Where all tables of a step come from one result, ``judge`` makes it from the new rows and the kept tables; it is
+    then worked out once, and ``step`` gets it in place of the new rows.
     """
     made: list[list[str]] = []
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        before = {name: kept_table(batch.sparkSession, folder, name, columns, batch_id) for name, columns in kept.items()}
+        batch = (judge(batch, before) if judge else batch).persist()
         try:
-            tables = step(batch, {name: kept_table(batch.sparkSession, folder, name, columns, batch_id) for name, columns in kept.items()})
+            tables = step(batch, before)
             for name in sorted(tables, key=lambda n: n in kept):  # what is kept comes last: it says that the step is done
                 written = write_changes(tables[name], f"{folder}/{name}", batch_id)
                 if written and name in kept:

@@ -8,12 +8,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cases import at, fare, ride, write_tables
 from eventflow.operators import latest as L
 from eventflow.operators.matching import waiting_records
 from eventflow.plans import matching, rides
 from eventflow.sources import logs
+from eventflow.sources.runs import write_changes
 from eventflow.sources.tables import SCHEMAS
-from eventflow.streaming import enrichment, jobs
+from eventflow.streaming import enrichment, jobs, steps
 from frames import assert_same_rows
 
 ONCE = {"availableNow": True}
@@ -76,6 +78,26 @@ def test_enrichment_survives_restart_and_keeps_waiting_records(spark, small_dir,
     assert_same_rows(waiting, matching.pending_ride_fare_matches(spark, small_dir).toPandas())
 
 
+def test_enrichment_works_out_a_batch_once(spark, scratch_dir, monkeypatch):
+    """Pairs and waiting records are written from one stored result; null ids and repeated records match as any others."""
+    rides_in = [ride(1, True, at(0), at(9), at(1)), ride(2, True, at(0), at(9), at(1)), ride(None, True, at(0), at(9), at(1))]
+    fares_in = [fare(1, at(0), at(2)), fare(1, at(0), at(2)), fare(None, at(0), at(2)), fare(3, at(0), at(2)), fare(3, at(0), at(2))]
+    folder = write_tables(spark, f"{scratch_dir}/t", ride_events=rides_in, fare_events=fares_in)
+    plans = {}
+
+    def write(df, root, batch_id):
+        plans[os.path.basename(root)] = df._jdf.queryExecution().withCachedData().toString().split("InMemoryRelation")
+        return write_changes(df, root, batch_id)
+
+    monkeypatch.setattr(steps, "write_changes", write)
+    feeds = [_stream(spark, name, f"{folder}/{name}.parquet") for name in ("ride_events", "fare_events")]
+    enrichment.start_enrichment(*feeds, f"{scratch_dir}/out", f"{scratch_dir}/chk", ONCE).awaitTermination()
+    assert {name: (len(parts), "Window" in parts[0]) for name, parts in plans.items()} == {"pairs": (2, False), "waiting": (2, False)}
+    assert {r.ride_id for r in enrichment.paired_rides(spark, f"{scratch_dir}/out").collect()} == {1, None}
+    waiting = enrichment.pending_from_state(spark, f"{scratch_dir}/out").collect()
+    assert sorted((r.ride_id, r.waiting) for r in waiting) == [(1, "fare"), (2, "ride"), (3, "fare")]
+
+
 def test_cleansed_rides_stream_restarts_without_repeats(spark, small_dir, scratch_dir):
     df, first, second = _halves(spark, small_dir, "ride_events", "ride_id", os.path.join(scratch_dir, "prep"))
     watched, out, chk = (os.path.join(scratch_dir, x) for x in ["in", "out", "chk"])

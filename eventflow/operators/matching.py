pending_ride_fare_matches: sort a ride's records once to match them

Symptom: matching rides with fares sorted the same records three times and counted each run of same-side records in a window of its own.
Evidence: on 0.07 GB, 6 sorts and 10 windows in the plan, 113 MB in the largest task, 258 CPU seconds a GB.
Fix: whether a record waits follows from its place in the one arrival order, so no second order is needed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 550 -> 533 s, shuffle 1.80 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.18 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 638 -> 38 MB; at 6 GB of input CPU 1924 -> 1287 s, shuffle 10.81 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 21.75 -> 19.07 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 570 -> 84 MB; with hot keys, at 1 GB of input CPU 563 -> 482 s, shuffle 1.80 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.18 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 638 -> 38 MB.

@@ -6,11 +6,11 @@ new record replaces its side's waiting one, and when both sides hold one the
 pair is emitted and both are cleared.
 
 Written as window functions over a ride's deliveries instead of a per-key
-loop: the sequence splits into runs of same-side records. A pair joins the
-last record of run k-1 with the first of run k exactly when run k-1 ended
-with a waiting record ("open"). A run longer than one always ends open; a
-run of one toggles the previous state. So run k is open iff (k - a) is even,
-a being the last run up to k longer than one (or -1 if none).
+loop. After a record of the same side as the one before it, a record always
+waits ("open"); a record of the other side toggles that state, making a pair
+where one waited. The first record waits. So record i leaves one waiting iff
+(i - a) is even, a being the last record up to i that follows one of its own
+side (or the first record if none does).
 """
 
 from __future__ import annotations
@@ -48,17 +48,14 @@ def fare_rec_type(fares: DataFrame) -> str:
 
 
 def side_runs(events: DataFrame) -> DataFrame:
-    """Records with their run of same-side records, and whether a record waits at its end."""
+    """Records with whether they begin a run of same-side records, and whether a record waits after them."""
     order = Window.partitionBy("ride_id").orderBy("arrived_at", "side", "_tb")
     upto = order.rowsBetween(Window.unboundedPreceding, 0)
-    prev_side = F.lag("side").over(order)
-    with_runs = events.withColumn("_new", (prev_side.isNull() | (prev_side != F.col("side"))).cast("int")).withColumn(
-        "_run", F.sum("_new").over(upto)
+    with_place = events.select(
+        "*", F.row_number().over(order).alias("_place"), F.coalesce(F.lag("side").over(order) != F.col("side"), F.lit(True)).alias("_new")
     )
-    run_len = F.count(F.lit(1)).over(Window.partitionBy("ride_id", "_run"))
-    with_len = with_runs.withColumn("_len", run_len)
-    anchor = F.coalesce(F.max(F.when(F.col("_len") > 1, F.col("_run"))).over(upto), F.lit(-1))
-    with_open = with_len.withColumn("_open", F.pmod(F.col("_run") - anchor, F.lit(2)) == 0)
+    anchor = F.coalesce(F.max(F.when(~F.col("_new"), F.col("_place"))).over(upto), F.lit(1))
+    with_open = with_place.withColumn("_open", (F.col("_place") - anchor) % 2 == 0).drop("_place")
     return with_open.select(
         "*",
         F.lag("_open").over(order).alias("_prev_open"),
@@ -74,7 +71,7 @@ def pair_and_clear(rides: DataFrame, fares: DataFrame) -> DataFrame:
 
 
 def _completes_pair() -> Column:
-    return (F.col("_new") == 1) & F.coalesce(F.col("_prev_open"), F.lit(False))
+    return F.col("_new") & F.coalesce(F.col("_prev_open"), F.lit(False))
 
 
 def _waits_at_end() -> Column:
@@ -83,7 +80,7 @@ def _waits_at_end() -> Column:
 
 def decided(runs: DataFrame) -> DataFrame:
     """The records that complete a pair or wait at the end: all that ``paired`` and ``still_waiting`` take from the runs."""
-    return runs.where(_completes_pair() | _waits_at_end()).drop("_run", "_len")
+    return runs.where(_completes_pair() | _waits_at_end())
 
 
 def paired(runs: DataFrame) -> DataFrame:

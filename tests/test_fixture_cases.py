@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 
 import pytest
 
 from cases import at, fare, ride, write_tables
+from eventflow.operators.matching import pair_and_clear, waiting_records
 from eventflow.operators.routes import walk_cells
 from eventflow.plans import customers, fares, grid, matching, rides, sensors, telemetry, text, travel
 
@@ -169,6 +171,29 @@ def test_pair_and_clear_order_cases(spark, scratch_dir):
     assert waiting == [(2, "fare", 2.0)]
 
 
+def test_every_order_of_records_pairs_as_one_by_one(spark, scratch_dir):
+    """All orders of up to six records, against taking them one at a time; the records are sorted once for it."""
+    orders = [sides for n in range(1, 7) for sides in itertools.product("rf", repeat=n)]
+    rides_rows, fare_rows, pairs, waiting = [], [], set(), {}
+    for i, sides in enumerate(orders):
+        held = {}
+        for t, side in enumerate(sides):
+            rides_rows += [ride(i, True, at(0), None, at(t))] * (side == "r")
+            fare_rows += [fare(i, at(0), at(t))] * (side == "f")
+            held[side] = at(t)
+            if len(held) == 2:
+                pairs.add((i, held["r"], held["f"]))
+                held = {}
+        waiting |= {i: {"r": "ride", "f": "fare"}[side] for side in held}
+    folder = write_tables(spark, scratch_dir, ride_events=rides_rows, fare_events=fare_rows)
+    records = [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("ride_events", "fare_events")]
+    paired = pair_and_clear(*records)
+    assert {(r.ride_id, r.ride_arrived_at, r.fare_arrived_at) for r in paired.collect()} == pairs
+    assert {r.ride_id: r.waiting for r in waiting_records(*records).collect()} == waiting
+    plan = paired._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Sort [") == 1
+
+
 def test_long_ride_alert_boundaries(spark, scratch_dir):
     two_h = 7200
     rows = [

driver_shifts: sum up a driver's rides before numbering the shifts

Symptom: every ride was shuffled again for the running end time, for the shift number, for its fare and for its shift.
Evidence: on 0.07 GB, 20 exchanges wrote 295 MB and took 399 CPU seconds a GB.
Fix: fares join first, and rides of a driver that start within the same four hours, which always share a shift, become one row; a driver then has few rows, so both running values come from one window over the driver, also for a driver with very many rides.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 560 -> 320 s, shuffle 3.06 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.60 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 352 -> 319 MB; at 6 GB of input CPU 1708 -> 817 s, shuffle 18.69 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 3.62 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 543 -> 287 s, shuffle 2.89 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.60 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 302 -> 319 MB.

@@ -10,7 +10,9 @@ ever meet in one task.
 
 ``order`` lists column names, all ascending; callers derive columns for
 descending or boolean parts. ``block`` names a column that never decreases
-along the order within a key.
+along the order within a key. Running sums and maxima also take None for it:
+where every key has few rows however large the table is, one window over the
+key needs no blocks.
 """
 
 from __future__ import annotations
@@ -66,6 +68,11 @@ def _finish(df: DataFrame, kcols: list[str], *extra: str) -> DataFrame:
     return df.drop(*kcols, _BLK, *extra)
 
 
+def _so_far(keys: list[str], order: list[str], inclusive: bool) -> Window:
+    """The rows of a key up to the current one, or strictly before it."""
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+
+
 def position_in_order(df: DataFrame, keys: list[str], order: list[str], block: Column, name: str = "position") -> DataFrame:
     """1-based position of each row among its key's rows in ``order``; ties take consecutive positions."""
     rows, kc = _keyed(df, keys, block)
@@ -78,24 +85,25 @@ def position_in_order(df: DataFrame, keys: list[str], order: list[str], block: C
 
 
 def running_sum(
-    df: DataFrame, keys: list[str], order: list[str], block: Column, value: Column, name: str, inclusive: bool = True
+    df: DataFrame, keys: list[str], order: list[str], block: Column | None, value: Column, name: str, inclusive: bool = True
 ) -> DataFrame:
     """Sum of ``value`` over the key's rows up to this one (or strictly before it)."""
     return running_sums(df, keys, order, block, {name: value}, inclusive)
 
 
 def running_sums(
-    df: DataFrame, keys: list[str], order: list[str], block: Column, values: dict[str, Column], inclusive: bool = True
+    df: DataFrame, keys: list[str], order: list[str], block: Column | None, values: dict[str, Column], inclusive: bool = True
 ) -> DataFrame:
     """Several running sums along one order in a single pass; null where no row contributed."""
+    if block is None:
+        return df.withColumns({n: F.sum(v).over(_so_far(keys, order, inclusive)) for n, v in values.items()})
     names = list(values)
     rows, kc = _keyed(df, keys, block)
     rows = rows.withColumns({f"_v{i}": values[n] for i, n in enumerate(names)})
     sums = rows.groupBy(*kc, _BLK).agg(*[F.sum(f"_v{i}").alias(f"_s{i}") for i in range(len(names))])
     before = _blocks_window(kc).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(*kc, _BLK, *[F.sum(f"_s{i}").over(before).alias(f"_o{i}") for i in range(len(names))])
-    end = 0 if inclusive else -1
-    within = Window.partitionBy(*kc, _BLK).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    within = _so_far([*kc, _BLK], order, inclusive)
     out = _join_blocks(rows, offsets, kc)
     for i, n in enumerate(names):
         inner, off = F.sum(f"_v{i}").over(within), F.col(f"_o{i}")
@@ -106,16 +114,17 @@ def running_sums(
 
 
 def running_max(
-    df: DataFrame, keys: list[str], order: list[str], block: Column, value: Column, name: str, inclusive: bool = True
+    df: DataFrame, keys: list[str], order: list[str], block: Column | None, value: Column, name: str, inclusive: bool = True
 ) -> DataFrame:
     """Greatest ``value`` (any orderable type, e.g. a struct) over the key's rows so far; nulls ignored."""
+    if block is None:
+        return df.withColumn(name, F.max(value).over(_so_far(keys, order, inclusive)))
     rows, kc = _keyed(df, keys, block)
     rows = rows.withColumn("_v", value)
     maxima = rows.groupBy(*kc, _BLK).agg(F.max("_v").alias("_m"))
     before = _blocks_window(kc).rowsBetween(Window.unboundedPreceding, -1)
     offsets = maxima.select(*kc, _BLK, F.max("_m").over(before).alias("_off"))
-    end = 0 if inclusive else -1
-    within = Window.partitionBy(*kc, _BLK).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    within = _so_far([*kc, _BLK], order, inclusive)
     out = _join_blocks(rows, offsets, kc).withColumn(name, F.greatest(F.max("_v").over(within), F.col("_off")))
     return _finish(out, kc, "_v", "_off")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.functions.timecols import MICROS_PER_MINUTE, micros_bucket
+from eventflow.functions.timecols import MICROS_PER_MINUTE, MICROS_PER_SECOND, micros_bucket
 from eventflow.operators.latest import latest_ends, latest_fares
 from eventflow.operators.ordered import running_max, running_sum, running_sums
 from eventflow.plans.fares import LATEST_FARES_SQL, LATEST_RIDE_EVENTS_SQL
@@ -15,18 +15,21 @@ from eventflow.sources.tables import read_table
 def shifts(rides: DataFrame, fares: DataFrame, pause_seconds: int = 4 * 3600) -> DataFrame:
     """Shifts per driver, split where a ride starts more than the pause after all earlier rides have ended.
 
-    ``rides`` has one row per ride, ``fares`` at most one. Each driver's order is split into time blocks,
-    so a driver with very many rides is spread over tasks.
+    ``rides`` has one row per ride, none ending before it starts; ``fares`` has at most one. Rides of a driver that start
+    in the same stretch of one pause always share a shift, so they are summed up first: a driver has one row per stretch
+    however many rides there are. Only for pauses under a minute are the stretches of a driver split into time blocks.
     """
-    order, block = ["start_time", "ride_id"], micros_bucket("start_time", MICROS_PER_MINUTE)
-    own = rides.select("ride_id", "driver_id", "start_time", "end_time")
-    seen = running_max(own, ["driver_id"], order, block, F.col("end_time"), "free_since", inclusive=False)
-    pause = F.unix_micros("start_time") - F.unix_micros("free_since")
-    begins = F.when(F.col("free_since").isNull() | (pause > pause_seconds * 1_000_000), 1).otherwise(0)
-    numbered = running_sum(seen, ["driver_id"], order, block, begins, "shift")
     money = fares.select("ride_id", F.col("total_fare").cast("double").alias("fare"), F.col("tip").cast("double").alias("tip"))
-    return numbered.join(money, "ride_id", "left").groupBy("driver_id", "shift").agg(
-        F.min("start_time").alias("shift_start"), F.max("end_time").alias("shift_end"), F.count(F.lit(1)).alias("rides"),
+    stretch = micros_bucket("start_time", max(pause_seconds * MICROS_PER_SECOND, 1))
+    worked = rides.join(money, "ride_id", "left").groupBy("driver_id", stretch.alias("stretch")).agg(
+        F.min("start_time").alias("begin"), F.max("end_time").alias("end"), F.count(F.lit(1)).alias("n"), F.sum("fare").alias("fare"), F.sum("tip").alias("tip"),
+    )
+    order, block = ["stretch"], micros_bucket("begin", MICROS_PER_MINUTE) if pause_seconds < 60 else None
+    seen = running_max(worked, ["driver_id"], order, block, F.col("end"), "free_since", inclusive=False)
+    pause = F.unix_micros("begin") - F.unix_micros("free_since")
+    begins = F.when(F.col("free_since").isNull() | (pause > pause_seconds * MICROS_PER_SECOND), 1).otherwise(0)
+    return running_sum(seen, ["driver_id"], order, block, begins, "shift").groupBy("driver_id", "shift").agg(
+        F.min("begin").alias("shift_start"), F.max("end").alias("shift_end"), F.sum("n").alias("rides"),
         F.coalesce(F.sum("fare"), F.lit(0.0)).alias("fares"), F.coalesce(F.sum("tip"), F.lit(0.0)).alias("tips"),
     ).drop("shift")
 

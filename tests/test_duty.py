@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
+
 from cases import at, fare, ride, write_tables
 
 from eventflow.plans import duty, sensors
@@ -23,6 +27,38 @@ def test_shift_ends_after_the_pause(spark, scratch_dir):
     ]
 
 
+def exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+@pytest.mark.parametrize("pause", [0, 30, 60, 900])
+def test_shifts_as_one_by_one(spark, pause):
+    """Against taking each driver's rides in order, for pauses in blocks and without; an unknown driver counts as one."""
+    pick = random.Random(pause)
+    rides, fares = [], []
+    for i in range(400):
+        start = pick.randrange(-20_000, 20_000)
+        rides.append((i, pick.choice([1, 2, 3, None]), at(start), at(start + pick.choice([0, 5, 60, 600]))))
+        fares += [(i, 4.0, pick.choice([0.5, None]))] * (i % 3 > 0)
+    paid, open_shift, expected = {f[0]: f[1:] for f in fares}, {}, []
+    for i, driver, start, end in sorted(rides, key=lambda r: (r[2], r[0])):
+        now = open_shift.get(driver)
+        if now is None or (start - now[2]).total_seconds() > pause:
+            now = open_shift[driver] = [driver, start, end, 0, 0.0, 0.0]
+            expected.append(now)
+        total, tip = paid.get(i, (0.0, None))
+        now[2:] = [max(now[2], end), now[3] + 1, now[4] + total, now[5] + (tip or 0.0)]
+    got = duty.shifts(
+        spark.createDataFrame(rides, "ride_id bigint, driver_id bigint, start_time timestamp, end_time timestamp"),
+        spark.createDataFrame(fares, "ride_id bigint, total_fare float, tip float"), pause,
+    )
+    assert sorted(map(str, expected)) == sorted(str(list(r)) for r in got.collect())
+
+
+def test_shifts_move_each_ride_only_to_its_fare_and_its_driver(spark, small_dir):
+    assert exchanges(duty.driver_shifts(spark, small_dir)) <= 6
+
+
 def test_overlaps_count_every_other_ride(spark, scratch_dir):
     """A ride that starts as another ends does not overlap it; rides with equal times do."""
     rides = [ended(1, 0, HOUR), ended(2, 600, 1200), ended(3, 1200, 1800), ended(4, 2 * HOUR, 3 * HOUR), ended(5, 2 * HOUR, 3 * HOUR), ended(6, HOUR, HOUR + 9)]

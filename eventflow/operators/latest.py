driver_shifts: shuffle latest rides and fares once, by ride id

Symptom: the latest END and fare of each ride were shuffled a second time to join them, with fare columns that nothing used.
Evidence: on 0.07 GB, 6 exchanges wrote 164 MB; 33 MB of it was the second shuffle for the join, 40 MB the fares.
Fix: latest STARTs and ENDs are grouped by ride id alone, which the join can use as it is; latest_fares can leave out columns that don't matter to the ones asked for.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 560 -> 320 s, shuffle 3.06 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.60 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 352 -> 319 MB; at 6 GB of input CPU 1708 -> 817 s, shuffle 18.69 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 3.62 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 543 -> 287 s, shuffle 2.89 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.60 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 302 -> 319 MB.

@@ -35,30 +35,41 @@ def ride_version():
     return F.struct(*[F.col(c) for c in order + rest])
 
 
-def fare_version():
-    order = ["arrived_at", *FARE_TIE_ORDER]
-    rest = [c for c in FARE_FIELDS if c not in order]
-    return F.struct(*[F.col(c) for c in order + rest])
+def _latest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The row per key that comes last by ``order``, with these columns only."""
+    best = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("v"))
+    return best.select(*keys, *[F.col("v." + c).alias(c) for c in order])
 
 
 def latest_ride_events(rides: DataFrame) -> DataFrame:
     """One row per (ride_id, is_start): the latest delivery (NaN ranks above every number)."""
-    best = rides.groupBy("ride_id", "is_start").agg(F.max(ride_version()).alias("v"))
-    return best.select(*[F.col("v." + c).alias(c) for c in RIDE_FIELDS])
+    return _latest(rides, ["ride_id", "is_start"], ["arrived_at", *RIDE_TIE_ORDER]).select(RIDE_FIELDS)
+
+
+def _latest_of_kind(rides: DataFrame, starts: bool) -> DataFrame:
+    """Latest STARTs or ENDs, laid out by ride_id alone so that a join on it needs no further shuffle."""
+    kind = rides.where(F.col("is_start") if starts else ~F.col("is_start"))
+    return _latest(kind, ["ride_id"], ["arrived_at", *RIDE_TIE_ORDER]).withColumn("is_start", F.lit(starts)).select(RIDE_FIELDS)
 
 
 def latest_starts(rides: DataFrame) -> DataFrame:
-    return latest_ride_events(rides.where(F.col("is_start")))
+    return _latest_of_kind(rides, starts=True)
 
 
 def latest_ends(rides: DataFrame) -> DataFrame:
-    return latest_ride_events(rides.where(~F.col("is_start")))
+    return _latest_of_kind(rides, starts=False)
 
 
-def latest_fares(fares: DataFrame) -> DataFrame:
-    """One row per ride_id: the latest fare delivery, ties by total, tip, tolls, type, ..."""
-    best = fares.groupBy("ride_id").agg(F.max(fare_version()).alias("v"))
-    return best.select(*[F.col("v." + c).alias(c) for c in FARE_FIELDS])
+def latest_fares(fares: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ride_id: the latest fare delivery, ties by total, tip, tolls, type, ...
+
+    With ``columns``, only ride_id and these are returned; fields that rank after the last of them can't change them
+    and aren't shuffled.
+    """
+    order = ["arrived_at", *FARE_TIE_ORDER]
+    if columns:
+        order = order[: max(order.index(c) for c in columns) + 1]
+    return _latest(fares, ["ride_id"], order).select(["ride_id", *columns] if columns else FARE_FIELDS)
 
 
 def ride_state(rides: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def shifts(rides: DataFrame, fares: DataFrame, pause_seconds: int = 4 * 3600) ->
 def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's shifts with time on duty, rides, fares and tips."""
     rides = latest_ends(read_table(spark, data_dir, "ride_events")).where("end_time >= start_time")
-    return shifts(rides, latest_fares(read_table(spark, data_dir, "fare_events")))
+    return shifts(rides, latest_fares(read_table(spark, data_dir, "fare_events"), ["total_fare", "tip"]))
 
 
 DRIVER_SHIFTS_SQL = f"""

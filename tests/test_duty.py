@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
 
 from cases import at, fare, ride, write_tables
 
+from eventflow.operators.latest import latest_fares
 from eventflow.plans import duty, sensors
+from eventflow.sources.tables import SCHEMAS
 
 HOUR = 3600
 
@@ -55,8 +58,21 @@ def test_shifts_as_one_by_one(spark, pause):
     assert sorted(map(str, expected)) == sorted(str(list(r)) for r in got.collect())
 
 
+def test_latest_fares_with_fewer_columns_are_those_of_the_whole_rows(spark):
+    """Deliveries that arrive together, differ in one field, repeat or lack values, an id or an arrival time."""
+    pick = random.Random(5)
+    rows = [
+        fare(pick.choice([1, 2, 3, None]), at(0), pick.choice([at(1), at(2), None]), pick.choice([1.0, None, math.nan]), pick.choice([5.0, 7.0, None]), pick.choice(["CRD", None]))
+        for _ in range(60)
+    ]
+    fares = spark.createDataFrame(rows + rows[:20], SCHEMAS["fare_events"])
+    for columns in (["total_fare"], ["tip", "total_fare"], ["payment_type"]):
+        whole, part = latest_fares(fares).select("ride_id", *columns), latest_fares(fares, columns)
+        assert sorted(map(str, part.collect())) == sorted(map(str, whole.collect())) and part.columns == whole.columns
+
+
 def test_shifts_move_each_ride_only_to_its_fare_and_its_driver(spark, small_dir):
-    assert exchanges(duty.driver_shifts(spark, small_dir)) <= 6
+    assert exchanges(duty.driver_shifts(spark, small_dir)) <= 4
 
 
 def test_overlaps_count_every_other_ride(spark, scratch_dir):

@@ -53,20 +53,23 @@ FROM n LEFT JOIN f USING (ride_id) GROUP BY driver_id, shift
 
 
 def overlapping_rides(rides: DataFrame) -> DataFrame:
-    """Rides during which the same taxi was on others, with their number.
+    """Rides during which the same taxi was on others, with their number; ``rides`` has one row per ride.
 
     A ride overlaps all that start before it ends, but for those that end by its start and itself. Both
-    numbers are running counts over the taxi's starts and ends in time order, so no pairs are made.
+    numbers are running counts over the taxi's starts and ends in time order, so no pairs are made. A start or
+    end carries its own time only; the ride gets both back when its two counts meet.
     """
-    kept = ["ride_id", "taxi_id", "driver_id", "start_time", "end_time"]
+    ride = ["ride_id", "taxi_id", "driver_id"]
     ends = [F.struct(F.col(at).alias("at"), F.lit(opens).alias("opens")) for at, opens in (("start_time", 1), ("end_time", 0))]
-    points = rides.where("end_time > start_time").select(*kept, F.inline(F.array(*ends)))
+    points = rides.where("end_time > start_time").select(*ride, F.inline(F.array(*ends)))
     # At equal times ends come first: a ride that starts as another ends does not overlap it.
     counted = running_sums(
         points, ["taxi_id"], ["at", "opens"], micros_bucket("at", MICROS_PER_MINUTE), {"begun": F.col("opens"), "over": 1 - F.col("opens")}
     )
     others = F.sum(F.when(F.col("opens") == 1, -F.col("over")).otherwise(F.col("begun"))) - 1
-    return counted.groupBy(*kept).agg(others.alias("overlaps")).where("overlaps > 0")
+    return counted.groupBy(*ride).agg(
+        F.min("at").alias("start_time"), F.max("at").alias("end_time"), others.alias("overlaps")
+    ).where("overlaps > 0")
 
 
 def double_booked_rides(spark: SparkSession, data_dir: str) -> DataFrame:

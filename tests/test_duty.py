@@ -83,6 +83,34 @@ def test_overlaps_count_every_other_ride(spark, scratch_dir):
     assert found == {1: 2, 2: 1, 3: 1, 4: 1, 5: 1}
 
 
+def test_overlaps_as_pairs(spark):
+    """Against comparing all pairs, with equal times, rides that end early or never, unknown drivers and an unknown taxi."""
+    pick = random.Random(3)
+    rides = []
+    for i in range(150):
+        start = pick.randrange(0, 9000, 30)
+        rides.append((i, pick.choice([1, 2, None]), pick.choice([7, 8, None]), at(start), pick.choice([at(start + 30 * pick.randrange(-1, 9)), None])))
+    ended = [r for r in rides if r[4] and r[4] > r[3]]
+    expected = {}
+    for a in ended:
+        n = sum(a[0] != b[0] and a[1] == b[1] and a[3] < b[4] and b[3] < a[4] for b in ended)
+        expected |= {a: n} if n else {}
+    found = duty.overlapping_rides(spark.createDataFrame(rides, "ride_id bigint, taxi_id bigint, driver_id bigint, start_time timestamp, end_time timestamp"))
+    assert {tuple(r)[:5]: r.overlaps for r in found.collect()} == expected
+
+
+def widest_joined(plan):
+    """Most columns on either side of a join in an optimized plan."""
+    parts = [plan.children().apply(i) for i in range(plan.children().size())]
+    here = [p.output().size() for p in parts] if plan.nodeName() == "Join" else []
+    return max([0, *here, *map(widest_joined, parts)])
+
+
+def test_overlaps_shuffle_no_column_that_follows_from_others(spark, small_dir):
+    """A start or end moves as its ride, taxi, driver, time and kind, and the three columns that place it in a block."""
+    assert widest_joined(duty.double_booked_rides(spark, small_dir)._jdf.queryExecution().optimizedPlan()) <= 8
+
+
 def test_late_ticks_by_window(spark, scratch_dir):
     """A window closes once a tick 10 seconds past its last millisecond was seen."""
     lines = [(i, f"a,{ms}") for i, ms in enumerate([1000, 12998, 2000, 12999, 2500])]
